@@ -476,3 +476,180 @@ def statistics_list(cat: Catalog) -> DataFrame:
         F.lit(False).alias("auto_created"), F.lit(True).alias("auto_recompute"),
         F.lit(None).cast("timestamp_ntz").alias("updated_at"), "filter",
     )
+
+
+# Reference SQL (DuckDB dialect, relations as views named like the tables),
+# stating what each listing returns; tests compare the Spark plans with them.
+DESCRIPTIONS_CTE = """
+WITH d AS (
+  SELECT db_id, class, major_id, minor_id,
+         string_agg(CASE WHEN lower(name) = 'ms_description' THEN value ELSE name || ': ' || value END, chr(10)
+                    ORDER BY lower(name) <> 'ms_description', name) AS description
+  FROM cat_properties
+  WHERE value IS NOT NULL AND NOT starts_with(lower(name), 'ms_diagrampane')
+  GROUP BY ALL)
+"""
+
+OBJECT_INVENTORY_SQL = DESCRIPTIONS_CTE + """
+SELECT o.db_id,
+       CAST(row_number() OVER (PARTITION BY o.db_id ORDER BY
+         CASE o.type WHEN 'U' THEN 0 WHEN 'P' THEN 10 WHEN 'V' THEN 15 WHEN 'FN' THEN 20 WHEN 'TF' THEN 30
+           WHEN 'TR' THEN 40 WHEN 'SN' THEN 45 WHEN 'D' THEN 50 WHEN 'C' THEN 60 WHEN 'UQ' THEN 70
+           WHEN 'PK' THEN 80 WHEN 'F' THEN 90 ELSE 200 END,
+         lower(o.name), o.name, o.schema_name NULLS FIRST, o.object_id) AS INT) AS seq,
+       o.schema_name, o.name, o.object_id, o.parent_id, o.type, o.type_desc, o.created_at, o.modified_at,
+       d.description
+FROM cat_objects o LEFT JOIN d ON d.db_id = o.db_id AND d.class = 1 AND d.major_id = o.object_id AND d.minor_id = 0
+"""
+
+TABLE_SUMMARY_SQL = DESCRIPTIONS_CTE + """
+, c AS (SELECT db_id, object_id, count(*) AS n, sum(CASE WHEN max_length = -1 THEN 0 ELSE max_length END) AS w,
+               min(max_length) AS m FROM cat_columns GROUP BY ALL)
+, p AS (SELECT db_id, object_id,
+               sum(n_rows) FILTER (WHERE index_id IN (0, 1)) AS n_rows,
+               sum(reserved_bytes) AS r, sum(used_bytes) AS u,
+               string_agg(DISTINCT compression, ', ' ORDER BY compression) FILTER (WHERE index_id IN (0, 1)) AS compression
+        FROM cat_partitions GROUP BY ALL)
+SELECT o.db_id,
+       CAST(row_number() OVER (PARTITION BY o.db_id ORDER BY lower(o.name), o.name, o.object_id) AS INT) AS seq,
+       o.schema_name, o.name, o.object_id, o.created_at, o.modified_at,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n_columns, CAST(coalesce(c.w, 0) AS BIGINT) AS declared_row_bytes,
+       coalesce(c.m = -1, false) AS has_lob, CAST(p.n_rows AS BIGINT) AS n_rows,
+       CAST(round(CAST(coalesce(p.r, 0) AS DECIMAL(38, 6)) / 1048576, 3) AS DECIMAL(18, 3)) AS size_mb,
+       CAST(round(CAST(coalesce(p.u, 0) AS DECIMAL(38, 6)) / 1048576, 3) AS DECIMAL(18, 3)) AS used_mb,
+       p.compression, d.description
+FROM cat_objects o
+LEFT JOIN c ON c.db_id = o.db_id AND c.object_id = o.object_id
+LEFT JOIN p ON p.db_id = o.db_id AND p.object_id = o.object_id
+LEFT JOIN d ON d.db_id = o.db_id AND d.class = 1 AND d.major_id = o.object_id AND d.minor_id = 0
+WHERE o.type = 'U'
+"""
+
+VIEW_SUMMARY_SQL = DESCRIPTIONS_CTE + """
+, c AS (SELECT db_id, object_id, count(*) AS n, sum(CASE WHEN max_length = -1 THEN 0 ELSE max_length END) AS w,
+               min(max_length) AS m FROM cat_columns GROUP BY ALL)
+SELECT o.db_id,
+       CAST(row_number() OVER (PARTITION BY o.db_id ORDER BY lower(o.name), o.name, o.object_id) AS INT) AS seq,
+       o.schema_name, o.name, o.object_id, o.created_at, o.modified_at,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n_columns, CAST(coalesce(c.w, 0) AS BIGINT) AS declared_row_bytes,
+       coalesce(c.m = -1, false) AS has_lob, d.description
+FROM cat_objects o
+LEFT JOIN c ON c.db_id = o.db_id AND c.object_id = o.object_id
+LEFT JOIN d ON d.db_id = o.db_id AND d.class = 1 AND d.major_id = o.object_id AND d.minor_id = 0
+WHERE o.type = 'V'
+"""
+
+ROUTINE_LIST_SQL = DESCRIPTIONS_CTE + """
+, r AS (SELECT *, CASE WHEN type = 'P' THEN 'procedure' ELSE 'function' END AS family
+        FROM cat_objects WHERE type IN ('P', 'FN', 'TF'))
+SELECT r.db_id, r.family,
+       CAST(row_number() OVER (PARTITION BY r.db_id, r.family ORDER BY r.type, lower(r.name), r.name, r.object_id) AS INT) AS seq,
+       r.schema_name, r.name, r.type_desc AS kind, r.object_id, r.created_at, r.modified_at, d.description
+FROM r LEFT JOIN d ON d.db_id = r.db_id AND d.class = 1 AND d.major_id = r.object_id AND d.minor_id = 0
+"""
+
+TRIGGER_LIST_SQL = DESCRIPTIONS_CTE + """
+SELECT t.db_id,
+       CAST(row_number() OVER (PARTITION BY t.db_id ORDER BY CASE WHEN t.parent_class = 0 THEN 0 ELSE 1 END,
+            lower(t.name), t.name, t.object_id) AS INT) AS seq,
+       p.schema_name, t.name, t.object_id, t.created_at, t.modified_at,
+       list_contains(string_split(coalesce(t.trigger_events, ''), ','), 'UPDATE') AS on_update,
+       list_contains(string_split(coalesce(t.trigger_events, ''), ','), 'DELETE') AS on_delete,
+       list_contains(string_split(coalesce(t.trigger_events, ''), ','), 'INSERT') AS on_insert,
+       NOT t.is_instead_of AS is_after, t.is_disabled, t.is_instead_of,
+       CASE WHEN t.parent_class = 0 THEN 'DATABASE' ELSE 'OBJECT' END AS scope,
+       p.name AS parent, p.type_desc AS parent_kind, d.description
+FROM cat_objects t
+LEFT JOIN cat_objects p ON p.db_id = t.db_id AND p.object_id = t.parent_id
+LEFT JOIN d ON d.db_id = t.db_id AND d.class = 1 AND d.major_id = t.object_id AND d.minor_id = 0
+WHERE t.type = 'TR'
+"""
+
+SYNONYM_LIST_SQL = """
+SELECT db_id,
+       CAST(row_number() OVER (PARTITION BY db_id ORDER BY lower(name), name, schema_name, object_id) AS INT) AS seq,
+       schema_name, name, object_id, created_at, modified_at, base_object
+FROM cat_objects WHERE type = 'SN'
+"""
+
+USER_TYPE_LIST_SQL = """
+WITH t AS (SELECT db_id, type_name AS name, min(base_type_name) AS base_type, min(max_length) AS ml,
+                  min(precision) AS precision, min(scale) AS scale, count(*) AS n_columns
+           FROM cat_columns WHERE is_user_type GROUP BY db_id, type_name)
+SELECT db_id, CAST(row_number() OVER (PARTITION BY db_id ORDER BY base_type, lower(name), name) AS INT) AS seq,
+       name, base_type,
+       CAST(CASE WHEN lower(base_type) IN ('nchar', 'nvarchar') AND ml <> -1 THEN ml // 2 ELSE ml END AS INT) AS length,
+       precision, scale, CAST(n_columns AS BIGINT) AS n_columns
+FROM t
+"""
+
+SCHEMA_SUMMARY_SQL = DESCRIPTIONS_CTE + """
+, s AS (SELECT db_id, schema_id, schema_name AS name, count(*) AS n_objects FROM cat_objects
+        WHERE schema_id IS NOT NULL AND schema_id < 16384 GROUP BY ALL)
+SELECT s.db_id, s.schema_id, s.name, CAST(s.n_objects AS BIGINT) AS n_objects, d.description
+FROM s LEFT JOIN d ON d.db_id = s.db_id AND d.class = 3 AND d.major_id = s.schema_id AND d.minor_id = 0
+"""
+
+OBJECT_CENSUS_SQL = """
+WITH k AS (
+  SELECT db_id, 'SC' AS type, -10 AS r, count(DISTINCT schema_id) AS n FROM cat_objects
+    WHERE schema_id IS NOT NULL AND schema_id < 16384 GROUP BY db_id
+  UNION ALL
+  SELECT db_id, type, CASE type WHEN 'U' THEN 0 WHEN 'P' THEN 10 WHEN 'V' THEN 15 WHEN 'FN' THEN 20 WHEN 'TF' THEN 30
+           WHEN 'TR' THEN 40 WHEN 'SN' THEN 45 WHEN 'D' THEN 50 WHEN 'C' THEN 60 WHEN 'UQ' THEN 70
+           WHEN 'PK' THEN 80 WHEN 'F' THEN 90 ELSE 200 END, count(*) FROM cat_objects GROUP BY db_id, type
+  UNION ALL
+  SELECT db_id, 'PF', 300, count(DISTINCT function_name) FROM cat_partitions WHERE function_name IS NOT NULL GROUP BY db_id
+  UNION ALL
+  SELECT db_id, 'PS', 310, count(DISTINCT scheme_name) FROM cat_partitions WHERE scheme_name IS NOT NULL GROUP BY db_id
+  UNION ALL
+  SELECT i.db_id, 'IX_' || i.kind, CASE WHEN i.kind = 'CLUSTERED' THEN 320 ELSE 330 END, count(*)
+  FROM cat_indexes i SEMI JOIN cat_objects o ON o.db_id = i.db_id AND o.object_id = i.object_id AND o.type = 'U'
+  WHERE i.kind IN ('CLUSTERED', 'NONCLUSTERED') GROUP BY i.db_id, i.kind)
+SELECT db_id, CAST(row_number() OVER (PARTITION BY db_id ORDER BY r, type) AS INT) AS seq, type, CAST(n AS BIGINT) AS n
+FROM k WHERE n > 0
+"""
+
+COLUMN_DICTIONARY_SQL = DESCRIPTIONS_CTE + """
+SELECT c.db_id, c.object_id, c.column_id, c.name, upper(c.type_name) AS type, c.is_user_type,
+       CAST(CASE WHEN lower(c.base_type_name) IN ('nchar', 'nvarchar') AND c.max_length <> -1 THEN c.max_length // 2
+            ELSE c.max_length END AS INT) AS length,
+       c.is_identity, c.is_nullable, c.collation, c.is_computed, c.expression, c.is_persisted, d.description
+FROM cat_columns c
+SEMI JOIN cat_objects o ON o.db_id = c.db_id AND o.object_id = c.object_id AND o.type IN ('U', 'V', 'TF')
+LEFT JOIN d ON d.db_id = c.db_id AND d.class = 1 AND d.major_id = c.object_id AND d.minor_id = c.column_id
+"""
+
+TYPE_USAGE_SQL = DESCRIPTIONS_CTE + """
+SELECT c.db_id, c.type_name, c.object_id, c.column_id, o.schema_name, o.name AS object_name, o.type_desc AS object_kind,
+       c.name AS column_name, c.is_nullable, d.description
+FROM cat_columns c
+LEFT JOIN cat_objects o ON o.db_id = c.db_id AND o.object_id = c.object_id
+LEFT JOIN d ON d.db_id = c.db_id AND d.class = 1 AND d.major_id = c.object_id AND d.minor_id = c.column_id
+WHERE c.is_user_type
+"""
+
+INDEX_DETAIL_SQL = DESCRIPTIONS_CTE + """
+, ic AS (
+  SELECT x.db_id, x.object_id, x.index_id, x.is_included, c.max_length,
+         c.name || '(' || CASE WHEN x.is_included THEN 'I-' ELSE '' END
+           || CASE WHEN c.max_length = -1 THEN 'MAX' ELSE CAST(c.max_length AS VARCHAR) END || ')' AS txt,
+         CASE WHEN x.is_included THEN 1 ELSE 0 END AS g,
+         CASE WHEN x.is_included THEN x.column_id ELSE x.key_ordinal END AS pos, x.column_id
+  FROM cat_index_columns x
+  LEFT JOIN cat_columns c ON c.db_id = x.db_id AND c.object_id = x.object_id AND c.column_id = x.column_id)
+, agg AS (
+  SELECT db_id, object_id, index_id,
+         CAST(sum(CASE WHEN max_length = -1 THEN 0 ELSE max_length END) AS BIGINT) AS width_bytes,
+         CAST(count(*) FILTER (WHERE NOT is_included) AS BIGINT) AS n_key,
+         CAST(count(*) FILTER (WHERE is_included) AS BIGINT) AS n_included,
+         string_agg(txt, ', ' ORDER BY g, pos, column_id) AS columns
+  FROM ic GROUP BY ALL)
+SELECT i.db_id, i.object_id, i.index_id, i.name, i.kind, i.is_unique, i.is_primary_key, i.is_unique_constraint,
+       i.is_disabled, i.is_hypothetical, i.is_padded, i.ignore_dup_key, i.allow_row_locks, i.allow_page_locks,
+       i.fill_factor, i.filter, a.width_bytes, a.n_key, a.n_included, a.columns, d.description
+FROM cat_indexes i
+JOIN agg a ON a.db_id = i.db_id AND a.object_id = i.object_id AND a.index_id = i.index_id
+LEFT JOIN d ON d.db_id = i.db_id AND d.class = 7 AND d.major_id = i.object_id AND d.minor_id = i.index_id
+WHERE i.name IS NOT NULL
+"""
