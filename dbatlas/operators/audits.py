@@ -287,3 +287,150 @@ def compare_database_schemas(cat: Catalog, left_db: int, right_db: int) -> DataF
         .when(~F.col("_l").eqNullSafe(F.col("_r")), F.lit("type_differs"))
     )
     return both.select("schema_name", "table_name", "column_name", status.alias("status")).filter(F.col("status").isNotNull())
+
+
+# Reference SQL (DuckDB dialect) stating what each audit returns.
+HEAP_TABLES_SQL = """
+SELECT db_id, CAST(row_number() OVER (PARTITION BY db_id ORDER BY lower(name), name, schema_name, object_id) AS INT) AS seq,
+       schema_name, name, object_id
+FROM cat_objects o
+WHERE type = 'U' AND EXISTS (SELECT 1 FROM cat_indexes i WHERE i.db_id = o.db_id AND i.object_id = o.object_id AND i.index_id = 0)
+"""
+
+DUPLICATE_INDEXES_SQL = """
+WITH cand AS (
+  SELECT i.db_id, i.object_id, i.index_id, i.name, i.xml_subtype FROM cat_indexes i
+  JOIN cat_objects o ON o.db_id = i.db_id AND o.object_id = i.object_id AND o.type = 'U'
+  WHERE i.index_id > 0 AND (o.schema_name IS NULL OR o.schema_name <> 'sys')),
+r AS (
+  SELECT DISTINCT c.db_id, c.object_id, c.index_id, x.column_id, c.xml_subtype AS xt, x.key_ordinal = 1 AS lead
+  FROM cand c JOIN cat_index_columns x ON x.db_id = c.db_id AND x.object_id = c.object_id AND x.index_id = c.index_id),
+flagged AS (
+  SELECT a.db_id, a.object_id, a.index_id FROM r a
+  GROUP BY a.db_id, a.object_id, a.index_id
+  HAVING bool_and(EXISTS (SELECT 1 FROM r b WHERE b.db_id = a.db_id AND b.object_id = a.object_id
+                          AND b.index_id <> a.index_id AND b.column_id = a.column_id
+                          AND b.xt IS NOT DISTINCT FROM a.xt AND b.lead = a.lead)))
+SELECT f.db_id,
+       CAST(row_number() OVER (PARTITION BY f.db_id ORDER BY lower(o.name), o.name, lower(c.name) NULLS FIRST, f.index_id, f.object_id) AS INT) AS seq,
+       o.schema_name, o.name AS table_name, c.name AS index_name, f.object_id, f.index_id
+FROM flagged f
+JOIN cand c ON c.db_id = f.db_id AND c.object_id = f.object_id AND c.index_id = f.index_id
+JOIN cat_objects o ON o.db_id = f.db_id AND o.object_id = f.object_id
+"""
+
+TABLES_WITHOUT_PRIMARY_KEY_SQL = """
+SELECT o.db_id, o.object_id, o.schema_name, o.name,
+       EXISTS (SELECT 1 FROM cat_indexes i WHERE i.db_id = o.db_id AND i.object_id = o.object_id AND i.index_id = 0) AS is_heap
+FROM cat_objects o
+WHERE o.type = 'U'
+  AND NOT EXISTS (SELECT 1 FROM cat_objects k WHERE k.db_id = o.db_id AND k.type = 'PK' AND k.parent_id = o.object_id)
+"""
+
+BROKEN_REFERENCES_SQL = """
+SELECT DISTINCT d.db_id, d.object_id, o.name AS object_name, d.referenced_id, d.referenced_name
+FROM cat_dependencies d
+LEFT JOIN cat_objects o ON o.db_id = d.db_id AND o.object_id = d.object_id
+WHERE d.referenced_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM cat_objects t WHERE t.db_id = d.db_id AND t.object_id = d.referenced_id)
+"""
+
+DISABLED_OBJECTS_SQL = """
+SELECT i.db_id, 'INDEX' AS kind, i.object_id, i.index_id, i.name, o.name AS table_name
+FROM cat_indexes i LEFT JOIN cat_objects o ON o.db_id = i.db_id AND o.object_id = i.object_id
+WHERE i.is_disabled
+UNION ALL
+SELECT t.db_id, 'TRIGGER', t.object_id, CAST(NULL AS BIGINT), t.name, CASE WHEN t.parent_class <> 0 THEN p.name END
+FROM cat_objects t LEFT JOIN cat_objects p ON p.db_id = t.db_id AND p.object_id = t.parent_id
+WHERE t.type = 'TR' AND t.is_disabled
+"""
+
+COLUMN_TYPE_CONFLICTS_SQL = """
+SELECT c.db_id, lower(c.name) AS column_name, CAST(count(DISTINCT c.object_id) AS BIGINT) AS n_tables,
+       CAST(count(DISTINCT (upper(c.type_name), c.max_length, c.precision, c.scale)) AS BIGINT) AS n_signatures
+FROM cat_columns c SEMI JOIN cat_objects o ON o.db_id = c.db_id AND o.object_id = c.object_id AND o.type = 'U'
+GROUP BY c.db_id, lower(c.name)
+HAVING count(DISTINCT c.object_id) >= 2 AND count(DISTINCT (upper(c.type_name), c.max_length, c.precision, c.scale)) >= 2
+"""
+
+OVERSIZED_ROW_TABLES_SQL = """
+SELECT o.db_id, o.object_id, o.schema_name, o.name,
+       CAST(sum(CASE WHEN c.max_length = -1 THEN 0 ELSE c.max_length END) AS BIGINT) AS declared_row_bytes
+FROM cat_objects o JOIN cat_columns c ON c.db_id = o.db_id AND c.object_id = o.object_id
+WHERE o.type = 'U' GROUP BY o.db_id, o.object_id, o.schema_name, o.name
+HAVING sum(CASE WHEN c.max_length = -1 THEN 0 ELSE c.max_length END) > 8060
+"""
+
+ORPHAN_PROPERTIES_SQL = """
+SELECT p.db_id, p.class, p.major_id, p.minor_id, p.name FROM cat_properties p
+WHERE (p.class = 1 AND p.minor_id = 0
+       AND NOT EXISTS (SELECT 1 FROM cat_objects o WHERE o.db_id = p.db_id AND o.object_id = p.major_id))
+   OR (p.class = 1 AND p.minor_id > 0
+       AND NOT EXISTS (SELECT 1 FROM cat_columns c WHERE c.db_id = p.db_id AND c.object_id = p.major_id AND c.column_id = p.minor_id))
+   OR (p.class = 7
+       AND NOT EXISTS (SELECT 1 FROM cat_indexes i WHERE i.db_id = p.db_id AND i.object_id = p.major_id AND i.index_id = p.minor_id))
+"""
+
+DESCRIBED_CTE = """
+WITH dsc AS (SELECT DISTINCT db_id, major_id, minor_id FROM cat_properties
+             WHERE class = 1 AND lower(name) = 'ms_description' AND value IS NOT NULL
+               AND length(regexp_replace(value, '^\\s+|\\s+$', '', 'g')) > 0)
+"""
+
+DESCRIPTION_COVERAGE_SQL = DESCRIBED_CTE + """
+, t AS (SELECT db_id, object_id FROM cat_objects WHERE type = 'U'),
+tc AS (SELECT t.db_id, count(*) AS n_tables, count(dsc.major_id) AS n_tables_described
+       FROM t LEFT JOIN dsc ON dsc.db_id = t.db_id AND dsc.major_id = t.object_id AND dsc.minor_id = 0 GROUP BY t.db_id),
+cc AS (SELECT c.db_id, count(*) AS n_columns, count(dsc.major_id) AS n_columns_described
+       FROM cat_columns c SEMI JOIN t ON t.db_id = c.db_id AND t.object_id = c.object_id
+       LEFT JOIN dsc ON dsc.db_id = c.db_id AND dsc.major_id = c.object_id AND dsc.minor_id = c.column_id GROUP BY c.db_id)
+SELECT d.db_id, CAST(coalesce(tc.n_tables, 0) AS BIGINT) AS n_tables,
+       CAST(coalesce(tc.n_tables_described, 0) AS BIGINT) AS n_tables_described,
+       CAST(coalesce(cc.n_columns, 0) AS BIGINT) AS n_columns,
+       CAST(coalesce(cc.n_columns_described, 0) AS BIGINT) AS n_columns_described
+FROM cat_databases d LEFT JOIN tc USING (db_id) LEFT JOIN cc USING (db_id)
+"""
+
+UNDOCUMENTED_TABLES_SQL = DESCRIBED_CTE + """
+SELECT o.db_id, o.object_id, o.schema_name, o.name,
+       CAST((SELECT count(*) FROM cat_columns c WHERE c.db_id = o.db_id AND c.object_id = o.object_id) AS BIGINT) AS n_columns
+FROM cat_objects o
+WHERE o.type = 'U'
+  AND NOT EXISTS (SELECT 1 FROM dsc WHERE dsc.db_id = o.db_id AND dsc.major_id = o.object_id AND dsc.minor_id = 0)
+"""
+
+UNREFERENCED_ROUTINES_SQL = """
+SELECT o.db_id, o.object_id, o.schema_name, o.name, o.type FROM cat_objects o
+WHERE o.type IN ('V', 'P', 'FN', 'TF')
+  AND NOT EXISTS (SELECT 1 FROM cat_dependencies d WHERE d.db_id = o.db_id AND d.referenced_id = o.object_id
+                  AND d.object_id <> o.object_id)
+"""
+
+RECENTLY_MODIFIED_OBJECTS_SQL = """
+SELECT o.db_id, o.object_id, o.schema_name, o.name, o.type, o.modified_at,
+       o.created_at BETWEEN d.captured_at - INTERVAL 30 DAY AND d.captured_at AS is_new
+FROM cat_objects o JOIN cat_databases d ON d.db_id = o.db_id
+WHERE o.modified_at BETWEEN d.captured_at - INTERVAL 30 DAY AND d.captured_at
+"""
+
+FOREIGN_KEYS_WITHOUT_INDEX_SQL = """
+WITH fk AS (SELECT DISTINCT db_id, constraint_id, object_id, column_id, position FROM cat_fk_columns),
+fs AS (SELECT db_id, constraint_id, object_id, count(*) AS n, list_sort(list(DISTINCT column_id)) AS cols FROM fk GROUP BY ALL),
+ix AS (SELECT x.db_id, x.object_id, x.index_id, x.key_ordinal, x.column_id FROM cat_index_columns x
+       JOIN cat_indexes i ON i.db_id = x.db_id AND i.object_id = x.object_id AND i.index_id = x.index_id
+       WHERE NOT i.is_disabled AND NOT i.is_hypothetical AND x.key_ordinal >= 1 AND NOT x.is_included),
+missing AS (
+  SELECT fs.* FROM fs WHERE NOT EXISTS (
+    SELECT 1 FROM (SELECT DISTINCT index_id FROM ix WHERE ix.db_id = fs.db_id AND ix.object_id = fs.object_id) cand
+    WHERE (SELECT list_sort(list(DISTINCT column_id)) FROM ix
+           WHERE ix.db_id = fs.db_id AND ix.object_id = fs.object_id AND ix.index_id = cand.index_id AND ix.key_ordinal <= fs.n) = fs.cols
+      AND (SELECT count(*) FROM ix
+           WHERE ix.db_id = fs.db_id AND ix.object_id = fs.object_id AND ix.index_id = cand.index_id AND ix.key_ordinal <= fs.n) = fs.n))
+SELECT m.db_id, m.constraint_id, k.name, m.object_id, t.name AS table_name,
+       (SELECT string_agg(c.name, ', ' ORDER BY fk.position) FROM fk
+        LEFT JOIN cat_columns c ON c.db_id = fk.db_id AND c.object_id = fk.object_id AND c.column_id = fk.column_id
+        WHERE fk.db_id = m.db_id AND fk.constraint_id = m.constraint_id) AS columns
+FROM missing m
+LEFT JOIN cat_objects k ON k.db_id = m.db_id AND k.object_id = m.constraint_id
+LEFT JOIN cat_objects t ON t.db_id = m.db_id AND t.object_id = m.object_id
+"""

@@ -185,3 +185,74 @@ def function_text_references(cat: Catalog) -> DataFrame:
     hits = hits.join(known, ["db_id", "other_id", "function_id"], "left_anti")
     described = code.withColumnRenamed("object_id", "other_id")
     return hits.join(described, ["db_id", "other_id"]).select("db_id", "function_id", "other_id", "schema_name", "name", "kind")
+
+
+# Reference SQL (DuckDB dialect) stating what the dependency and text queries return.
+_EDGES_CTE = """
+WITH e AS (SELECT DISTINCT d.db_id, d.object_id, d.referenced_id FROM cat_dependencies d
+           SEMI JOIN cat_objects a ON a.db_id = d.db_id AND a.object_id = d.object_id
+           SEMI JOIN cat_objects b ON b.db_id = d.db_id AND b.object_id = d.referenced_id
+           WHERE d.referenced_id IS NOT NULL),
+fk AS (SELECT DISTINCT db_id, object_id, referenced_id FROM cat_fk_columns)
+"""
+
+OBJECT_DEPENDENTS_SQL = _EDGES_CTE + """
+, x AS (
+  SELECT e.db_id, e.referenced_id AS object_id, e.object_id AS other_id, false AS via_fk
+  FROM e JOIN cat_objects t ON t.db_id = e.db_id AND t.object_id = e.referenced_id
+         JOIN cat_objects u ON u.db_id = e.db_id AND u.object_id = e.object_id
+  WHERE e.object_id <> e.referenced_id
+    AND ((t.type IN ('U', 'V') AND u.type NOT IN ('PK', 'UQ', 'F', 'C', 'D')) OR t.type IN ('P', 'FN', 'TF', 'TR'))
+  UNION ALL
+  SELECT c.db_id, c.parent_id, c.object_id, false FROM cat_objects c
+  JOIN cat_objects t ON t.db_id = c.db_id AND t.object_id = c.parent_id AND t.type IN ('U', 'V')
+  WHERE c.type NOT IN ('PK', 'UQ', 'F', 'C', 'D') AND c.parent_id <> 0
+  UNION ALL
+  SELECT fk.db_id, fk.referenced_id, fk.object_id, true FROM fk
+  JOIN cat_objects t ON t.db_id = fk.db_id AND t.object_id = fk.referenced_id AND t.type IN ('U', 'V')),
+g AS (SELECT db_id, object_id, other_id, bool_or(via_fk) AS via_fk FROM x GROUP BY ALL)
+SELECT g.db_id, g.object_id,
+       CAST(row_number() OVER (PARTITION BY g.db_id, g.object_id ORDER BY lower(o.name), o.name, g.other_id) AS INT) AS seq,
+       g.other_id, o.schema_name, o.name, o.type_desc AS kind, g.via_fk
+FROM g JOIN cat_objects o ON o.db_id = g.db_id AND o.object_id = g.other_id
+"""
+
+OBJECT_DEPENDENCIES_SQL = _EDGES_CTE + """
+, x AS (
+  SELECT db_id, object_id, referenced_id AS other_id, false AS via_fk FROM e
+  UNION ALL
+  SELECT fk.db_id, fk.object_id, fk.referenced_id, true FROM fk
+  JOIN cat_objects t ON t.db_id = fk.db_id AND t.object_id = fk.object_id AND t.type IN ('U', 'V')),
+g AS (SELECT db_id, object_id, other_id, bool_or(via_fk) AS via_fk FROM x GROUP BY ALL)
+SELECT g.db_id, g.object_id,
+       CAST(row_number() OVER (PARTITION BY g.db_id, g.object_id ORDER BY lower(o.name), o.name, g.other_id) AS INT) AS seq,
+       g.other_id, o.schema_name, o.name, o.type_desc AS kind, g.via_fk
+FROM g JOIN cat_objects o ON o.db_id = g.db_id AND o.object_id = g.other_id
+"""
+
+RENDER_SOURCE_TEXT_SQL = """
+SELECT m.db_id, m.object_id,
+  replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(m.definition,
+    '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#39;'),
+    chr(13) || chr(10), '<br>'), chr(10), '<br>'), chr(9), '&nbsp;&nbsp;&nbsp;&nbsp;'), ' ', '&nbsp;'), '', '') AS html
+FROM cat_modules m SEMI JOIN cat_objects o ON o.db_id = m.db_id AND o.object_id = m.object_id
+  AND o.type IN ('V', 'P', 'FN', 'TF', 'TR')
+WHERE m.definition IS NOT NULL
+"""
+
+MODULE_TEXT_SEARCH_SQL = """
+SELECT db_id, object_id,
+       CAST((length(lower(definition)) - length(replace(lower(definition), 'getdate', ''))) // 7 AS BIGINT) AS n_hits,
+       CAST(strpos(lower(definition), 'getdate') AS INT) AS first_position
+FROM cat_modules WHERE definition IS NOT NULL AND contains(lower(definition), 'getdate')
+"""
+
+FUNCTION_TEXT_REFERENCES_SQL = """
+SELECT f.db_id, f.object_id AS function_id, m.object_id AS other_id, o.schema_name, o.name, o.type_desc AS kind
+FROM cat_objects f
+JOIN cat_modules m ON m.db_id = f.db_id AND m.object_id <> f.object_id AND m.definition IS NOT NULL
+JOIN cat_objects o ON o.db_id = m.db_id AND o.object_id = m.object_id AND o.type IN ('V', 'P', 'FN', 'TF', 'TR')
+WHERE f.type = 'FN' AND contains(lower(m.definition), lower(f.name))
+  AND NOT EXISTS (SELECT 1 FROM cat_dependencies d WHERE d.db_id = f.db_id AND d.object_id = m.object_id
+                  AND d.referenced_id = f.object_id)
+"""
