@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dbatlas.operators import audits, backups, graph, lineage, listings, measure, settings, storage
 from dbatlas.operators import descriptions as desc
+from dbatlas.plans import render, report
 from dbatlas.sources import folders
 from dbatlas.sources.snapshot import choose_databases, read_catalog, restrict, rows_per_relation
 
@@ -323,3 +324,51 @@ def load_catalog_snapshot(spark: SparkSession, root: str, databases: list[str] |
     cat = read_catalog(spark, root)
     chosen = choose_databases(cat.databases, databases)
     return rows_per_relation(restrict(cat, chosen) if databases is not None else cat, chosen)
+
+
+# --- documentation runs --------------------------------------------------------------------
+
+def full_documentation_run(spark: SparkSession, root: str, databases: list[str] | None = None, out: str | None = None) -> DataFrame:
+    """Every section of every chosen database, written as one HTML file per database."""
+    return report.documentation_run(spark, root, databases, out)
+
+
+def names_only_documentation_run(spark: SparkSession, root: str, databases: list[str] | None = None, out: str | None = None) -> DataFrame:
+    """Summaries, lists and audits only, for very large databases."""
+    return report.documentation_run(spark, root, databases, out, names_only=True)
+
+
+def documentation_with_function_search(spark: SparkSession, root: str, databases: list[str] | None = None, out: str | None = None) -> DataFrame:
+    """The full run plus the search of module text for uses of each scalar function."""
+    return report.documentation_run(spark, root, databases, out, function_search=True)
+
+
+def assemble_report(spark: SparkSession, root: str) -> DataFrame:
+    """The ordered report rows of every database, before writing."""
+    return report.assemble_report(_cat(spark, root))
+
+
+def write_report_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Assemble every database's report and write it as one HTML file each."""
+    from dbatlas.session import scratch_path
+
+    return report.write_report_files(report.assemble_report(_cat(spark, root)), out or scratch_path(spark, "reports"))
+
+
+def render_section(spark: SparkSession, root: str) -> DataFrame:
+    """The table summary rendered as report rows."""
+    spec = render.SectionSpec(
+        "tables", "Tables",
+        ["seq", "schema_name", "name", "n_columns", "declared_row_bytes", "has_lob", "n_rows", "size_mb", "compression", "created_at", "description"],
+        ["seq"], {"name": "object_id"},
+    )
+    return render.render_section(listings.table_summary(_cat(spark, root)), spec, 10)
+
+
+def object_cards(spark: SparkSession, root: str) -> DataFrame:
+    return report.object_cards(_cat(spark, root))
+
+
+def document_table_folders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Harvest, measure and check the plain tables of a folder; write one document."""
+    return report.document_folder(spark, root, _tables(spark, root), WAREHOUSE_CONSTRAINTS, out)
