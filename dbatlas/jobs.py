@@ -372,3 +372,32 @@ def object_cards(spark: SparkSession, root: str) -> DataFrame:
 def document_table_folders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Harvest, measure and check the plain tables of a folder; write one document."""
     return report.document_folder(spark, root, _tables(spark, root), WAREHOUSE_CONSTRAINTS, out)
+
+
+# --- backup history tables -----------------------------------------------------------------
+
+def backup_history_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge the snapshot's backup history into a keyed, de-duplicated history table."""
+    from dbatlas.session import scratch_path
+
+    return backups.merge_backup_history(_cat(spark, root).backups, target or scratch_path(spark, "backup-history"))
+
+
+def backup_history_stream_latest(
+    spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Stream the backup history files and return the latest finished set per key."""
+    from dbatlas.session import scratch_path
+    from dbatlas.streaming.backup_stream import run_backup_stream
+
+    base = scratch_path(spark, "backup-stream")
+    return run_backup_stream(
+        spark, root, table or f"{base}/latest", checkpoint or f"{base}/checkpoint", glob="cat_backups*.parquet"
+    )
+
+
+def similar_table_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of user tables whose column-name sets have Jaccard index at least 0.9."""
+    from dbatlas.operators import similarity
+
+    return similarity.similar_table_schemas(_cat(spark, root), threshold=0.9)
