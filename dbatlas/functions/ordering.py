@@ -41,6 +41,16 @@ def _range_of(key: Column, splits: list[Column]) -> Column:
     return build(0, len(splits))
 
 
+def input_bytes(df: DataFrame) -> int | None:
+    """Total size of the relations ``df`` reads, from the optimizer's statistics
+    (file sizes after pruning); no job runs. ``None`` when unknown."""
+    try:
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    except Exception:
+        return None
+
+
 def number_within(
     df: DataFrame,
     by: Sequence[str],
@@ -48,14 +58,22 @@ def number_within(
     name: str = "seq",
     ranges: int | None = None,
     seed: int = 17,
+    single_task_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Add ``name`` = 1-based position of each row within ``by``, sorted by ``order``.
 
     ``order`` is ascending with nulls first and must end with a unique key,
     so the numbering is total and deterministic. ``by`` may be empty for one
-    global ordinal. The split points come from a sample of at most
-    ``ranges`` keys, collected to the driver, whatever the size of ``df``.
+    global ordinal.
+
+    When everything ``df`` reads is below ``single_task_bytes``, no group can
+    outgrow one task and a plain window is used. Otherwise the split points come from a sample of at most ``ranges``
+    keys, collected to the driver, whatever the size of ``df``.
     """
+    size = input_bytes(df)
+    if size is not None and size <= single_task_bytes:
+        w = Window.partitionBy(*by).orderBy(*[_col(c) for c in order])
+        return df.withColumn(name, F.row_number().over(w).cast("int"))
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     by = list(by)

@@ -18,8 +18,16 @@ from dbatlas.sources.snapshot import Catalog
 
 
 def _cut(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    The rows are cached while the checkpoint is written, so they are computed
+    once, and the cache is dropped as soon as the copy exists.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def dependency_edges(cat: Catalog) -> DataFrame:
