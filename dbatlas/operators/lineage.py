@@ -137,31 +137,40 @@ def function_text_references(cat: Catalog) -> DataFrame:
 
     Comparing every function with every module of its database would be
     quadratic, and one database may hold a third of all code. Instead each
-    module text is split into its distinct identifier tokens, and each token
-    into its substrings no longer than the longest function name of its
-    database (once per distinct token of the database); a name made of
-    identifier characters matches a text exactly when it equals one of those
-    substrings, so the match is an equi-join on (db_id, substring). Names holding other characters (blanks, brackets ...)
-    are matched by a direct substring test against the texts of their
-    database.
+    module text is split into its distinct identifier tokens, and each distinct
+    token of a database into its substrings no longer than the longest probe
+    of that database. A probe is the name itself when it is made of identifier
+    characters, which then occurs in a text exactly when it equals one of those
+    substrings; for other names (blanks, brackets ...) the probe is the name's
+    longest identifier run, which every occurrence of the name contains, and
+    the candidates it finds are confirmed by a substring test on their text.
+    The match is thus an equi-join on (db_id, substring). Only a name without
+    any identifier character is tested against every text of its database.
     """
     o = cat.objects
-    funcs = o.filter(F.col("type") == "FN").select("db_id", F.col("object_id").alias("function_id"), F.lower("name").alias("_needle"))
+    funcs = o.filter(F.col("type") == "FN").select("db_id", F.col("object_id").alias("function_id"), F.lower("name").alias("_name"))
     code = o.filter(F.col("type").isin(*CODE_TYPES)).select("db_id", "object_id", "schema_name", "name", F.col("type_desc").alias("kind"))
     texts = cat.modules.filter(F.col("definition").isNotNull()).join(code.select("db_id", "object_id"), ["db_id", "object_id"], "left_semi")
     texts = texts.select("db_id", F.col("object_id").alias("other_id"), F.lower("definition").alias("_t"))
 
-    plain = funcs.filter(~F.col("_needle").rlike(NOT_TOKEN_CHAR) & (F.length("_needle") > 0))
-    odd = funcs.join(plain, ["db_id", "function_id"], "left_anti")
+    runs = F.regexp_extract_all(F.col("_name"), F.lit(TOKEN_PATTERN), 0)
+    longest = F.try_element_at(
+        F.array_sort(F.transform(runs, lambda r: F.struct((-F.length(r)).alias("k"), r.alias("r")))), F.lit(1)
+    )["r"]
+    funcs = funcs.withColumn("_exact", ~F.col("_name").rlike(NOT_TOKEN_CHAR) & (F.length("_name") > 0)).withColumn(
+        "_probe", F.when(F.col("_exact"), F.col("_name")).otherwise(longest)
+    )
+    probed = funcs.filter(F.col("_probe").isNotNull() & (F.length("_probe") > 0))
+    unprobed = funcs.join(probed.select("db_id", "function_id"), ["db_id", "function_id"], "left_anti")
 
-    max_len = plain.groupBy("db_id").agg(F.max(F.length("_needle")).alias("_maxlen"))
+    max_len = probed.groupBy("db_id").agg(F.max(F.length("_probe")).alias("_maxlen"))
     module_tokens = texts.select(
         "db_id", "other_id", F.explode(F.array_distinct(F.regexp_extract_all("_t", F.lit(TOKEN_PATTERN), 0))).alias("_tok")
     )
     # Tokens repeat across modules (keywords, column names), so substrings
     # are generated once per distinct token of a database.
     vocab = module_tokens.select("db_id", "_tok").distinct().join(max_len, "db_id")
-    # All substrings of each token up to the longest name: start positions
+    # All substrings of each token up to the longest probe: start positions
     # 1..len, lengths 1..min(maxlen, len - start + 1).
     subs = (
         vocab.select("db_id", "_tok", "_maxlen", F.explode(F.sequence(F.lit(1), F.length("_tok"))).alias("_start"))
@@ -169,16 +178,28 @@ def function_text_references(cat: Catalog) -> DataFrame:
             "db_id", "_tok", "_start",
             F.explode(F.sequence(F.lit(1), F.least(F.col("_maxlen"), F.length("_tok") - F.col("_start") + 1))).alias("_len"),
         )
-        .select("db_id", "_tok", F.substring("_tok", F.col("_start"), F.col("_len")).alias("_needle"))
+        .select("db_id", "_tok", F.substring("_tok", F.col("_start"), F.col("_len")).alias("_probe"))
+    )
+    matched_tokens = subs.join(probed.select("db_id", "_probe", "function_id", "_exact"), ["db_id", "_probe"]).select(
+        "db_id", "_tok", "function_id", "_exact"
+    ).distinct()
+    found = matched_tokens.join(module_tokens, ["db_id", "_tok"]).groupBy("db_id", "function_id", "other_id").agg(
+        F.max("_exact").alias("_exact")
+    )
+    exact = found.filter("_exact").select("db_id", "function_id", "other_id")
+    confirmed = (
+        found.filter(~F.col("_exact"))
+        .join(funcs.select("db_id", "function_id", "_name"), ["db_id", "function_id"])
+        .join(texts, ["db_id", "other_id"])
+        .filter(F.col("_t").contains(F.col("_name")))
+        .select("db_id", "function_id", "other_id")
     )
-    matched_tokens = subs.join(plain, ["db_id", "_needle"]).select("db_id", "_tok", "function_id").distinct()
-    by_token = matched_tokens.join(module_tokens, ["db_id", "_tok"]).select("db_id", "function_id", "other_id")
-    by_scan = (
-        texts.join(odd, "db_id")
-        .filter(F.col("_t").contains(F.col("_needle")))
+    scanned = (
+        texts.join(unprobed.filter(F.length("_name") > 0), "db_id")
+        .filter(F.col("_t").contains(F.col("_name")))
         .select("db_id", "function_id", "other_id")
     )
-    hits = by_token.unionByName(by_scan).distinct().filter(F.col("function_id") != F.col("other_id"))
+    hits = exact.unionByName(confirmed).unionByName(scanned).distinct().filter(F.col("function_id") != F.col("other_id"))
     known = cat.dependencies.filter(F.col("referenced_id").isNotNull()).select(
         "db_id", F.col("object_id").alias("other_id"), F.col("referenced_id").alias("function_id")
     )

@@ -103,18 +103,22 @@ def test_function_name_search_is_literal(spark):
         {"db_id": 1, "object_id": 4, "schema_name": "dbo", "name": "p4", "type": "P", "type_desc": "SQL_STORED_PROCEDURE", "parent_id": 0, "created_at": T0, "modified_at": T0},
         {"db_id": 1, "object_id": 5, "schema_name": "dbo", "name": "fn x", "type": "FN", "type_desc": "SQL_SCALAR_FUNCTION", "parent_id": 0, "created_at": T0, "modified_at": T0},
         {"db_id": 1, "object_id": 6, "schema_name": "dbo", "name": "p6", "type": "P", "type_desc": "SQL_STORED_PROCEDURE", "parent_id": 0, "created_at": T0, "modified_at": T0},
+        {"db_id": 1, "object_id": 7, "schema_name": "dbo", "name": "<>", "type": "FN", "type_desc": "SQL_SCALAR_FUNCTION", "parent_id": 0, "created_at": T0, "modified_at": T0},
+        {"db_id": 2, "object_id": 2, "schema_name": "dbo", "name": "p2", "type": "P", "type_desc": "SQL_STORED_PROCEDURE", "parent_id": 0, "created_at": T0, "modified_at": T0},
     ]
     mods = [
         {"db_id": 1, "object_id": 2, "definition": "select FN_1(3)"},
-        {"db_id": 1, "object_id": 3, "definition": "-- fn_12 in a comment"},
+        {"db_id": 1, "object_id": 3, "definition": "-- fn_12 in a comment where x <> y"},
         {"db_id": 1, "object_id": 4, "definition": "select fnx1"},
         {"db_id": 1, "object_id": 6, "definition": "exec [FN X] and fn_1"},
         {"db_id": 1, "object_id": 1, "definition": "fn_1 calls itself"},
+        {"db_id": 2, "object_id": 2, "definition": "select fn_1, fn x, a <> b"},
     ]
     deps = [{"db_id": 1, "object_id": 6, "referenced_id": 1, "column_id": 0, "referenced_name": "fn_1"}]
     cat = catalog(spark, objects=objs, modules=mods, dependencies=deps)
     got = sorted((r.function_id, r.other_id) for r in lineage.function_text_references(cat).collect())
-    assert got == [(1, 2), (1, 3), (5, 6)]
+    # Another database's module mentions the same names but is never matched.
+    assert got == [(1, 2), (1, 3), (5, 6), (7, 3)]
 
 
 def test_module_search_counts_non_overlapping(spark):
