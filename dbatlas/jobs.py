@@ -272,7 +272,7 @@ def measure_column_statistics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_column_statistics(spark: SparkSession, root: str) -> DataFrame:
-    return measure.approx_column_statistics(_tables(spark, root), rsd=0.01)
+    return measure.approx_column_statistics(_tables(spark, root), lg_k=14)
 
 
 # Order dates split at the first instant of 1996 through 2001.

@@ -23,15 +23,27 @@ def _tables(cat: Catalog) -> DataFrame:
     return cat.objects.filter(F.col("type") == "U")
 
 
+def heap_table_set(cat: Catalog) -> DataFrame:
+    """User tables that have an index row with id 0, unnumbered."""
+    heaps = cat.indexes.filter(F.col("index_id") == 0).select("db_id", "object_id")
+    return _tables(cat).join(heaps, ["db_id", "object_id"], "left_semi")
+
+
 def heap_tables(cat: Catalog) -> DataFrame:
     """User tables stored as heaps (they have an index row with id 0)."""
-    heaps = cat.indexes.filter(F.col("index_id") == 0).select("db_id", "object_id")
-    t = _tables(cat).join(heaps, ["db_id", "object_id"], "left_semi")
+    t = heap_table_set(cat)
     t = number_within(t, ["db_id"], [F.lower("name"), "name", "schema_name", "object_id"])
     return t.select("db_id", "seq", "schema_name", "name", "object_id")
 
 
 def duplicate_indexes(cat: Catalog) -> DataFrame:
+    """Duplicate indexes with their table and index names, numbered per database."""
+    out = duplicate_index_set(cat)
+    out = number_within(out, ["db_id"], [F.lower("table_name"), "table_name", F.lower("index_name"), "index_id", "object_id"])
+    return out.select("db_id", "seq", "schema_name", "table_name", "index_name", "object_id", "index_id")
+
+
+def duplicate_index_set(cat: Catalog) -> DataFrame:
     """Indexes each of whose columns another index of the table holds in the same role.
 
     Role = (XML subtype, nulls equal; leading or not). For each (table,
@@ -64,14 +76,13 @@ def duplicate_indexes(cat: Catalog) -> DataFrame:
         flagged.join(cand.select("db_id", "object_id", "index_id", F.col("name").alias("index_name")), ["db_id", "object_id", "index_id"])
         .join(names, ["db_id", "object_id"])
     )
-    out = number_within(out, ["db_id"], [F.lower("table_name"), "table_name", F.lower("index_name"), "index_id", "object_id"])
-    return out.select("db_id", "seq", "schema_name", "table_name", "index_name", "object_id", "index_id")
+    return out
 
 
 def alert_summary(cat: Catalog, heaps: DataFrame | None = None, duplicates: DataFrame | None = None) -> DataFrame:
     """Findings per audit rule per database; rules without findings give no row."""
-    heaps = heaps if heaps is not None else heap_tables(cat)
-    duplicates = duplicates if duplicates is not None else duplicate_indexes(cat)
+    heaps = heaps if heaps is not None else heap_table_set(cat)
+    duplicates = duplicates if duplicates is not None else duplicate_index_set(cat)
     a = heaps.select("db_id", F.lit("HEAP").alias("rule"))
     b = duplicates.select("db_id", F.lit("DUPLICATE_INDEX").alias("rule"))
     return a.unionByName(b).groupBy("db_id", "rule").agg(F.count(F.lit(1)).cast("bigint").alias("n"))

@@ -15,6 +15,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Split an input read by fewer tasks than the cluster has cores.
+
+    A table stored as one large row group is read by a single task; spreading
+    its rows before a heavy aggregate lets every core take a share. Inputs
+    that already span many tasks are left alone, so large tables pay no
+    extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        files = len(df.inputFiles())
+    except Exception:
+        return df
+    if 0 < files * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def type_width(dt: T.DataType) -> int:
     """Declared byte width of a Spark type; -1 for variable-length types."""
     if isinstance(dt, (T.BooleanType, T.ByteType)):
@@ -51,7 +69,7 @@ def measure_table(name: str, df: DataFrame) -> DataFrame:
     row = F.lit(0).cast("bigint")
     for f in df.schema.fields:
         row = row + value_width(f.name, f.dataType)
-    agg = df.select(row.alias("_w")).agg(
+    agg = spread(df).select(row.alias("_w")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.max("_w").alias("_max"), F.sum("_w").alias("_sum")
     )
     return agg.select(
@@ -77,19 +95,25 @@ def measure_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union([measure_table(n, df) for n, df in tables.items()])
 
 
-def column_statistics(name: str, df: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def column_statistics(name: str, df: DataFrame, approximate: bool = False, lg_k: int = 14) -> DataFrame:
     """Rows, nulls, distinct values, minimum and maximum of every column.
 
     Exact distinct counts deduplicate each column's values; the approximate
-    form uses a HyperLogLog++ sketch per task (relative error about ``rsd``)
-    and needs no shuffle of values. Minimum and maximum are in the type's own
+    form merges one HyperLogLog sketch (2**lg_k buckets, about 0.8% standard
+    error at 14) per column and task over 64-bit hashes of the values, so no
+    values are shuffled and every column type is accepted. Minimum and maximum are in the type's own
     order, written as Spark's cast to string; arrays get none.
     """
+    df = spread(df)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
         aggs.append(F.count(c).alias(f"_nn{i}"))
-        aggs.append((F.approx_count_distinct(c, rsd) if approximate else F.count_distinct(c)).alias(f"_nd{i}"))
+        if approximate:
+            sketch = F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), lg_k)
+            aggs.append(F.hll_sketch_estimate(sketch).alias(f"_nd{i}"))
+        else:
+            aggs.append(F.count_distinct(c).alias(f"_nd{i}"))
         if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
             aggs.append(F.lit(None).cast("string").alias(f"_mn{i}"))
             aggs.append(F.lit(None).cast("string").alias(f"_mx{i}"))
@@ -125,8 +149,8 @@ def measure_column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union([column_statistics(n, df) for n, df in tables.items()])
 
 
-def approx_column_statistics(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    return _union([column_statistics(n, df, approximate=True, rsd=rsd) for n, df in tables.items()])
+def approx_column_statistics(tables: Mapping[str, DataFrame], lg_k: int = 14) -> DataFrame:
+    return _union([column_statistics(n, df, approximate=True, lg_k=lg_k) for n, df in tables.items()])
 
 
 def measure_range_partitions(df: DataFrame, column: str, bounds: Sequence, sides: Sequence[str] = ("LEFT", "RIGHT")) -> DataFrame:

@@ -226,7 +226,8 @@ def write_report_files(report: DataFrame, path: str) -> DataFrame:
             fs.rename(parts[0], target)
         written.append((int(name.split("=", 1)[1]), target.toString()))
     files = spark.createDataFrame(written, "db_id bigint, file string")
-    lines = report.groupBy("db_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    # Lines are counted from the files just written, not by recomputing the report.
+    lines = spark.read.text(path).groupBy("db_id").agg(F.count(F.lit(1)).alias("n_lines"))
     return files.join(lines, "db_id", "left").select("db_id", "file", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"))
 
 
