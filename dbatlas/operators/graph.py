@@ -60,7 +60,8 @@ def shortest_paths(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
         nxt = _cut(nxt)
         if nxt.isEmpty():
             break
-        found = _cut(found.unionByName(nxt))
+        # Every piece is already checkpointed, so the union reads files only.
+        found = found.unionByName(nxt)
         frontier = nxt
     return found.withColumn("depth", F.col("depth").cast("int"))
 
@@ -100,7 +101,7 @@ def _peel(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         ready = _cut(ready)
         frontier_size = 0 if ready.isEmpty() else 1
         if frontier_size:
-            known = _cut(known.unionByName(ready))
+            known = known.unionByName(ready)
     return nodes.join(known, ["db_id", "object_id"], "left").select("db_id", "object_id", F.col("level").cast("int"))
 
 

@@ -653,3 +653,30 @@ JOIN agg a ON a.db_id = i.db_id AND a.object_id = i.object_id AND a.index_id = i
 LEFT JOIN d ON d.db_id = i.db_id AND d.class = 7 AND d.major_id = i.object_id AND d.minor_id = i.index_id
 WHERE i.name IS NOT NULL
 """
+
+
+def schema_collection_list(cat: Catalog) -> DataFrame:
+    """XML schema collections other than the built-in ``sys`` one, by schema and name.
+
+    Needs the optional ``cat_schema_collections`` relation.
+    """
+    c = cat.schema_collections.filter(F.col("name") != "sys")
+    c = number_within(c, ["db_id"], [F.lower("schema_name"), "schema_name", F.lower("name"), "name", "schema_id"])
+    return c.select("db_id", "seq", "schema_name", "name", "created_at", "modified_at")
+
+
+def parameter_list(cat: Catalog) -> DataFrame:
+    """Routine parameters with type, byte length (MAX when unbounded) and output flag.
+
+    The unnamed parameter of a function is its return value, shown as N/A.
+    Lengths are bytes as stored, not halved. Needs the optional
+    ``cat_parameters`` relation.
+    """
+    p = cat.parameters
+    return p.select(
+        "db_id", "object_id", "parameter_id",
+        F.coalesce(F.nullif(F.col("name"), F.lit("")), F.lit("N/A")).alias("name"),
+        F.col("type_name").alias("type"),
+        _len_text(F.col("max_length")).alias("max_bytes"),
+        "is_output",
+    )

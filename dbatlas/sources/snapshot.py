@@ -109,6 +109,21 @@ RELATION_SCHEMAS: dict[str, StructType] = {
 
 RELATIONS = tuple(RELATION_SCHEMAS)
 
+# Relations some snapshots carry and others do not; read only when present.
+OPTIONAL_RELATION_SCHEMAS: dict[str, StructType] = {
+    "cat_files": _schema(
+        "db_id bigint, file_id bigint, group_name string, name string, path string, is_log boolean,"
+        " size_bytes bigint, used_bytes bigint, max_bytes bigint, growth bigint, is_percent_growth boolean"
+    ),
+    "cat_schema_collections": _schema(
+        "db_id bigint, schema_id bigint, schema_name string, name string, created_at timestamp, modified_at timestamp"
+    ),
+    "cat_parameters": _schema(
+        "db_id bigint, object_id bigint, parameter_id bigint, name string, type_name string, max_length int,"
+        " is_output boolean"
+    ),
+}
+
 
 class UnknownDatabaseError(ValueError):
     """A requested database name matches no database of the snapshot."""
@@ -126,16 +141,17 @@ class Catalog:
         "databases", "backups", "objects", "columns", "indexes", "index_columns", "fk_columns",
         "dependencies", "modules", "properties", "partitions", "principals",
     )
+    OPTIONAL = ("files", "schema_collections", "parameters")
 
     def __init__(self, loader=None, **frames: DataFrame):
-        unknown = set(frames) - set(self.ATTRIBUTES)
+        unknown = set(frames) - set(self.ATTRIBUTES) - set(self.OPTIONAL)
         if unknown:
             raise TypeError(f"unknown relations: {sorted(unknown)}")
         self._frames = dict(frames)
         self._loader = loader
 
     def __getattr__(self, attribute: str) -> DataFrame:
-        if attribute.startswith("_") or attribute not in self.ATTRIBUTES:
+        if attribute.startswith("_") or attribute not in self.ATTRIBUTES + self.OPTIONAL:
             raise AttributeError(attribute)
         if attribute not in self._frames:
             if self._loader is None:
@@ -157,7 +173,7 @@ class Catalog:
 
 def read_relation(spark: SparkSession, root: str, relation: str, fmt: str = "parquet") -> DataFrame:
     """Read one relation with its declared schema; absent columns become typed nulls."""
-    schema = RELATION_SCHEMAS[relation]
+    schema = RELATION_SCHEMAS.get(relation) or OPTIONAL_RELATION_SCHEMAS[relation]
     path = f"{root.rstrip('/')}/{relation}.{fmt}" if fmt == "parquet" else f"{root.rstrip('/')}/{relation}"
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from dbatlas.sources.snapshot import RELATION_SCHEMAS, Catalog
+from dbatlas.sources.snapshot import OPTIONAL_RELATION_SCHEMAS, RELATION_SCHEMAS, Catalog
 
 
 def frame(spark, relation: str, rows: list[dict]):
     """A relation from dicts; fields not given are null."""
-    schema = RELATION_SCHEMAS[relation]
+    schema = RELATION_SCHEMAS.get(relation) or OPTIONAL_RELATION_SCHEMAS[relation]
     data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
     return spark.createDataFrame(data, schema)
 

@@ -7,7 +7,7 @@ import datetime
 from dbatlas.operators import audits, backups, lineage, listings, measure, settings
 from dbatlas.operators.descriptions import merged_descriptions
 
-from .helpers import catalog
+from .helpers import catalog, frame
 
 T0 = datetime.datetime(2026, 1, 1)
 
@@ -202,3 +202,40 @@ def test_foreign_keys_to_one_table_each_read_their_own_columns(spark):
     cat = catalog(spark, objects=objs, columns=cols, fk_columns=fk)
     got = {r.name: r.text for r in listings.constraint_detail(cat).collect()}
     assert got == {"fk_bill": "bill -> s.addr(id)", "fk_ship": "ship -> s.addr(id)"}
+
+
+def test_file_report_units(spark):
+    from dbatlas.operators import storage
+
+    page = 8192
+    files = [
+        {"db_id": 1, "file_id": 1, "group_name": "PRIMARY", "name": "d1", "path": "/d1", "is_log": False,
+         "size_bytes": 128 * page, "used_bytes": 64 * page, "max_bytes": -1, "growth": 127 * page, "is_percent_growth": False},
+        {"db_id": 1, "file_id": 2, "group_name": "PRIMARY", "name": "d2", "path": "/d2", "is_log": False,
+         "size_bytes": 0, "used_bytes": 0, "max_bytes": 1 << 30, "growth": 128 * page, "is_percent_growth": False},
+        {"db_id": 1, "file_id": 3, "group_name": "PRIMARY", "name": "d3", "path": "/d3", "is_log": False,
+         "size_bytes": 0, "used_bytes": 0, "max_bytes": 0, "growth": 131072 * page, "is_percent_growth": False},
+        {"db_id": 1, "file_id": 4, "group_name": "PRIMARY", "name": "log", "path": "/l", "is_log": True,
+         "size_bytes": 0, "used_bytes": 0, "max_bytes": -1, "growth": 10, "is_percent_growth": True},
+    ]
+    cat = catalog(spark).replace(files=frame(spark, "cat_files", files))
+    got = {r.file_id: (r.growth, r.max_gb, r.group) for r in storage.file_report(cat).collect()}
+    assert got == {1: ("1016KB", "Unlimited", "PRIMARY"), 2: ("1.000MB", "1.000", "PRIMARY"),
+                   3: ("1.000GB", "0.000", "PRIMARY"), 4: ("10%", "Unlimited", None)}
+
+
+def test_parameters_and_schema_collections(spark):
+    params = [
+        {"db_id": 1, "object_id": 5, "parameter_id": 0, "name": "", "type_name": "int", "max_length": 4, "is_output": True},
+        {"db_id": 1, "object_id": 5, "parameter_id": 1, "name": "@x", "type_name": "nvarchar", "max_length": -1, "is_output": False},
+    ]
+    colls = [
+        {"db_id": 1, "schema_id": 4, "schema_name": "sys", "name": "sys", "created_at": T0, "modified_at": T0},
+        {"db_id": 1, "schema_id": 1, "schema_name": "dbo", "name": "B", "created_at": T0, "modified_at": T0},
+        {"db_id": 1, "schema_id": 1, "schema_name": "dbo", "name": "a", "created_at": T0, "modified_at": T0},
+    ]
+    cat = catalog(spark).replace(parameters=frame(spark, "cat_parameters", params),
+                                 schema_collections=frame(spark, "cat_schema_collections", colls))
+    got = sorted((r.parameter_id, r.name, r.max_bytes) for r in listings.parameter_list(cat).collect())
+    assert got == [(0, "N/A", "4"), (1, "@x", "MAX")]
+    assert [(r.seq, r.name) for r in listings.schema_collection_list(cat).orderBy("seq").collect()] == [(1, "a"), (2, "B")]
