@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dbatlas.operators import audits, backups, graph, lineage, listings, measure, settings, storage
 from dbatlas.operators import descriptions as desc
@@ -401,3 +402,19 @@ def similar_table_schemas(spark: SparkSession, root: str) -> DataFrame:
     from dbatlas.operators import similarity
 
     return similarity.similar_table_schemas(_cat(spark, root), threshold=0.9)
+
+
+def measure_key_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics objects computed from the data for every declared key and foreign key
+    of the warehouse tables: rows, nulls of the leading column, distinct key values,
+    and the leading column's range."""
+    keyed = [c for c in WAREHOUSE_CONSTRAINTS if c.kind in ("PK", "FK")]
+    frames = []
+    for table in sorted({c.table for c in keyed}):
+        df = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
+        specs = [measure.StatisticsSpec(f"st_{c.name}", c.columns) for c in keyed if c.table == table]
+        frames.append(measure.measure_statistics(df, specs).withColumn("table_name", F.lit(table)))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.select("table_name", "name", "columns", "n_rows", "n_null", "n_distinct", "min_value", "max_value")

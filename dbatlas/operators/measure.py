@@ -249,3 +249,43 @@ def constraint_violations(c: Constraint, tables: Mapping[str, DataFrame]) -> Dat
 def check_declared_constraints(constraints: Sequence[Constraint], tables: Mapping[str, DataFrame]) -> DataFrame:
     """:func:`constraint_violations` for every declared constraint, one row each."""
     return _union([constraint_violations(c, tables) for c in constraints])
+
+
+@dataclass(frozen=True)
+class StatisticsSpec:
+    """A statistics object to compute: a name, an ordered column list and an optional filter."""
+
+    name: str
+    columns: tuple[str, ...]
+    filter: str | None = None
+
+
+def measure_statistics(df: DataFrame, specs: Sequence[StatisticsSpec]) -> DataFrame:
+    """Compute statistics objects from the data, one row each.
+
+    For the rows passing the spec's filter: their number, the nulls and the
+    minimum and maximum of the first column, and the number of distinct
+    combinations of the whole column list (combinations holding a null are
+    not counted, as in SQL).
+    """
+    parts = []
+    for spec in specs:
+        rows = df.filter(F.expr(spec.filter)) if spec.filter else df
+        lead = F.col(spec.columns[0])
+        agg = rows.agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(lead.isNull()).alias("n_null"),
+            F.count_distinct(*[F.col(c) for c in spec.columns]).alias("n_distinct"),
+            F.min(lead).cast("string").alias("min_value"),
+            F.max(lead).cast("string").alias("max_value"),
+        )
+        parts.append(
+            agg.select(
+                F.lit(spec.name).alias("name"),
+                F.lit(", ".join(spec.columns)).alias("columns"),
+                F.lit(spec.filter).cast("string").alias("filter"),
+                F.col("n_rows").cast("bigint"), F.col("n_null").cast("bigint"), F.col("n_distinct").cast("bigint"),
+                "min_value", "max_value",
+            )
+        )
+    return _union(parts)

@@ -120,3 +120,23 @@ def test_measure_files_match_footers(spark, sf001):
         comp = sum(meta.row_group(g).column(c).total_compressed_size for g in range(meta.num_row_groups) for c in range(meta.num_columns))
         assert (r.file_bytes, r.n_rows, r.n_row_groups, r.compressed_bytes) == (os.path.getsize(path), meta.num_rows, meta.num_row_groups, comp)
         assert r.table_name == name[: -len(".parquet")]
+
+
+def test_statistics_objects_match_sql(spark, odd):
+    from dbatlas.operators.measure import StatisticsSpec, measure_statistics
+
+    orders = spark.read.parquet(os.path.join(odd, "orders.parquet"))
+    specs = [
+        StatisticsSpec("st_cust_date", ("o_custkey", "o_orderdate")),
+        StatisticsSpec("st_open", ("o_orderpriority",), "o_orderstatus = 'O'"),
+    ]
+    got = {r.name: (r.n_rows, r.n_null, r.n_distinct) for r in measure_statistics(orders, specs).collect()}
+    con = duck(odd)
+    assert got["st_cust_date"] == con.execute(
+        "SELECT count(*), count(*) FILTER (WHERE o_custkey IS NULL),"
+        " (SELECT count(*) FROM (SELECT DISTINCT o_custkey, o_orderdate FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL))"
+        " FROM orders"
+    ).fetchone()
+    assert got["st_open"] == con.execute(
+        "SELECT count(*), count(*) FILTER (WHERE o_orderpriority IS NULL), count(DISTINCT o_orderpriority) FROM orders WHERE o_orderstatus = 'O'"
+    ).fetchone()
