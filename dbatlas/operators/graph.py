@@ -79,29 +79,31 @@ def _peel(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     else 1 + the greatest level of its targets; null on or above a cycle.
 
     A node gets its level once all its targets have one, so each step is a
-    join of the edges with the levels known so far and a per-node count.
+    join of the edges with the levels known so far and a per-node count. A
+    node is new at step k exactly when its highest target was settled at step
+    k - 1, which needs no comparison with the nodes already settled.
     """
-    outdeg = edges.groupBy("db_id", "src").agg(F.count(F.lit(1)).alias("_deg"))
+    outdeg = _cut(edges.groupBy("db_id", "src").agg(F.count(F.lit(1)).alias("_deg")))
     known = _cut(
         nodes.join(outdeg.withColumnRenamed("src", "object_id"), ["db_id", "object_id"], "left_anti").withColumn("level", F.lit(0))
     )
-    frontier_size = 1
     level = 0
-    while frontier_size:
+    while True:
         level += 1
         ready = (
             edges.join(known.select("db_id", F.col("object_id").alias("dst"), F.col("level").alias("_l")), ["db_id", "dst"])
             .groupBy("db_id", "src")
             .agg(F.count(F.lit(1)).alias("_k"), F.max("_l").alias("_max"))
+            .filter(F.col("_max") == level - 1)
             .join(outdeg, ["db_id", "src"])
             .filter(F.col("_k") == F.col("_deg"))
-            .select("db_id", F.col("src").alias("object_id"), (F.col("_max") + 1).alias("level"))
-            .join(known, ["db_id", "object_id"], "left_anti")
+            .select("db_id", F.col("src").alias("object_id"), F.lit(level).alias("level"))
         )
         ready = _cut(ready)
-        frontier_size = 0 if ready.isEmpty() else 1
-        if frontier_size:
-            known = known.unionByName(ready)
+        if ready.isEmpty():
+            break
+        # Every piece is already checkpointed, so the union reads files only.
+        known = known.unionByName(ready)
     return nodes.join(known, ["db_id", "object_id"], "left").select("db_id", "object_id", F.col("level").cast("int"))
 
 
