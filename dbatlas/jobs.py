@@ -320,11 +320,22 @@ def check_declared_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 # --- snapshot loading ----------------------------------------------------------------------
 
-def load_catalog_snapshot(spark: SparkSession, root: str, databases: list[str] | None = None) -> DataFrame:
-    """Rows loaded per relation and chosen database (all databases by default)."""
+def load_catalog_snapshot(
+    spark: SparkSession, root: str, databases: list[str] | None = None, out: str | None = None
+) -> DataFrame:
+    """Load the chosen databases (all by default) with their declared schemas, write
+    them as a snapshot partitioned by ``db_id``, and report the rows written per
+    relation and database. An unknown database name fails before anything is written."""
+    from dbatlas.session import scratch_path
+    from dbatlas.sources.snapshot import write_snapshot
+
     cat = read_catalog(spark, root)
     chosen = choose_databases(cat.databases, databases)
-    return rows_per_relation(restrict(cat, chosen) if databases is not None else cat, chosen)
+    selected = restrict(cat, chosen) if databases is not None else cat
+    target = out or scratch_path(spark, "snapshot")
+    write_snapshot(selected, target)
+    written = read_catalog(spark, target)
+    return rows_per_relation(written, written.databases)
 
 
 # --- documentation runs --------------------------------------------------------------------
