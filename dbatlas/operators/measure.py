@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dbatlas.functions.literals import literal_rows
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Split an input read by fewer tasks than the cluster has cores.
@@ -180,7 +182,7 @@ def measure_range_partitions(df: DataFrame, column: str, bounds: Sequence, sides
         (s, i + 1, bounds[i - 1] if i > 0 else None, bounds[i] if i < n else None) for s in sides for i in range(n + 1)
     ]
     type_name = col_type.simpleString()
-    grid = spark.createDataFrame(grid_rows, f"side string, partition_no int, lower {type_name}, upper {type_name}")
+    grid = literal_rows(spark, grid_rows, f"side string, partition_no int, lower {type_name}, upper {type_name}")
     return F.broadcast(grid).join(counts, ["side", "partition_no"], "left").select(
         "side", "partition_no", "lower", "upper", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")
     )

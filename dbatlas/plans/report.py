@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from dbatlas.functions.literals import literal_rows
 from dbatlas.functions.text import html_escape, html_source
 from dbatlas.operators import audits, backups, lineage, listings, settings, storage
 from dbatlas.operators.descriptions import merged_descriptions, with_description
@@ -174,7 +175,7 @@ def assemble_report(cat: Catalog, names_only: bool = False, function_search: boo
     spark = cat.databases.sparkSession
     parts = [title]
     if failed:
-        errs = spark.createDataFrame([(i + 1, t, m) for i, (t, m) in enumerate(failed)], "n int, section string, message string")
+        errs = literal_rows(spark, [(i + 1, t, m) for i, (t, m) in enumerate(failed)], "n int, section string, message string")
         parts.append(
             cat.databases.select("db_id").crossJoin(F.broadcast(errs)).select(
                 "db_id", F.lit(1).alias("section_no"), F.col("n").cast("long").alias("row_no"),
@@ -225,7 +226,7 @@ def write_report_files(report: DataFrame, path: str) -> DataFrame:
             # the new part file takes the report's name.
             fs.rename(parts[0], target)
         written.append((int(name.split("=", 1)[1]), target.toString()))
-    files = spark.createDataFrame(written, "db_id bigint, file string")
+    files = literal_rows(spark, written, "db_id bigint, file string")
     # Lines are counted from the files just written, not by recomputing the report.
     lines = spark.read.text(path).groupBy("db_id").agg(F.count(F.lit(1)).alias("n_lines"))
     return files.join(lines, "db_id", "left").select("db_id", "file", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"))
@@ -266,8 +267,8 @@ def document_folder(spark: SparkSession, root: str, tables: dict[str, DataFrame]
         (SectionSpec("files", "Files", ["table_name", "file_name", "file_bytes", "n_rows", "n_row_groups", "compressed_bytes", "uncompressed_bytes", "codec"], ["file_name"]), folders.measure_files(spark, root)),
         (SectionSpec("constraints", "Declared constraints", ["table_name", "name", "kind", "text", "n_checked", "n_violations"], ["name"]), measure.check_declared_constraints(constraints, tables)),
     ]
-    title = spark.createDataFrame([(0, 0, 0, f"<html><head><meta charset=\"utf-8\"></head><body><h1>Tables of {html_text(root)}</h1>")], "db_id bigint, section_no int, row_no long, html string")
-    end = spark.createDataFrame([(0, LAST_ROW, 0, "</body></html>")], "db_id bigint, section_no int, row_no long, html string")
+    title = literal_rows(spark, [(0, 0, 0, f"<html><head><meta charset=\"utf-8\"></head><body><h1>Tables of {html_text(root)}</h1>")], "db_id bigint, section_no int, row_no long, html string")
+    end = literal_rows(spark, [(0, LAST_ROW, 0, "</body></html>")], "db_id bigint, section_no int, row_no long, html string")
     report = title
     for no, (spec, df) in enumerate(sections, start=10):
         rows = render_section(as_db(df), spec, no)
