@@ -14,11 +14,13 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbatlas.operators import audits, backups, graph, lineage, listings, measure, settings, storage
+from dbatlas.operators import audits, backups, graph, lineage, listings, measure, settings, similarity, storage
 from dbatlas.operators import descriptions as desc
 from dbatlas.plans import render, report
+from dbatlas.session import scratch_path
 from dbatlas.sources import folders
-from dbatlas.sources.snapshot import choose_databases, read_catalog, restrict, rows_per_relation
+from dbatlas.sources.snapshot import choose_databases, read_catalog, restrict, rows_per_relation, write_snapshot
+from dbatlas.streaming.backup_stream import run_backup_stream
 
 
 def _cat(spark: SparkSession, root: str):
@@ -326,9 +328,6 @@ def load_catalog_snapshot(
     """Load the chosen databases (all by default) with their declared schemas, write
     them as a snapshot partitioned by ``db_id``, and report the rows written per
     relation and database. An unknown database name fails before anything is written."""
-    from dbatlas.session import scratch_path
-    from dbatlas.sources.snapshot import write_snapshot
-
     cat = read_catalog(spark, root)
     chosen = choose_databases(cat.databases, databases)
     selected = restrict(cat, chosen) if databases is not None else cat
@@ -362,8 +361,6 @@ def assemble_report(spark: SparkSession, root: str) -> DataFrame:
 
 def write_report_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Assemble every database's report and write it as one HTML file each."""
-    from dbatlas.session import scratch_path
-
     return report.write_report_files(report.assemble_report(_cat(spark, root)), out or scratch_path(spark, "reports"))
 
 
@@ -390,8 +387,6 @@ def document_table_folders(spark: SparkSession, root: str, out: str | None = Non
 
 def backup_history_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge the snapshot's backup history into a keyed, de-duplicated history table."""
-    from dbatlas.session import scratch_path
-
     return backups.merge_backup_history(_cat(spark, root).backups, target or scratch_path(spark, "backup-history"))
 
 
@@ -399,9 +394,6 @@ def backup_history_stream_latest(
     spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Stream the backup history files and return the latest finished set per key."""
-    from dbatlas.session import scratch_path
-    from dbatlas.streaming.backup_stream import run_backup_stream
-
     base = scratch_path(spark, "backup-stream")
     return run_backup_stream(
         spark, root, table or f"{base}/latest", checkpoint or f"{base}/checkpoint", glob="cat_backups*.parquet"
@@ -410,8 +402,6 @@ def backup_history_stream_latest(
 
 def similar_table_schemas(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of user tables whose column-name sets have Jaccard index at least 0.9."""
-    from dbatlas.operators import similarity
-
     return similarity.similar_table_schemas(_cat(spark, root), threshold=0.9)
 
 

@@ -8,11 +8,11 @@ total and does not depend on input order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbatlas.functions.ordering import number_within
-from dbatlas.functions.text import width_or_zero
+from dbatlas.functions.text import display_length, to_mb, width_or_zero
 from dbatlas.operators.descriptions import merged_descriptions, with_description
 from dbatlas.sources.snapshot import Catalog
 
@@ -64,8 +64,6 @@ def table_summary(cat: Catalog, descriptions: DataFrame | None = None) -> DataFr
     Columns and partitions are aggregated separately before the join, so a
     table's partitions never multiply its columns.
     """
-    from dbatlas.functions.text import to_mb
-
     tables = cat.objects.filter(F.col("type") == "U")
     shape = _column_shape(cat.columns)
     storage = cat.partitions.groupBy("db_id", "object_id").agg(
@@ -183,8 +181,6 @@ def user_type_list(cat: Catalog) -> DataFrame:
     one type agree on base type, length, precision and scale, so any one of
     them describes the type.
     """
-    from dbatlas.functions.text import display_length
-
     types = (
         cat.columns.filter(F.col("is_user_type"))
         .groupBy("db_id", F.col("type_name").alias("name"))
@@ -272,16 +268,12 @@ def object_census(cat: Catalog) -> DataFrame:
     allk = schemas.unionByName(by_type).unionByName(functions).unionByName(schemes).unionByName(idx)
     allk = allk.filter(F.col("n") > 0)
     # At most a few dozen kinds per database: a per-database window is bounded.
-    from pyspark.sql import Window
-
     w = Window.partitionBy("db_id").orderBy("_rank", "type")
     return allk.select("db_id", F.row_number().over(w).cast("int").alias("seq"), "type", "label", F.col("n").cast("bigint"))
 
 
 def column_dictionary(cat: Catalog, descriptions: DataFrame | None = None) -> DataFrame:
     """Every column of tables, views and table functions, with display length."""
-    from dbatlas.functions.text import display_length
-
     owners = cat.objects.filter(F.col("type").isin("U", "V", "TF")).select("db_id", "object_id")
     cols = cat.columns.join(owners, ["db_id", "object_id"], "left_semi")
     out = cols.select(

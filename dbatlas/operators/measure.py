@@ -223,28 +223,38 @@ def constraint_violations(c: Constraint, tables: Mapping[str, DataFrame]) -> Dat
     counted per key value, so a hot key travels the shuffle as one row.
     """
     df = tables[c.table]
-    checked = df.agg(F.count(F.lit(1)).alias("n_checked"))
     if c.kind in ("PK", "UNIQUE"):
         keys = [F.col(k) for k in c.columns]
         any_null = F.greatest(*[k.isNull() for k in keys]) if len(keys) > 1 else keys[0].isNull()
         per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_null", any_null)
         bad = F.col("_n") > 1
         bad = (bad | F.col("_null")) if c.kind == "PK" else (bad & ~F.col("_null"))
-        viol = per_key.agg(F.sum(F.when(bad, F.col("_n")).otherwise(F.lit(0))).alias("n_violations"))
+        out = per_key.agg(F.sum("_n").alias("n_checked"), F.sum(F.when(bad, F.col("_n")).otherwise(F.lit(0))).alias("n_violations"))
     elif c.kind == "FK":
-        child = df.select(*[F.col(a).alias(f"_k{i}") for i, a in enumerate(c.columns)])
-        child = child.dropna().groupBy(*child.columns).agg(F.count(F.lit(1)).alias("_n"))
-        parent = tables[c.parent].select(*[F.col(b).alias(f"_k{i}") for i, b in enumerate(c.parent_columns)]).dropna().distinct()
-        orphans = child.join(parent, child.columns[:-1], "left_anti")
-        viol = orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n_violations"))
+        names = [f"_k{i}" for i in range(len(c.columns))]
+        child = df.select(*[F.col(a).alias(n) for a, n in zip(c.columns, names, strict=True)])
+        per_key = child.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+        parent = (
+            tables[c.parent].select(*[F.col(b).alias(n) for b, n in zip(c.parent_columns, names, strict=True)])
+            .dropna()
+            .distinct()
+            .withColumn("_parent", F.lit(True))
+        )
+        complete = F.lit(True)
+        for n in names:
+            complete = complete & F.col(n).isNotNull()
+        joined = per_key.join(parent, names, "left")
+        orphan = complete & F.col("_parent").isNull()
+        out = joined.agg(F.sum("_n").alias("n_checked"), F.sum(F.when(orphan, F.col("_n")).otherwise(F.lit(0))).alias("n_violations"))
     elif c.kind == "CHECK":
-        viol = df.agg(F.count_if(~F.expr(c.condition)).alias("n_violations"))
+        out = df.agg(F.count(F.lit(1)).alias("n_checked"), F.count_if(~F.expr(c.condition)).alias("n_violations"))
     else:
         raise ValueError(f"unknown constraint kind {c.kind}")
-    return checked.crossJoin(viol).select(
+    return out.select(
         F.lit(c.table).alias("table_name"), F.lit(c.name).alias("name"), F.lit(c.kind).alias("kind"),
         F.lit(c.text).alias("text"),
-        F.col("n_checked").cast("bigint"), F.col("n_violations").cast("bigint"),
+        F.coalesce("n_checked", F.lit(0)).cast("bigint").alias("n_checked"),
+        F.coalesce("n_violations", F.lit(0)).cast("bigint").alias("n_violations"),
     )
 
 

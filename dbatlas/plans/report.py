@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from dbatlas.functions.literals import literal_rows
+from dbatlas.functions.ordering import number_within
 from dbatlas.functions.text import html_escape, html_source
-from dbatlas.operators import audits, backups, lineage, listings, settings, storage
+from dbatlas.operators import audits, backups, lineage, listings, measure, settings, storage
 from dbatlas.operators.descriptions import merged_descriptions, with_description
 from dbatlas.plans.render import LAST_ROW, REPORT_COLUMNS, SectionSpec, anchor_of, render_section
 from dbatlas.session import scratch_path
+from dbatlas.sources import folders
 from dbatlas.sources.snapshot import Catalog, choose_databases, read_catalog, restrict
 
 CARD_TYPES = ["U", "V", "P", "FN", "TF", "TR"]
@@ -83,8 +85,6 @@ def render_cards(cards: DataFrame, section_no: int) -> DataFrame:
     tails = cards.select("db_id", "object_id").distinct().select("db_id", "object_id", F.lit(99).alias("field_no"), F.lit("</table>").alias("html"))
     rows = heads.unionByName(body).unionByName(tails)
     # Row numbers: objects in id order, facts in field order; 100 slots per object.
-    from dbatlas.functions.ordering import number_within
-
     objs = number_within(cards.select("db_id", "object_id").distinct(), ["db_id"], ["object_id"], name="_obj")
     return rows.join(objs, ["db_id", "object_id"]).select(
         "db_id", F.lit(section_no).alias("section_no"),
@@ -149,8 +149,6 @@ def assemble_report(cat: Catalog, names_only: bool = False, function_search: boo
                 rendered.append(render_cards(df, no))
             elif spec.key == "source":
                 rows = df.select("db_id", "object_id", F.col("html").alias("_src"))
-                from dbatlas.functions.ordering import number_within
-
                 rows = number_within(rows, ["db_id"], ["object_id"], name="_ord")
                 rendered.append(
                     rows.select(
@@ -255,9 +253,6 @@ def document_folder(spark: SparkSession, root: str, tables: dict[str, DataFrame]
     footers and data, and counts the rows breaking each declared constraint.
     The folder is reported as database 0.
     """
-    from dbatlas.operators import measure
-    from dbatlas.sources import folders
-
     def as_db(df: DataFrame) -> DataFrame:
         return df.withColumn("db_id", F.lit(0).cast("bigint"))
 
