@@ -127,14 +127,18 @@ def dependency_cycles(cat: Catalog) -> DataFrame:
     nodes = edges.select("db_id", F.col("src").alias("object_id")).unionByName(
         edges.select("db_id", F.col("dst").alias("object_id"))
     ).distinct()
-    down = _peel(edges, nodes).filter(F.col("level").isNull()).select("db_id", "object_id")
-    rev = edges.select("db_id", F.col("dst").alias("src"), F.col("src").alias("dst"))
-    up = _peel(rev, nodes).filter(F.col("level").isNull()).select("db_id", "object_id")
-    core = _cut(down.join(up, ["db_id", "object_id"]))
-    core_edges = (
-        edges.join(core.withColumnRenamed("object_id", "src"), ["db_id", "src"], "left_semi")
-        .join(core.withColumnRenamed("object_id", "dst"), ["db_id", "dst"], "left_semi")
-    )
+    def within(e: DataFrame, keep: DataFrame) -> DataFrame:
+        return e.join(keep.withColumnRenamed("object_id", "src"), ["db_id", "src"], "left_semi").join(
+            keep.withColumnRenamed("object_id", "dst"), ["db_id", "dst"], "left_semi"
+        )
+
+    down = _cut(_peel(edges, nodes).filter(F.col("level").isNull()).select("db_id", "object_id"))
+    # Every path from a cycle to a node that reaches a cycle stays inside that
+    # set, so the second peel only needs the set's own edges.
+    down_edges = _cut(within(edges, down))
+    rev = down_edges.select("db_id", F.col("dst").alias("src"), F.col("src").alias("dst"))
+    core = _cut(_peel(rev, down).filter(F.col("level").isNull()).select("db_id", "object_id"))
+    core_edges = within(down_edges, core)
     reach = shortest_paths(core_edges).select("db_id", "start", "node")
     mutual = reach.join(
         reach.select("db_id", F.col("node").alias("start"), F.col("start").alias("node")), ["db_id", "start", "node"]
