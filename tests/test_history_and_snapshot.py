@@ -110,3 +110,12 @@ def test_missing_optional_column_reads_as_null(spark):
     spark.createDataFrame([(1, "x")], "db_id long, name string").write.parquet(os.path.join(folder, "cat_databases.parquet"))
     row = read_catalog(spark, folder).databases.collect()[0]
     assert row.name == "x" and row.containment is None and row.target_recovery_seconds is None
+
+
+def test_snapshot_read_from_json(spark, odd):
+    folder = tempfile.mkdtemp(prefix="json-snap-")
+    parquet = read_catalog(spark, odd)
+    parquet.objects.write.json(os.path.join(folder, "cat_objects"))
+    back = read_catalog(spark, folder, fmt="json").objects
+    assert back.schema == parquet.objects.schema
+    assert sorted(back.collect()) == sorted(parquet.objects.collect())
