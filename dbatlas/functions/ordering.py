@@ -8,8 +8,7 @@ points drawn from a bounded random sample, numbers rows locally within
 (group, range), and adds to each the number of rows of the same group in
 earlier ranges. A row's range is a pure function of its key and the split
 points, so every use of it agrees even when tasks are re-run. The table of
-per-range counts has at most (groups + ranges) non-empty entries, so it is
-small enough to broadcast.
+per-range counts has at most (groups + ranges) non-empty entries.
 """
 
 from __future__ import annotations
@@ -41,6 +40,10 @@ def _range_of(key: Column, splits: list[Column]) -> Column:
     return build(0, len(splits))
 
 
+# Session setting that overrides the input size below which one window task is used.
+SINGLE_TASK_CONF = "dbatlas.ordinal.singleTaskBytes"
+
+
 def input_bytes(df: DataFrame) -> int | None:
     """Total size of the relations ``df`` reads, from the optimizer's statistics
     (file sizes after pruning); no job runs. ``None`` when unknown."""
@@ -70,8 +73,9 @@ def number_within(
     outgrow one task and a plain window is used. Otherwise the split points come from a sample of at most ``ranges``
     keys, collected to the driver, whatever the size of ``df``.
     """
+    limit = int(df.sparkSession.conf.get(SINGLE_TASK_CONF, str(single_task_bytes)))
     size = input_bytes(df)
-    if size is not None and size <= single_task_bytes:
+    if size is not None and size <= limit:
         w = Window.partitionBy(*by).orderBy(*[_col(c) for c in order])
         return df.withColumn(name, F.row_number().over(w).cast("int"))
     spark = df.sparkSession
@@ -92,7 +96,10 @@ def number_within(
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = Window.partitionBy(*by, "_range").orderBy("_key")
-    joined = ranged.join(F.broadcast(offsets), [*by, "_range"])
+    # The offsets have at most one row per (group, range) that holds rows;
+    # Spark broadcasts them when that is small and shuffles otherwise, and
+    # since the join key includes the range, a hot group stays split.
+    joined = ranged.join(offsets, [*by, "_range"])
     return joined.withColumn(name, (F.col("_offset") + F.row_number().over(local)).cast("int")).drop(
         "_range", "_offset", "_key"
     )
