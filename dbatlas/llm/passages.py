@@ -52,7 +52,9 @@ def mixed(values: np.ndarray, seed: int) -> np.ndarray:
 
 
 def windows(documents: DataFrame, length: int) -> DataFrame:
-    """(doc_id, hash, value, a, c, b): the compact windows of every text under every hash."""
+    """(doc_id, hash, value, a, c, b): the compact windows of every text under every hash.
+
+    Values of different hash functions differ, so ``value`` alone is a key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -62,8 +64,9 @@ def windows(documents: DataFrame, length: int) -> DataFrame:
                 for doc, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist(), strict=True):
                     s = shingles(text)
                     for h in range(HASHES if len(s) >= length else 0):
-                        w = np.array(compact_windows(mixed(s, h), length), np.int64).T
-                        parts.append(np.stack([np.full(w.shape[1], doc), np.full(w.shape[1], h), s[w[1]].view(np.int64), *w]))
+                        ranks = mixed(s, h)
+                        w = np.array(compact_windows(ranks, length), np.int64).T
+                        parts.append(np.stack([np.full(w.shape[1], doc), np.full(w.shape[1], h), ranks[w[1]].view(np.int64), *w]))
                 columns = np.concatenate(parts, axis=1)
                 yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "hash", "value", "a", "c", "b"])
 
@@ -93,12 +96,15 @@ def repeated_passages(documents: DataFrame, words: int = WORDS, similarity: floa
     """
     length = words - SHINGLE + 1
     found = stored(windows(documents, length), "windows")
-    place = F.struct("doc_id", "a", "c", "b")
-    ends = found.groupBy("hash", "value").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low.doc_id < high.doc_id")
-    met = found.join(ends, ["hash", "value"]).select("hash", "doc_id", "a", "c", "b", F.explode(F.array("low", "high")).alias("o")).filter("doc_id <> o.doc_id")
+    ends = found.groupBy("value").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
+    # Few windows have company; only those are matched with their coordinates.
+    shared = stored(found.join(ends, "value"), "shared")
+    met = shared.select("*", F.explode(F.array("low", "high")).alias("match_id")).filter("doc_id <> match_id").drop("low", "high")
+    held = shared.filter("doc_id = low or doc_id = high").groupBy("value", F.col("doc_id").alias("match_id"))
+    met = met.join(held.agg(F.min_by("a", "c").alias("oa"), F.min("c").alias("oc"), F.min_by("b", "c").alias("ob")), ["value", "match_id"])
     # The interval join: rectangles of one pair that share an alignment, give or take a few words.
-    shift = F.floor((F.col("c") - F.col("o.c")) / length)
-    met = met.select("hash", "doc_id", F.col("o.doc_id").alias("match_id"), "a", "c", "b", F.col("o.a").alias("oa"), F.col("o.c").alias("oc"), F.col("o.b").alias("ob"), F.explode(F.array(shift, shift + 1)).alias("shift"))
+    shift = F.floor((F.col("c") - F.col("oc")) / length)
+    met = met.withColumn("shift", F.explode(F.array(shift, shift + 1)))
     spans = met.groupBy("doc_id", "match_id", "shift", F.floor(F.col("c") / (4 * length)).alias("region")).agg(
         F.countDistinct("hash").alias("hashes"),
         *[F.greatest(F.min(c) - 2 * length, F.min(a)).alias(f"{c}_from") for a, c in (("a", "c"), ("oa", "oc"))],
