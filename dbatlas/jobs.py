@@ -39,6 +39,18 @@ def table_summary(spark: SparkSession, root: str) -> DataFrame:
     return listings.table_summary(_cat(spark, root))
 
 
+def file_report(spark: SparkSession, root: str) -> DataFrame:
+    return storage.file_report(_cat(spark, root))
+
+
+def parameter_list(spark: SparkSession, root: str) -> DataFrame:
+    return listings.parameter_list(_cat(spark, root))
+
+
+def schema_collection_list(spark: SparkSession, root: str) -> DataFrame:
+    return listings.schema_collection_list(_cat(spark, root))
+
+
 def view_summary(spark: SparkSession, root: str) -> DataFrame:
     return listings.view_summary(_cat(spark, root))
 
