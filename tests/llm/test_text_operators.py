@@ -149,14 +149,15 @@ def test_edited_benchmark_items_are_found(spark):
 
 def test_odd_and_toxic_texts_are_rejected(spark):
     # Made-up "toxic" words: letters that trusted text does not use.
-    good = [prose(i, 100) for i in range(60)]
-    toxic = [f"{prose(i + 100, 50)} wxyzzy vuwxyz {prose(i + 200, 50)}" for i in range(20)]
-    texts = good + toxic + [prose(300, 100), "#$%& " * 50, toxic[0] + " wxyzzy", None, ""]
-    docs = documents(spark, texts, ["aa"] * 82 + [None] * 3)
-    labels = spark.createDataFrame([(i, 1, int(i >= 60)) for i in range(78)], "doc_id long, quality int, toxic int")
+    n = 400
+    good = [prose(i, 100) for i in range(n)]
+    toxic = [f"{prose(i + 1000, 50)} wxyzzy vuwxyz {prose(i + 2000, 50)}" for i in range(20)]
+    texts = good + toxic + [prose(9000, 100), "#$%& " * 50, toxic[0] + " wxyzzy", None, ""]
+    docs = documents(spark, texts, ["aa"] * (n + 22) + [None] * 3)
+    labels = spark.createDataFrame([(i, 1, int(i >= n)) for i in range(n + 18)], "doc_id long, quality int, toxic int")
     got = {r.doc_id: r.accepted for r in quality.assess(docs, labels).collect()}
-    assert sum(got[i] for i in range(60)) >= 58 and got[80]
-    assert not any(got[i] for i in (*range(60, 80), 81, 82, 83, 84))
+    assert sum(got[i] for i in range(n)) >= 0.98 * n and got[n + 20]
+    assert not any(got[i] for i in (*range(n, n + 20), *range(n + 21, n + 25)))
     assert all(r.accepted for r in quality.assess(docs.filter("text <> ''"), empty(labels)).collect())
 
 
