@@ -16,7 +16,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +29,16 @@ BLOCK_BYTES = 16_000_000  # text of benchmark items compared at a time
 SIMILARITY = 0.8
 
 
-def words(text: str) -> np.ndarray:
-    """Hashes of the lower-case words of a text."""
-    return np.array([word_hash(w) for w in WORD.findall(text.lower())], np.uint64)
+class Vocabulary(dict):
+    """Numbers from 1 of the words of benchmark items; any other word is -1."""
 
+    def __missing__(self, word: str) -> int:
+        return -1
 
-@lru_cache(200_000)
-def word_hash(word: str) -> int:
-    return xxhash.xxh64_intdigest(word)
+    def numbers(self, text: str) -> np.ndarray:
+        """Mixed numbers of the lower-case words of a text."""
+        found = np.array([self[w] for w in WORD.findall(text.lower())], np.int64)
+        return found.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -71,40 +72,78 @@ def sketch(windows: np.ndarray, size: int) -> np.ndarray:
     return np.array(keys).T
 
 
-class Items:
-    """Benchmark items indexed by the keys of their walks."""
+def grams(line: np.ndarray, run: int) -> np.ndarray:
+    """A number for each ``run`` words in a row; equal words give equal numbers."""
+    out = np.zeros(max(0, len(line) - run + 1), np.uint64)
+    for i in range(run):
+        out = (out ^ line[i : i + len(out)]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
+    return out
+
 
-    def __init__(self, rows: list[tuple[int, str]], similarity: float):
-        self.items = [(i, w) for i, t in rows if len(w := words(t))]
+class Items:
+    """Benchmark items, found first by the words that they share with a text, then by the keys of their walks."""
+
+    def __init__(self, rows: tuple[tuple[int, str], ...], similarity: float):
+        self.vocabulary = Vocabulary()
+        for _, text in rows:
+            for w in WORD.findall(text.lower()):
+                self.vocabulary.setdefault(w, len(self.vocabulary) + 1)
+        self.items = [(i, w) for i, t in rows if len(w := self.vocabulary.numbers(t))]
         self.most = [int(round((1 - similarity) * len(w), 9)) for _, w in self.items]
-        self.runs: dict[int, dict[tuple, list]] = defaultdict(lambda: defaultdict(list))
-        self.keys = []
+        self.keys: dict[int, np.ndarray] = {}
+        self.least, places = [], defaultdict(list)
         for n, (_, w) in enumerate(self.items):
-            self.keys.append(sketch(np.append(w, np.uint64(0))[None], len(w))[0])
             # Between so few edits there is always a run of this many words left as it was.
             run = min(3, -(-(len(w) - self.most[n]) // (self.most[n] + 1)))
-            for p in range(len(w) - run + 1):
-                self.runs[run][tuple(w[p : p + run].tolist())].append((n, p))
+            # An edit breaks at most ``run`` runs; the others stay.
+            self.least.append(max(1, len(w) - run + 1 - run * self.most[n]))
+            places[run] += [(g, n, p) for p, g in enumerate(grams(w, run).tolist())]
+        self.runs = {run: tuple(np.array(c, t) for c, t in zip(zip(*sorted(found), strict=True), (np.uint64, np.int64, np.int64), strict=True)) for run, found in places.items()}
+
+    def key(self, n: int) -> np.ndarray:
+        if n not in self.keys:
+            item = self.items[n][1]
+            self.keys[n] = sketch(np.append(item, np.uint64(0))[None], len(item))[0]
+        return self.keys[n]
+
+    def starts(self, text: np.ndarray) -> dict[int, list[int]]:
+        """Places where an item may begin, by item: all those with as many runs
+        of the item around them as the allowed edits must leave."""
+        out = {}
+        for run, (known, items, places) in self.runs.items():
+            line = grams(text, run)
+            first, last = np.searchsorted(known, line, "left"), np.searchsorted(known, line, "right")
+            hits = np.flatnonzero(last > first)
+            if not len(hits):
+                continue
+            size = (last - first)[hits]
+            at = np.repeat(first[hits] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            n, begin = items[at], np.repeat(hits, size) - places[at]
+            order = np.lexsort((begin, n))
+            n, begin = n[order], begin[order]
+            for part in np.split(np.arange(len(n)), np.flatnonzero(np.diff(n)) + 1):
+                item, found = int(n[part[0]]), begin[part]
+                least = self.least[item]
+                # Edits shift the runs of one occurrence against each other by no more than their number.
+                close = np.flatnonzero(found[least - 1 :] - found[: len(found) - least + 1] <= self.most[item]) if len(found) >= least else []
+                if len(close):
+                    out[item] = sorted({s for c in close.tolist() for s in found[c : c + least].tolist()})
+        return out
 
     def search(self, text: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(item_id, start, words, distance) of the nearest window of each item found."""
-        starts: dict[int, set[int]] = defaultdict(set)
-        line = text.tolist()
-        for run, places in self.runs.items():
-            for p, gram in enumerate(zip(*(line[i:] for i in range(run)), strict=False)):
-                for n, q in places.get(gram, ()):
-                    starts[n].add(p - q)
-        for n, found in starts.items():
+        for n, found in self.starts(text).items():
             item_id, item = self.items[n]
             size, most = len(item), self.most[n]
-            at = np.array(sorted(s for s in found if -most <= s <= len(text) - size + most))
+            at = np.array([s for s in found if -most <= s <= len(text) - size + most], np.int64)
             best = None
             for part in range(0, len(at), 4096):
                 begin = at[part : part + 4096]
                 place = begin[:, None] + np.arange(size + 1)
                 inside = (place >= 0) & (place < len(text)) & (np.arange(size + 1) < size)
                 windows = np.where(inside, text[np.clip(place, 0, len(text) - 1)], np.uint64(0))
-                for s in begin[(sketch(windows, size) == self.keys[n]).any(1)].tolist():
+                for s in begin[(sketch(windows, size) == self.key(n)).any(1)].tolist():
                     a = max(s, 0)
                     row = edit_distances(item, text[a : a + size + most])
                     n_words = int(row.argmin())
@@ -114,6 +153,11 @@ class Items:
                 yield item_id, best[1], best[2], best[0]
 
 
+@lru_cache(1)
+def indexed(rows: tuple[tuple[int, str], ...], similarity: float) -> Items:
+    return Items(rows, similarity)
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, item_id, start_word, n_words, distance) for every benchmark item
     that a document holds with at most (1 - similarity) edited words.
@@ -125,18 +169,18 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float =
     blocks = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES) + 1
     out = None
     for block in range(blocks):
-        rows = [tuple(r) for r in items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
+        rows = tuple(tuple(r) for r in items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect())
         found = texts(documents).mapInArrow(searcher(rows, similarity), "doc_id long, item_id long, start_word int, n_words int, distance int")
         out = found if out is None else out.unionByName(found)
     return out
 
 
-def searcher(rows: list[tuple[int, str]], similarity: float):
+def searcher(rows: tuple[tuple[int, str], ...], similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = Items(rows, similarity)
+        index = indexed(rows, similarity)
         names, kinds = ["doc_id", "item_id", "start_word", "n_words", "distance"], [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
         for b in batches:
-            found = [(d, *hit) for d, t in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist(), strict=True) if len(w := words(t)) for hit in index.search(w)]
+            found = [(d, *hit) for d, t in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist(), strict=True) if len(w := index.vocabulary.numbers(t)) for hit in index.search(w)]
             columns = zip(*found, strict=True) if found else [[]] * len(names)
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
