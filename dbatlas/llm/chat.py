@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from dbatlas.llm.bytepairs import encoder
+
 CONTROL = re.compile(r"([<\[])(\\*)(/?s>|/?INST\]|\|\w+\|>)")
 ESCAPED = re.compile(r"([<\[])\\(\\*)(/?s>|/?INST\]|\|\w+\|>)")
 MARKS = ("<|turn|>", "<|text|>", "<|end|>")
@@ -56,21 +58,21 @@ def format_chats(conversations: DataFrame, path: str | None = None, loss_role: s
     path = path or default_tokenizer()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tokenizer(path)
-        size = coder.get_vocab_size()
-        turn, text, end = ([size + i] for i in range(len(MARKS)))
+        coder = encoder(path, plain=True)
+        size = coder.model.get_vocab_size()
+        turn, text, end = (np.array([size + i], "<u4").tobytes() for i in range(len(MARKS)))
         for b in batches:
             roles, texts = b.column("role").to_pylist(), b.column("text").to_pylist()
             ids, masks = [], []
             for role, said in zip(roles, texts, strict=True):
-                parts = [turn, coder.encode(role, add_special_tokens=False).ids, text, coder.encode(escape(said), add_special_tokens=False).ids, end]
+                parts = [turn, coder.encode(role), text, coder.encode(escape(said)), end]
                 # The mask is the prefix sum of +1 where the text begins and -1 behind it.
-                borders = np.cumsum([len(p) for p in parts])
+                borders = np.cumsum([len(p) // 4 for p in parts])
                 steps = np.zeros(borders[-1] + 1, np.int8)
                 if role == loss_role:
                     np.add.at(steps, borders[2:4], [1, -1])
                 masks.append(np.cumsum(steps[:-1], dtype=np.int8).tobytes())
-                ids.append(np.array([i for p in parts for i in p], "<u4").tobytes())
+                ids.append(b"".join(parts))
             yield pa.record_batch([*(b.column(c) for c in ("conv_id", "turn", "role", "text")), pa.array(ids, pa.binary()), pa.array(masks, pa.binary())], ["conv_id", "turn", "role", "text", "ids", "mask"])
 
     rows = conversations.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dbatlas.llm.chat import default_tokenizer, tokenizer
+from dbatlas.llm.bytepairs import encoder
+from dbatlas.llm.chat import default_tokenizer
 from dbatlas.llm.common import stored, texts
 from dbatlas.session import scratch_path
 
@@ -31,19 +33,32 @@ class WaveletMatrix:
     def __init__(self, n: int, zeros: list[int], planes: list[bytes]):
         self.n, self.zeros = n, zeros
         self.bits = [np.unpackbits(np.frombuffer(zlib.decompress(p), np.uint8), count=n) for p in planes]
-        self.ones = [np.concatenate([[0], np.cumsum(b, dtype=np.int64)]) for b in self.bits]
+
+    @cached_property
+    def ones(self) -> list[np.ndarray]:
+        """Per plane, how many ones stand before each position."""
+        return [np.concatenate([[0], np.cumsum(b, dtype=np.int64)]) for b in self.bits]
 
     @staticmethod
     def build(values: np.ndarray) -> tuple[list[int], list[bytes]]:
         zeros, planes = [], []
         for digit in reversed(range(max(1, int(values.max(initial=0)).bit_length()))):
-            bit = (values >> digit) & 1
-            planes.append(zlib.compress(np.packbits(bit.astype(np.uint8)).tobytes(), 1))
-            low = values[bit == 0]
+            bit = (values & (1 << digit)) != 0
+            planes.append(zlib.compress(np.packbits(bit).tobytes(), 1))
+            low = values[~bit]
             zeros.append(len(low))
-            values = np.concatenate([low, values[bit == 1]])
+            values = np.concatenate([low, values[bit]])
         return zeros, planes
 
+    def values(self) -> np.ndarray:
+        """The whole sequence: the parting of each plane undone, lowest first."""
+        out = np.zeros(self.n, np.uint32)
+        for digit, (bits, zeros) in enumerate(zip(reversed(self.bits), reversed(self.zeros), strict=True)):
+            one, parted = bits.view(bool), out
+            out = np.empty_like(parted)
+            out[~one], out[one] = parted[:zeros], parted[zeros:] | np.uint32(1 << digit)
+        return out
+
     def access(self, at: np.ndarray) -> np.ndarray:
         """Values at the positions ``at``."""
         value = np.zeros(len(at), np.int64)
@@ -84,16 +99,16 @@ def write_shards(documents: DataFrame, path: str, tokenizer_path: str | None = N
     model = tokenizer_path or default_tokenizer()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tokenizer(model)
+        coder, end = encoder(model), np.array([end_id], "<u4").tobytes()
         for b in batches:
-            ids = [np.array([*coder.encode(t, add_special_tokens=False).ids, end_id], "<u4").tobytes() for t in b.column("text").to_pylist()]
+            ids = [coder.encode(t) + end for t in b.column("text").to_pylist()]
             yield pa.record_batch([b.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, shard, docs, held, n = TaskContext.get().partitionId(), 0, [], [], 0
 
         def row() -> pa.RecordBatch:
-            zeros, planes = WaveletMatrix.build(np.concatenate(held).astype(np.int64))
+            zeros, planes = WaveletMatrix.build(np.concatenate(held))
             columns = [[part], [shard], [docs], [[len(x) for x in held]], [n], [zeros], [planes]]
             kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.binary())]
             names = ["part", "shard", "doc_ids", "lengths", "n_tokens", "zeros", "planes"]
@@ -124,7 +139,7 @@ def read_shards(shards: DataFrame) -> DataFrame:
         for b in batches:
             for i in range(b.num_rows):
                 r = b.slice(i, 1).to_pylist()[0]
-                ids = WaveletMatrix(r["n_tokens"], r["zeros"], r["planes"]).access(np.arange(r["n_tokens"])).astype("<u4")
+                ids = WaveletMatrix(r["n_tokens"], r["zeros"], r["planes"]).values().astype("<u4")
                 ends = np.cumsum(r["lengths"])
                 parts = [x.tobytes() for x in np.split(ids, ends[:-1])]
                 yield pa.record_batch([pa.array(r["doc_ids"], pa.int64()), pa.array(r["first"] + ends - r["lengths"], pa.int64()), pa.array(parts, pa.binary())], ["doc_id", "start", "ids"])
