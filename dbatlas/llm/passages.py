@@ -24,25 +24,41 @@ WORDS = 50  # length of the shortest passage
 HASHES = 8
 ENOUGH = 3  # hashes that must agree
 SIMILARITY = 0.8
+KEPT_WORDS = 500_000  # words whose hashes a worker remembers before it starts anew
+
+
+class WordHashes(dict):
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        self[word] = found = xxhash.xxh64_intdigest(word) - (1 << 63)
+        return found
+
+
+word_hashes = WordHashes()
 
 
 def shingles(text: str) -> np.ndarray:
     """Hashes of the five-word shingles of the lower-case text, in order."""
-    words = text.lower().encode().split()
-    line, ends = b" ".join(words), np.cumsum([len(w) + 1 for w in words], dtype=np.int64) - 1
-    starts = np.concatenate([[0], ends[:-1] + 1]).tolist()
-    return np.array([xxhash.xxh64_intdigest(line[a:b]) for a, b in zip(starts, ends[SHINGLE - 1 :].tolist(), strict=False)], np.uint64)
+    words = np.array([word_hashes[w] for w in text.lower().encode().split()], np.int64).view(np.uint64)
+    out = np.zeros(max(0, len(words) - SHINGLE + 1), np.uint64)
+    for i in range(SHINGLE):
+        out = (out ^ words[i : i + len(out)]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
+    return out
 
 
 def compact_windows(ranks: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """(left, place of the minimum, right) of the Cartesian tree's nodes that span ``least`` or more."""
-    out, todo = [], [(0, len(ranks) - 1)]
+    out, todo = [], [(0, len(ranks) - 1)] if len(ranks) >= least else []
     while todo:
         a, b = todo.pop()
-        if b - a + 1 >= least:
-            c = a + int(ranks[a : b + 1].argmin())
-            out.append((a, c, b))
-            todo += [(a, c - 1), (c + 1, b)]
+        c = a + int(ranks[a : b + 1].argmin())
+        out.append((a, c, b))
+        if c - a >= least:
+            todo.append((a, c - 1))
+        if b - c >= least:
+            todo.append((c + 1, b))
     return out
 
 
@@ -52,25 +68,27 @@ def mixed(values: np.ndarray, seed: int) -> np.ndarray:
 
 
 def windows(documents: DataFrame, length: int) -> DataFrame:
-    """(doc_id, hash, value, a, c, b): the compact windows of every text under every hash.
+    """(doc_id, value, a, c, b): the compact windows of every text under every hash.
 
-    Values of different hash functions differ, so ``value`` alone is a key."""
+    The remainder of ``value`` by HASHES names the hash function."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 200):
                 b = whole.slice(at, 200)
-                parts = [np.empty((6, 0), np.int64)]
+                parts = [np.empty((5, 0), np.int64)]
                 for doc, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist(), strict=True):
                     s = shingles(text)
                     for h in range(HASHES if len(s) >= length else 0):
                         ranks = mixed(s, h)
                         w = np.array(compact_windows(ranks, length), np.int64).T
-                        parts.append(np.stack([np.full(w.shape[1], doc), np.full(w.shape[1], h), ranks[w[1]].view(np.int64), *w]))
+                        least = ranks[w[1]].view(np.int64)
+                        parts.append(np.stack([np.full(w.shape[1], doc), least - least % HASHES + h, *w]))
                 columns = np.concatenate(parts, axis=1)
-                yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "hash", "value", "a", "c", "b"])
+                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+                yield pa.record_batch([pa.array(c.astype(k.to_pandas_dtype())) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "value", "a", "c", "b"])
 
-    return texts(documents).filter("doc_id is not null").mapInArrow(run, "doc_id long, hash long, value long, a long, c long, b long")
+    return texts(documents).filter("doc_id is not null").mapInArrow(run, "doc_id long, value long, a int, c int, b int")
 
 
 def covered(shared: np.ndarray, length: int, least: float) -> np.ndarray:
@@ -98,7 +116,8 @@ def repeated_passages(documents: DataFrame, words: int = WORDS, similarity: floa
     found = stored(windows(documents, length), "windows")
     ends = found.groupBy("value").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
     # Few windows have company; only those are matched with their coordinates.
-    shared = stored(found.join(ends, "value"), "shared")
+    places = [F.col(c).cast("long").alias(c) for c in ("a", "c", "b")]
+    shared = stored(found.join(ends, "value").select("doc_id", "value", "low", "high", *places), "shared")
     met = shared.select("*", F.explode(F.array("low", "high")).alias("match_id")).filter("doc_id <> match_id").drop("low", "high")
     held = shared.filter("doc_id = low or doc_id = high").groupBy("value", F.col("doc_id").alias("match_id"))
     met = met.join(held.agg(F.min_by("a", "c").alias("oa"), F.min("c").alias("oc"), F.min_by("b", "c").alias("ob")), ["value", "match_id"])
@@ -106,7 +125,7 @@ def repeated_passages(documents: DataFrame, words: int = WORDS, similarity: floa
     shift = F.floor((F.col("c") - F.col("oc")) / length)
     met = met.withColumn("shift", F.explode(F.array(shift, shift + 1)))
     spans = met.groupBy("doc_id", "match_id", "shift", F.floor(F.col("c") / (4 * length)).alias("region")).agg(
-        F.countDistinct("hash").alias("hashes"),
+        F.countDistinct(F.pmod("value", F.lit(HASHES))).alias("hashes"),
         *[F.greatest(F.min(c) - 2 * length, F.min(a)).alias(f"{c}_from") for a, c in (("a", "c"), ("oa", "oc"))],
         *[F.least(F.max(c) + 2 * length, F.max(b)).alias(f"{c}_to") for b, c in (("b", "c"), ("ob", "oc"))],
     )
