@@ -407,9 +407,9 @@ def backup_history_stream_latest(
 ) -> DataFrame:
     """Stream the backup history files and return the latest finished set per key."""
     base = scratch_path(spark, "backup-stream")
-    return run_backup_stream(
-        spark, root, table or f"{base}/latest", checkpoint or f"{base}/checkpoint", glob="cat_backups*.parquet"
-    )
+    # A pattern, since a stream takes a single file only by one; it fits a folder of part files too.
+    source = f"{root.rstrip('/')}/cat_backups*.parquet"
+    return run_backup_stream(spark, source, table or f"{base}/latest", checkpoint or f"{base}/checkpoint")
 
 
 def similar_table_schemas(spark: SparkSession, root: str) -> DataFrame:

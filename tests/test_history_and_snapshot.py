@@ -69,6 +69,11 @@ def test_stream_job_on_snapshot_folder(spark, sf001):
     assert_same_rows(jobs.backup_history_stream_latest(spark, sf001), duck(sf001), LATEST_SQL)
 
 
+def test_stream_job_on_a_table_of_several_files(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/cat_backups.parquet").repartition(3).write.parquet(str(tmp_path / "cat_backups.parquet"))
+    assert_same_rows(jobs.backup_history_stream_latest(spark, str(tmp_path)), duck(sf001), LATEST_SQL)
+
+
 LOADED_SQL = """
 SELECT 'cat_databases' AS relation, db_id, count(*) AS n_rows FROM cat_databases GROUP BY db_id
 UNION ALL SELECT 'cat_objects', db_id, count(*) FROM cat_objects GROUP BY db_id
