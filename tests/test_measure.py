@@ -111,6 +111,13 @@ def test_harvest_reads_declared_schemas(spark, sf001):
         assert [rows[(table, i + 1)][0] for i in range(len(schema))] == schema.names
 
 
+def test_harvest_keeps_columns_of_later_files(spark, tmp_path):
+    spark.range(1).selectExpr("id a").coalesce(1).write.parquet(str(tmp_path / "x.parquet" / "1"))
+    spark.range(1).selectExpr("id b", "id a").coalesce(1).write.parquet(str(tmp_path / "x.parquet" / "2"))
+    rows = sorted(tuple(r) for r in jobs.harvest_table_catalog(spark, str(tmp_path)).collect())
+    assert rows == [("x", 1, "a", "bigint"), ("x", 2, "b", "bigint")]
+
+
 def test_measure_files_match_footers(spark, sf001):
     rows = {r.file_name: r for r in jobs.measure_files(spark, sf001).collect()}
     assert sorted(rows) == sorted(f"{t}.parquet" for t in SHARED)
