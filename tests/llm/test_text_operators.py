@@ -161,6 +161,31 @@ def test_odd_and_toxic_texts_are_rejected(spark):
     assert all(r.accepted for r in quality.assess(docs.filter("text <> ''"), empty(labels)).collect())
 
 
+def with_common_words(seed, size):
+    r = random.Random(seed)
+    return " ".join(w if r.random() < 0.7 else r.choice(["abc", "de", "fgh", "ij"]) for w in prose(seed, size).split())
+
+
+def test_repeated_words_and_lines_are_rejected(spark):
+    n = 400
+    texts = [with_common_words(i, 100) for i in range(n)]
+    texts += ["abc " * 2000, "abc de fgh ij " * 500, texts[0]]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(n)], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.accepted for r in quality.assess(documents(spark, texts), labels).collect()}
+    assert sum(got[i] for i in range(n)) >= 0.98 * n
+    assert [got[n + i] for i in range(3)] == [False, False, True]
+
+
+def test_word_order_counts(spark):
+    # Ordinary text always has the words in this order.
+    order = prose(7, 60).split()
+    texts = [" ".join(order[i % 50 :] + order[: i % 50]) for i in range(200)]
+    shuffled = random.Random(1).sample(order, len(order))
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(200)], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r for r in quality.assess(documents(spark, [*texts, " ".join(shuffled)]), labels).collect()}
+    assert got[200].perplexity > 1.5 * max(got[i].perplexity for i in range(200)) and not got[200].accepted
+
+
 def test_letter_chances_add_up_to_one(spark):
     r = random.Random(2)
     runs = [(a + b + c + d, r.choice([0, 1, 1, 2, 3, 9]), 1) for a in "ab" for b in "ab" for c in "ab" for d in "ab"]
