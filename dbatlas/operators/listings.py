@@ -443,30 +443,35 @@ def constraint_detail(cat: Catalog, descriptions: DataFrame | None = None) -> Da
 def statistics_list(cat: Catalog) -> DataFrame:
     """Statistics objects with their columns in declared order.
 
-    A snapshot records the statistics that every index carries: one per
-    named index, over its key columns in key order, with the index's id and
-    name. Index statistics are never auto-created and recompute automatically;
-    their last update time is not part of the snapshot, so it stays null.
+    Without the optional ``cat_stats`` relation only the statistics that every
+    named index carries are known: they are never auto-created and cover its key
+    columns; whether they recompute and when they were updated stays null.
     """
+    stats = cat.optional("stats")
+    if stats is None:
+        keys = cat.index_columns.filter(~F.col("is_included")).groupBy("db_id", "object_id", "index_id")
+        ordered = F.array_sort(F.collect_list(F.struct("key_ordinal", "column_id")))
+        stats = (
+            cat.indexes.filter(F.col("name").isNotNull() & (F.col("index_id") > 0))
+            .join(keys.agg(F.transform(ordered, lambda s: s["column_id"]).alias("column_ids")), ["db_id", "object_id", "index_id"])
+            .withColumnRenamed("index_id", "stats_id")
+            .withColumns({
+                "is_auto_created": F.lit(False), "no_recompute": F.lit(None).cast("boolean"),
+                "updated_at": F.lit(None).cast("timestamp_ntz"),
+            })
+        )
+    key = ["db_id", "object_id", "stats_id"]
     colnames = cat.columns.select("db_id", "object_id", "column_id", F.col("name").alias("_cname"))
     cols = (
-        cat.index_columns.filter(~F.col("is_included"))
+        stats.select(*key, F.posexplode("column_ids").alias("_pos", "column_id"))
         .join(colnames, ["db_id", "object_id", "column_id"], "left")
-        .groupBy("db_id", "object_id", "index_id")
-        .agg(
-            F.array_join(
-                F.transform(F.array_sort(F.collect_list(F.struct("key_ordinal", "column_id", "_cname"))), lambda s: s["_cname"]),
-                ", ",
-            ).alias("columns")
-        )
-    )
-    stats = cat.indexes.filter(F.col("name").isNotNull() & (F.col("index_id") > 0)).join(
-        cols, ["db_id", "object_id", "index_id"]
+        .groupBy(*key)
+        .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_cname"))), lambda s: s["_cname"]), ", ").alias("columns"))
     )
-    return stats.select(
-        "db_id", "object_id", F.col("index_id").alias("stats_id"), "name", "columns",
-        F.lit(False).alias("auto_created"), F.lit(True).alias("auto_recompute"),
-        F.lit(None).cast("timestamp_ntz").alias("updated_at"), "filter",
+    return stats.join(cols, key, "left").select(
+        *key, "name", "columns",
+        F.col("is_auto_created").alias("auto_created"), (~F.col("no_recompute")).alias("auto_recompute"),
+        "updated_at", "filter",
     )
 
 

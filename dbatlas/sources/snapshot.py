@@ -9,6 +9,7 @@ missing column reads as a typed null.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -31,6 +32,7 @@ def _schema(spec: str) -> StructType:
         "boolean": BooleanType(),
         "timestamp": TimestampNTZType(),
         "array<string>": ArrayType(StringType()),
+        "array<bigint>": ArrayType(LongType()),
     }
     out = []
     for item in spec.split(","):
@@ -113,7 +115,9 @@ RELATIONS = tuple(RELATION_SCHEMAS)
 OPTIONAL_RELATION_SCHEMAS: dict[str, StructType] = {
     "cat_files": _schema(
         "db_id bigint, file_id bigint, group_name string, name string, path string, is_log boolean,"
-        " size_bytes bigint, used_bytes bigint, max_bytes bigint, growth bigint, is_percent_growth boolean"
+        " size_bytes bigint, used_bytes bigint, max_bytes bigint, growth bigint, is_percent_growth boolean,"
+        " group_id bigint, group_kind string, group_is_default boolean, group_is_system boolean,"
+        " group_is_read_only boolean, group_description string"
     ),
     "cat_schema_collections": _schema(
         "db_id bigint, schema_id bigint, schema_name string, name string, created_at timestamp, modified_at timestamp"
@@ -122,6 +126,10 @@ OPTIONAL_RELATION_SCHEMAS: dict[str, StructType] = {
         "db_id bigint, object_id bigint, parameter_id bigint, name string, type_name string, max_length int,"
         " is_output boolean"
     ),
+    "cat_stats": _schema(
+        "db_id bigint, object_id bigint, stats_id bigint, name string, is_auto_created boolean, no_recompute boolean,"
+        " updated_at timestamp, filter string, column_ids array<bigint>"
+    ),
 }
 
 
@@ -141,7 +149,7 @@ class Catalog:
         "databases", "backups", "objects", "columns", "indexes", "index_columns", "fk_columns",
         "dependencies", "modules", "properties", "partitions", "principals",
     )
-    OPTIONAL = ("files", "schema_collections", "parameters")
+    OPTIONAL = ("files", "schema_collections", "parameters", "stats")
 
     def __init__(self, loader=None, **frames: DataFrame):
         unknown = set(frames) - set(self.ATTRIBUTES) - set(self.OPTIONAL)
@@ -159,6 +167,17 @@ class Catalog:
             self._frames[attribute] = self._loader(self.relation_of(attribute))
         return self._frames[attribute]
 
+    def optional(self, attribute: str) -> DataFrame | None:
+        """An optional relation, or None when the snapshot does not carry it."""
+        if attribute not in self._frames and self._loader is None:
+            return None
+        try:
+            return getattr(self, attribute)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     @staticmethod
     def relation_of(attribute: str) -> str:
         return f"cat_{attribute}"
@@ -225,6 +244,10 @@ def restrict(cat: Catalog, chosen: DataFrame) -> Catalog:
         else:
             frame = frame.join(ids, "db_id", "left_semi")
         keyed[attribute] = frame
+    for attribute in Catalog.OPTIONAL:
+        frame = cat.optional(attribute)
+        if frame is not None:
+            keyed[attribute] = frame.join(ids, "db_id", "left_semi")
     return Catalog(**keyed)
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from dbatlas import jobs
-from tests.conftest import duck
+from dbatlas.operators import listings
+from tests.conftest import assert_same_rows, duck
+from tests.helpers import catalog
 
 PARAMETERS = """
 SELECT db_id, object_id, parameter_id, coalesce(nullif(name, ''), 'N/A'), type_name,
@@ -28,3 +30,29 @@ def test_optional_relations(spark, folder, request):
     for sql, df in got.items():
         want = con.execute(sql).fetchall()
         assert want and sorted(map(repr, map(tuple, df.collect()))) == sorted(map(repr, want))
+
+
+STATISTICS = """
+SELECT s.db_id, s.object_id, s.stats_id, s.name,
+       (SELECT string_agg(c.name, ', ' ORDER BY list_position(s.column_ids, c.column_id)) FROM cat_columns c
+        WHERE c.db_id = s.db_id AND c.object_id = s.object_id AND list_contains(s.column_ids, c.column_id)) AS columns,
+       is_auto_created AS auto_created, NOT no_recompute AS auto_recompute, updated_at, filter
+FROM cat_stats s
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_statistics_are_those_recorded(spark, folder, request):
+    root = request.getfixturevalue(folder)
+    assert_same_rows(jobs.statistics_list(spark, root), duck(root), STATISTICS)
+
+
+def test_statistics_of_indexes_when_none_are_recorded(spark):
+    cat = catalog(
+        spark,
+        columns=[{"db_id": 1, "object_id": 5, "column_id": i, "name": n} for i, n in ((1, "a"), (2, "b"))],
+        indexes=[{"db_id": 1, "object_id": 5, "index_id": 1, "name": "ix"}],
+        index_columns=[{"db_id": 1, "object_id": 5, "index_id": 1, "column_id": c, "key_ordinal": 3 - c, "is_included": False} for c in (1, 2)],
+    )
+    (stats,) = listings.statistics_list(cat).collect()
+    assert (stats.columns, stats.auto_created, stats.auto_recompute) == ("b, a", False, None)
