@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from dbatlas import jobs
-from dbatlas.operators import listings
+from dbatlas.operators import listings, storage
 from tests.conftest import assert_same_rows, duck
 from tests.helpers import catalog
 
@@ -39,6 +39,18 @@ SELECT s.db_id, s.object_id, s.stats_id, s.name,
        is_auto_created AS auto_created, NOT no_recompute AS auto_recompute, updated_at, filter
 FROM cat_stats s
 """
+# A file may lack a fact of its group that the others have, or the name that partitions give.
+GROUPS = """
+SELECT db_id, max(group_id) AS group_id, group_name AS name, max(group_kind) AS kind, bool_or(group_is_default) AS is_default,
+       bool_or(group_is_system) AS is_system, bool_or(group_is_read_only) AS is_read_only, count(*) AS n_files,
+       max(group_description) AS description,
+       (SELECT count(*) FROM cat_partitions p WHERE p.db_id = f.db_id AND p.storage_group = f.group_name) AS n_partitions
+FROM cat_files f WHERE NOT is_log GROUP BY db_id, group_name
+UNION ALL
+SELECT db_id, NULL, storage_group, NULL, NULL, NULL, NULL, 0, NULL, count(*) FROM cat_partitions p
+WHERE NOT EXISTS (FROM cat_files f WHERE NOT f.is_log AND f.db_id = p.db_id AND f.group_name = p.storage_group)
+GROUP BY db_id, storage_group
+"""
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -47,6 +59,14 @@ def test_statistics_are_those_recorded(spark, folder, request):
     assert_same_rows(jobs.statistics_list(spark, root), duck(root), STATISTICS)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_storage_groups_with_their_facts(spark, folder, request):
+    root = request.getfixturevalue(folder)
+    got = jobs.storage_group_summary(spark, root)
+    columns = ["db_id", "group_id", "name", "kind", "is_default", "is_system", "is_read_only", "n_files", "description", "n_partitions"]
+    assert_same_rows(got.select(columns), duck(root), GROUPS)
+
+
 def test_statistics_of_indexes_when_none_are_recorded(spark):
     cat = catalog(
         spark,
@@ -56,3 +76,8 @@ def test_statistics_of_indexes_when_none_are_recorded(spark):
     )
     (stats,) = listings.statistics_list(cat).collect()
     assert (stats.columns, stats.auto_created, stats.auto_recompute) == ("b, a", False, None)
+
+
+def test_storage_groups_of_partitions_when_no_files_are_recorded(spark):
+    (group,) = storage.storage_group_summary(catalog(spark, partitions=[{"db_id": 1, "object_id": 5, "index_id": 1, "storage_group": "G"}])).collect()
+    assert (group.name, group.kind, group.n_files, group.n_tables) == ("G", None, None, 1)
