@@ -176,6 +176,17 @@ def test_repeated_words_and_lines_are_rejected(spark):
     assert [got[n + i] for i in range(3)] == [False, False, True]
 
 
+def test_clean_texts_of_any_length_are_accepted(spark):
+    # "badcab" is a made-up toxic word, of letters like any other word's.
+    n = 400
+    texts = [with_common_words(i, 100) for i in range(n)]
+    texts += [f"{with_common_words(i + 1000, 50)} badcab {with_common_words(i + 2000, 50)}" for i in range(40)]
+    texts += [with_common_words(9000, 200_000), with_common_words(9001, 3000) + " badcab"]
+    labels = spark.createDataFrame([(i, 1, int(i >= n)) for i in range(n + 40)], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.accepted for r in quality.assess(documents(spark, texts), labels).collect()}
+    assert got[n + 40] and not got[n + 41]
+
+
 def test_word_order_counts(spark):
     # Ordinary text always has the words in this order.
     order = prose(7, 60).split()
