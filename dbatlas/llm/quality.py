@@ -97,21 +97,21 @@ def words(documents: DataFrame) -> DataFrame:
 
 
 def pairs(documents: DataFrame) -> DataFrame:
-    """(doc_id, pair, before, after, n): the different pairs of neighbouring words of each text."""
+    """(doc_id, before, after, n): the different pairs of neighbouring words of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 50):
-                b, parts = whole.slice(at, 50), [np.empty((5, 0), np.int64)]
+                b, parts = whole.slice(at, 50), [np.empty((4, 0), np.int64)]
                 for doc, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist(), strict=True):
                     ids = np.array([word_hashes[w] for w in text.encode().split()], np.int64)
                     if doc is not None and len(ids) > 1:
-                        keys = (mixed(ids[:-1].view(np.uint64), 0) ^ ids[1:].view(np.uint64)).view(np.int64)
-                        keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-                        parts.append(np.stack([np.full(len(keys), doc), keys, ids[first], ids[first + 1], n]))
-                yield pa.record_batch([pa.array(c) for c in np.concatenate(parts, axis=1)], ["doc_id", "pair", "before", "after", "n"])
+                        keys = mixed(ids[:-1].view(np.uint64), 0) ^ ids[1:].view(np.uint64)
+                        _, first, n = np.unique(keys, return_index=True, return_counts=True)
+                        parts.append(np.stack([np.full(len(n), doc), ids[first], ids[first + 1], n]))
+                yield pa.record_batch([pa.array(c) for c in np.concatenate(parts, axis=1)], ["doc_id", "before", "after", "n"])
 
-    return texts(documents).mapInArrow(run, "doc_id long, pair long, before long, after long, n long")
+    return texts(documents).mapInArrow(run, "doc_id long, before long, after long, n long")
 
 
 def repetition(documents: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def spelling(distinct: DataFrame) -> DataFrame:
 def word_chances(follows: DataFrame, spelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Log probabilities of words, and what pairs add to them.
 
-    ``follows`` (pair, before, after, even, odd) counts the pairs of trusted
+    ``follows`` (before, after, even, odd) counts the pairs of trusted
     text. The first result (id, letters, even, odd, back_even, back_odd) has the
     log probability of every word where the pair is unknown, and that of an
     unknown pair after the word; the second (pair, even, odd) what to add to
@@ -169,9 +169,9 @@ def word_chances(follows: DataFrame, spelled: DataFrame) -> tuple[DataFrame, Dat
     every = stored(every.select("id", "letters", *[chance(m).alias(m) for m in HALVES], *back, *[f"all_{m}" for m in HALVES]), "chances")
     left = every.select(F.col("id").alias("before"), *[F.col(f"{c}_{m}") for m in HALVES for c in ("back", "all")])
     right = every.select(F.col("id").alias("after"), *[F.col(m).alias(f"low_{m}") for m in HALVES])
-    both = follows.select("pair", "before", "after", *HALVES, *[off[m].alias(f"off_{m}") for m in HALVES]).join(left, "before").join(right, "after")
+    both = follows.select("before", "after", *HALVES, *[off[m].alias(f"off_{m}") for m in HALVES]).join(left, "before").join(right, "after")
     more = [F.when(F.col(m) > 0, F.log1p((F.col(m) - F.col(f"off_{m}")) / F.col(f"all_{m}") * F.exp(-F.col(f"back_{m}") - F.col(f"low_{m}")))).otherwise(0.0).alias(m) for m in HALVES]
-    return every.drop(*[f"all_{m}" for m in HALVES]), stored(both.select("pair", *more), "pairs")
+    return every.drop(*[f"all_{m}" for m in HALVES]), stored(both.select(F.xxhash64("before", "after").alias("pair"), *more), "pairs")
 
 
 def assess(documents: DataFrame, labels: DataFrame, allowed: float = ALLOWED) -> DataFrame:
@@ -197,8 +197,9 @@ def assess(documents: DataFrame, labels: DataFrame, allowed: float = ALLOWED) ->
     halves = [F.sum(F.when(F.col("half") == i, F.col("n")).otherwise(0)).alias(m) for i, m in enumerate(HALVES)]
     holders = [F.count(F.when(c, 1)).alias(name) for c, name in ((F.col("toxic"), "toxic"), (~F.col("toxic"), "other"))]
     distinct = stored(words(documents).join(marks, "doc_id", "left").groupBy("id", "word").agg(*halves, *holders), "distinct")
-    labelled = pairs(documents.join(marks.select("doc_id"), "doc_id", "left_semi")).join(marks, "doc_id")
-    follows = stored(labelled.groupBy("pair", "before", "after").agg(*halves, F.max("toxic").alias("toxic")), "follows")
+    models = marks.filter("toxic or half is not null")
+    labelled = pairs(documents.join(models.select("doc_id"), "doc_id", "left_semi")).join(models, "doc_id")
+    follows = stored(labelled.groupBy("before", "after").agg(*halves, F.max("toxic").alias("toxic")), "follows")
     every, more = word_chances(follows.filter("even + odd > 0").drop("toxic"), spelling(distinct))
 
     n_toxic, n_marks = marks.agg(F.count(F.when(F.col("toxic"), 1)), F.count("*")).first()
@@ -216,7 +217,7 @@ def assess(documents: DataFrame, labels: DataFrame, allowed: float = ALLOWED) ->
         F.sum(F.col("n") * F.col("letters")).alias("letters"),
         F.sum(F.col("n") * F.coalesce("bad", F.lit(0))).alias("alarm"),
     )
-    by_pairs = pairs(documents).select("doc_id", "pair", "n").join(more, "pair").groupBy("doc_id").agg(F.sum(F.col("n") * own("even", "odd")).alias("more"))
+    by_pairs = pairs(documents).select("doc_id", F.xxhash64("before", "after").alias("pair"), "n").join(more, "pair").groupBy("doc_id").agg(F.sum(F.col("n") * own("even", "odd")).alias("more"))
     langs = documents.groupBy("doc_id").agg(F.max(F.coalesce("lang", F.lit(""))).alias("lang"))
     perplexity = F.exp(-(F.col("chance") + F.coalesce("more", F.lit(0.0))) / F.col("letters")).alias("perplexity")
     judged = langs.join(by_words, "doc_id", "left").join(by_pairs, "doc_id", "left").join(repetition(documents), "doc_id", "left").join(marks, "doc_id", "left")
