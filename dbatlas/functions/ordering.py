@@ -40,20 +40,6 @@ def _range_of(key: Column, splits: list[Column]) -> Column:
     return build(0, len(splits))
 
 
-# Session setting that overrides the input size below which one window task is used.
-SINGLE_TASK_CONF = "dbatlas.ordinal.singleTaskBytes"
-
-
-def input_bytes(df: DataFrame) -> int | None:
-    """Total size of the relations ``df`` reads, from the optimizer's statistics
-    (file sizes after pruning); no job runs. ``None`` when unknown."""
-    try:
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-        return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    except Exception:
-        return None
-
-
 def number_within(
     df: DataFrame,
     by: Sequence[str],
@@ -61,7 +47,7 @@ def number_within(
     name: str = "seq",
     ranges: int | None = None,
     seed: int = 17,
-    single_task_bytes: int = 64 << 20,
+    kind: str = "int",
 ) -> DataFrame:
     """Add ``name`` = 1-based position of each row within ``by``, sorted by ``order``.
 
@@ -69,15 +55,10 @@ def number_within(
     so the numbering is total and deterministic. ``by`` may be empty for one
     global ordinal.
 
-    When everything ``df`` reads is below ``single_task_bytes``, no group can
-    outgrow one task and a plain window is used. Otherwise the split points come from a sample of at most ``ranges``
-    keys, collected to the driver, whatever the size of ``df``.
+    The split points come from a sample of at most ``ranges`` keys, collected
+    to the driver, whatever the size of ``df``. ``kind`` is the ordinal's type;
+    groups of over two billion rows need ``bigint``.
     """
-    limit = int(df.sparkSession.conf.get(SINGLE_TASK_CONF, str(single_task_bytes)))
-    size = input_bytes(df)
-    if size is not None and size <= limit:
-        w = Window.partitionBy(*by).orderBy(*[_col(c) for c in order])
-        return df.withColumn(name, F.row_number().over(w).cast("int"))
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     by = list(by)
@@ -100,7 +81,7 @@ def number_within(
     # Spark broadcasts them when that is small and shuffles otherwise, and
     # since the join key includes the range, a hot group stays split.
     joined = ranged.join(offsets, [*by, "_range"])
-    return joined.withColumn(name, (F.col("_offset") + F.row_number().over(local)).cast("int")).drop(
+    return joined.withColumn(name, (F.col("_offset") + F.row_number().over(local)).cast(kind)).drop(
         "_range", "_offset", "_key"
     )
 

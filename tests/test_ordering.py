@@ -13,29 +13,24 @@ def test_range_split_numbering_matches_window(spark):
     rows = [(1 if i % 3 else i % 7, f"n{(i * 7919) % 50}", i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g long, name string, id long").repartition(5)
     order = [F.lower("name"), "name", "id"]
-    split = number_within(df, ["g"], order, ranges=8, single_task_bytes=0)
+    split = number_within(df, ["g"], order, ranges=8)
     plain = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("int"))
     assert sorted(split.collect()) == sorted(plain.collect())
 
 
 def test_global_numbering_with_nulls(spark):
     df = spark.createDataFrame([(None, 1), ("b", 2), ("a", 3), (None, 4), ("a", 5)], "k string, id long")
-    got = {r.id: r.seq for r in number_within(df, [], ["k", "id"], ranges=3, single_task_bytes=0).collect()}
+    got = {r.id: r.seq for r in number_within(df, [], ["k", "id"], ranges=3).collect()}
     assert got == {1: 1, 4: 2, 3: 3, 5: 4, 2: 5}
 
 
-def test_whole_queries_through_the_range_split(spark, sf001):
+def test_whole_queries_are_numbered_like_their_sql(spark, sf001):
     from dbatlas import jobs
-    from dbatlas.functions.ordering import SINGLE_TASK_CONF
     from dbatlas.operators import lineage, listings
 
     from .conftest import assert_same_rows, duck
 
-    spark.conf.set(SINGLE_TASK_CONF, "0")
-    try:
-        con = duck(sf001)
-        assert_same_rows(jobs.object_inventory(spark, sf001), con, listings.OBJECT_INVENTORY_SQL)
-        assert_same_rows(jobs.trigger_list(spark, sf001), con, listings.TRIGGER_LIST_SQL)
-        assert_same_rows(jobs.object_dependents(spark, sf001), con, lineage.OBJECT_DEPENDENTS_SQL)
-    finally:
-        spark.conf.unset(SINGLE_TASK_CONF)
+    con = duck(sf001)
+    assert_same_rows(jobs.object_inventory(spark, sf001), con, listings.OBJECT_INVENTORY_SQL)
+    assert_same_rows(jobs.trigger_list(spark, sf001), con, listings.TRIGGER_LIST_SQL)
+    assert_same_rows(jobs.object_dependents(spark, sf001), con, lineage.OBJECT_DEPENDENTS_SQL)
