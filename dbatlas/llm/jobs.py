@@ -11,7 +11,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbatlas.llm import chat, contamination, language, passages, pieces, quality, secrets, simhash, tokens, vectors
+from dbatlas.llm import (
+    chat,
+    contamination,
+    counts,
+    language,
+    manifest,
+    passages,
+    pieces,
+    quality,
+    secrets,
+    simhash,
+    tokens,
+    vectors,
+    whitening,
+)
+from dbatlas.llm.common import stored
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -106,3 +121,46 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     digest = F.sha2(secrets.listed(F.col("base_spans")).cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, ("assign", "access", "hex")), digest, secrets.listed(F.col("secret_spans")).alias("spans"))
+
+
+def merkle_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaf, tree and root digests of every document, with a proof that one in seven fails.
+
+    The documents whose doc_id has a checksum divisible by 7 are looked at as if
+    someone had added 1 to their n_chars; the root that they lead to shows it.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = manifest.leaf(*[F.col("n_chars") + 1 if c == "n_chars" else c for c in columns])
+    seen = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, altered).otherwise(manifest.leaf(*columns))
+    found = manifest.manifest(table(spark, folder, "documents"), "lang", "doc_id", manifest.leaf(*columns), seen=seen)
+    found = found.withColumn("folded_root", manifest.fold(F.col("seen"), F.col("path")))
+    proof = F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256")
+    return found.select(F.col("order").alias("doc_id"), "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every usable embedding.
+
+    Components are fitted on the entries as whole numbers (1024ths, plus 100,000),
+    which makes sums exact. ``deviation`` is null where it outgrows a long.
+    """
+    rows = whitening.usable(table(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding")
+    whole = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100000)
+    rows = stored(rows.select("vec_id", whole.alias("x")), "vectors")
+    model = whitening.fit(rows.select("x"), 8)
+    whitened = stored(whitening.whiten(rows, "x", model), "whitened")
+    error = whitening.identity_error(whitened.select("whitened"))
+    apart = F.zip_with("x", F.lit([int(s) for s in model.sums]).cast("array<long>"), lambda x, s: (x * model.n - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda held, d: (held + d * d).cast("decimal(38,0)"))
+    share = F.lit([float(v / model.trace) for v in model.values]).cast("array<double>")
+    found = whitened.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "value"))
+    return found.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+        F.col("value").alias("whitened"), F.get(share, "at").alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has over 1,024 tokens."""
+    found = counts.count_tokens(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
