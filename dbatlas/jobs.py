@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dbatlas.operators import audits, backups, graph, lineage, listings, measure, settings, similarity, storage
 from dbatlas.operators import descriptions as desc
-from dbatlas.plans import render, report
+from dbatlas.plans import details, render, report
 from dbatlas.session import scratch_path
 from dbatlas.sources import folders
 from dbatlas.sources.snapshot import choose_databases, read_catalog, restrict, rows_per_relation, write_snapshot
@@ -383,16 +383,30 @@ def render_section(spark: SparkSession, root: str) -> DataFrame:
         ["seq", "schema_name", "name", "n_columns", "declared_row_bytes", "has_lob", "n_rows", "size_mb", "compression", "created_at", "description"],
         ["seq"], {"name": "object_id"},
     )
-    return render.render_section(listings.table_summary(_cat(spark, root)), spec, 10)
+    cat = _cat(spark, root)
+    return render.render_section(listings.table_summary(cat), spec, 10, details.object_sections(cat))
 
 
 def object_cards(spark: SparkSession, root: str) -> DataFrame:
     return report.object_cards(_cat(spark, root))
 
 
-def document_table_folders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Harvest, measure and check the plain tables of a folder; write one document."""
-    return report.document_folder(spark, root, _tables(spark, root), WAREHOUSE_CONSTRAINTS, out)
+def object_documentation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Everything known about each table, view, routine, trigger and alias type, in one section each."""
+    return report.object_documentation(_cat(spark, root), out or scratch_path(spark, "object-documentation"))
+
+
+def document_table_folders(
+    spark: SparkSession, root: str, out: str | None = None, constraints: list[measure.Constraint] | None = None
+) -> DataFrame:
+    """Harvest, measure and check the plain tables of a folder; write one document.
+
+    Without ``constraints``, those of the warehouse tables that the folder has are checked.
+    """
+    tables = _tables(spark, root)
+    if constraints is None:
+        constraints = [c for c in WAREHOUSE_CONSTRAINTS if c.table in tables and (c.parent or c.table) in tables]
+    return report.document_folder(spark, root, tables, constraints, out)
 
 
 # --- backup history tables -----------------------------------------------------------------

@@ -1,233 +1,122 @@
 """Whole documentation runs: build every section, assemble one ordered document per
 database and write it as an HTML file.
 
-The sections are ordinary operator results rendered by
-:func:`dbatlas.plans.render.render_section`; the document is their union,
-ordered by (section, row). A section whose plan cannot be built (for example a
-snapshot relation lacking a column it needs) is listed at the top of every
-document and the other sections still appear.
+The summaries and lists are ordinary operator results rendered by
+:mod:`dbatlas.plans.render`; the detail part comes from :mod:`dbatlas.plans.details`.
+Each section is computed once, into files of its own. A section that fails, when
+it is planned or when it runs, is listed at the top of every document and the
+other sections still appear.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import html
+from collections.abc import Callable, Sequence
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from dbatlas.functions.literals import literal_rows
-from dbatlas.functions.ordering import number_within
 from dbatlas.functions.text import html_escape, html_source
-from dbatlas.operators import audits, backups, lineage, listings, measure, settings, storage
-from dbatlas.operators.descriptions import merged_descriptions, with_description
-from dbatlas.plans.render import LAST_ROW, REPORT_COLUMNS, SectionSpec, anchor_of, render_section
-from dbatlas.session import scratch_path
+from dbatlas.operators import audits, backups, listings, measure, settings, storage
+from dbatlas.operators.descriptions import merged_descriptions
+from dbatlas.plans import details
+from dbatlas.plans.details import object_cards as object_cards
+from dbatlas.plans.documents import write_documents as write_report_files
+from dbatlas.plans.render import LAST, REPORT_COLUMNS, REPORT_SCHEMA, SectionSpec, framed, render_records
+from dbatlas.session import scratch_path, stored
 from dbatlas.sources import folders
 from dbatlas.sources.snapshot import Catalog, choose_databases, read_catalog, restrict
 
-CARD_TYPES = ["U", "V", "P", "FN", "TF", "TR"]
-CARD_FIELDS = ["id", "type", "schema", "name", "created", "modified", "description", "parent"]
+FIRST_LIST, DETAILS, END = 10, 900, 999  # section numbers
+STYLE = "<style>.warning{background:#fdd}table{border-collapse:collapse}td,th{border:1px solid #ccc;padding:2px 6px;text-align:left}</style>"
 
 
-def object_cards(cat: Catalog, descriptions: DataFrame | None = None) -> DataFrame:
-    """Heading facts of each table, view, routine and trigger, one row per fact.
-
-    Columns: db_id, anchor, object_id, field_no, field, value, link. Triggers
-    carry a ``parent`` fact linking to their table's anchor.
-    """
-    d = descriptions if descriptions is not None else merged_descriptions(cat.properties)
-    o = cat.objects.filter(F.col("type").isin(*CARD_TYPES))
-    o = with_description(o, d, 1, "object_id")
-    parents = cat.objects.select("db_id", F.col("object_id").alias("parent_id"), F.col("name").alias("_pname"))
-    o = o.join(parents, ["db_id", "parent_id"], "left")
-    ts = "yyyy-MM-dd HH:mm:ss"
-    def fact(name: str, value, link=None):
-        return F.struct(
-            F.lit(name).alias("field"),
-            value.cast("string").alias("value"),
-            (link if link is not None else F.lit(None)).cast("string").alias("link"),
-        )
-
-    facts = F.array(
-        fact("id", F.col("object_id")),
-        fact("type", F.col("type_desc")),
-        fact("schema", F.col("schema_name")),
-        fact("name", F.col("name")),
-        fact("created", F.date_format("created_at", ts)),
-        fact("modified", F.date_format("modified_at", ts)),
-        fact("description", F.col("description")),
-        fact(
-            "parent",
-            F.when(F.col("type") == "TR", F.col("_pname")),
-            F.when((F.col("type") == "TR") & F.col("_pname").isNotNull(), anchor_of("parent_id")),
-        ),
-    )
-    cards = o.select("db_id", "object_id", anchor_of("object_id").alias("anchor"), F.posexplode(facts).alias("field_no", "f"))
-    return cards.select(
-        "db_id", "anchor", "object_id", (F.col("field_no") + 1).cast("int").alias("field_no"),
-        F.col("f.field").alias("field"), F.col("f.value").alias("value"), F.col("f.link").alias("link"),
-    ).filter(~((F.col("field") == "parent") & F.col("value").isNull()))
-
-
-def render_cards(cards: DataFrame, section_no: int) -> DataFrame:
-    """Cards as report rows: one small table per object, anchored by its id."""
-    value = F.coalesce(html_escape("value"), F.lit("&mdash;"))
-    value = F.when(F.col("link").isNotNull(), F.concat(F.lit('<a href="#'), F.col("link"), F.lit('">'), value, F.lit("</a>"))).otherwise(value)
-    body = cards.select(
-        "db_id", "object_id", "field_no",
-        F.concat(F.lit("<tr><th>"), F.col("field"), F.lit("</th><td>"), value, F.lit("</td></tr>")).alias("html"),
-    )
-    heads = cards.select("db_id", "object_id").distinct().select(
-        "db_id", "object_id", F.lit(0).alias("field_no"),
-        F.concat(F.lit('<table class="card" id="'), anchor_of("object_id"), F.lit('">')).alias("html"),
-    )
-    tails = cards.select("db_id", "object_id").distinct().select("db_id", "object_id", F.lit(99).alias("field_no"), F.lit("</table>").alias("html"))
-    rows = heads.unionByName(body).unionByName(tails)
-    # Row numbers: objects in id order, facts in field order; 100 slots per object.
-    objs = number_within(cards.select("db_id", "object_id").distinct(), ["db_id"], ["object_id"], name="_obj")
-    return rows.join(objs, ["db_id", "object_id"]).select(
-        "db_id", F.lit(section_no).alias("section_no"),
-        (F.col("_obj").cast("long") * 100 + F.col("field_no")).alias("row_no"), "html",
-    )
-
-
-def _sections(cat: Catalog, names_only: bool, function_search: bool) -> list[tuple[SectionSpec, Callable[[], DataFrame]]]:
-    d = merged_descriptions(cat.properties)
-    link_obj = {"name": "object_id"}
+def summaries(cat: Catalog, d: DataFrame) -> list[tuple[SectionSpec, Callable[[], DataFrame]]]:
+    """The sections about a whole database, in the order of the document."""
+    link = {"name": "object_id"}
     out: list[tuple[SectionSpec, Callable[[], DataFrame]]] = [
-        (SectionSpec("options", "Database options", ["option", "value", "status"], ["option"]), lambda: settings.database_option_report(cat)),
+        (SectionSpec("options", "Database options", ["option", "value", "status"], ["option"], warning="status"), lambda: settings.database_option_report(cat)),
         (SectionSpec("backups", "Last backup by kind", ["kind", "label", "last_finished_at"], ["label", "kind"]), lambda: backups.last_backup_by_kind(cat)),
-        (SectionSpec("groups", "Storage groups", ["name", "kind", "n_tables", "n_indexes", "n_partitions", "reserved_mb"], ["name"]), lambda: storage.storage_group_summary(cat)),
+        (SectionSpec("groups", "Storage groups", ["name", "kind", "n_files", "n_tables", "n_indexes", "n_partitions", "reserved_mb", "description"], ["name"]), lambda: storage.storage_group_summary(cat)),
         (SectionSpec("census", "Object census", ["type", "label", "n"], ["seq"]), lambda: listings.object_census(cat)),
-        (SectionSpec("alerts", "Alerts", ["rule", "n"], ["rule"]), lambda: audits.alert_summary(cat)),
+        (SectionSpec("alerts", "Alerts", ["rule", "n"], ["rule"], warning="rule"), lambda: audits.alert_summary(cat)),
         (SectionSpec("partitions", "Partition boundaries", ["scheme", "function", "side", "boundary_id", "value", "storage_group"], ["scheme", "boundary_id"]), lambda: storage.partition_boundaries(cat)),
-        (SectionSpec("partition_storage", "Partition storage", ["scheme", "schema_name", "object_name", "index_name", "partition_no", "compression", "n_rows", "total_mb"], ["scheme", "object_id", "index_id", "partition_no"], {"object_name": "object_id"}), lambda: storage.partition_storage(cat)),
+        (SectionSpec("partition_storage", "Partition storage", ["scheme", "schema_name", "object_name", "index_name", "partition_no", "compression", "n_rows", "total_mb"], ["scheme", "object_id", "index_id", "partition_no"], {"object_name": "object_id"}, folded=True), lambda: storage.partition_storage(cat)),
         (SectionSpec("schemas", "Schemas", ["name", "n_objects", "description"], ["name", "schema_id"]), lambda: listings.schema_summary(cat, d)),
         (SectionSpec("principals", "Users and roles", ["name", "kind", "default_schema", "has_access", "db_owner", "db_datareader", "db_datawriter"], ["name", "principal_id"]), lambda: settings.role_matrix(cat)),
-        (SectionSpec("tables", "Tables", ["seq", "schema_name", "name", "n_columns", "declared_row_bytes", "n_rows", "size_mb", "compression", "description"], ["seq"], link_obj), lambda: listings.table_summary(cat, d)),
-        (SectionSpec("views", "Views", ["seq", "schema_name", "name", "n_columns", "has_lob", "description"], ["seq"], link_obj), lambda: listings.view_summary(cat, d)),
-        (SectionSpec("routines", "Procedures and functions", ["family", "seq", "schema_name", "name", "kind", "description"], ["family", "seq"], link_obj), lambda: listings.routine_list(cat, d)),
-        (SectionSpec("triggers", "Triggers", ["seq", "schema_name", "name", "scope", "parent", "on_insert", "on_update", "on_delete", "is_disabled"], ["seq"], link_obj), lambda: listings.trigger_list(cat, d)),
+        (SectionSpec("tables", "Tables", ["seq", "schema_name", "name", "n_columns", "declared_row_bytes", "n_rows", "size_mb", "compression", "description"], ["seq"], link), lambda: listings.table_summary(cat, d)),
+        (SectionSpec("views", "Views", ["seq", "schema_name", "name", "n_columns", "has_lob", "description"], ["seq"], link), lambda: listings.view_summary(cat, d)),
+        (SectionSpec("routines", "Procedures and functions", ["family", "seq", "schema_name", "name", "kind", "description"], ["family", "seq"], link), lambda: listings.routine_list(cat, d)),
+        (SectionSpec("triggers", "Triggers", ["seq", "schema_name", "name", "scope", "parent", "on_insert", "on_update", "on_delete", "is_disabled"], ["seq"], link), lambda: listings.trigger_list(cat, d)),
         (SectionSpec("synonyms", "Synonyms", ["seq", "schema_name", "name", "base_object"], ["seq"]), lambda: listings.synonym_list(cat)),
         (SectionSpec("types", "Alias types", ["seq", "name", "base_type", "length", "precision", "scale", "n_columns"], ["seq"]), lambda: listings.user_type_list(cat)),
-        (SectionSpec("heaps", "Tables without a clustered index", ["seq", "schema_name", "name"], ["seq"], link_obj), lambda: audits.heap_tables(cat)),
-        (SectionSpec("duplicates", "Duplicate indexes", ["seq", "schema_name", "table_name", "index_name"], ["seq"], {"table_name": "object_id"}), lambda: audits.duplicate_indexes(cat)),
+        (SectionSpec("heaps", "Tables without a clustered index", ["seq", "schema_name", "name"], ["seq"], link, folded=True), lambda: audits.heap_tables(cat)),
+        (SectionSpec("duplicates", "Duplicate indexes", ["seq", "schema_name", "table_name", "index_name"], ["seq"], {"table_name": "object_id"}, folded=True), lambda: audits.duplicate_indexes(cat)),
     ]
-    if names_only:
-        return out
-    out += [
-        (SectionSpec("cards", "Objects", [], []), lambda: object_cards(cat, d)),
-        (SectionSpec("columns", "Columns", ["object_id", "column_id", "name", "type", "length", "is_nullable", "is_identity", "is_computed", "expression", "description"], ["object_id", "column_id"], {"object_id": "object_id"}), lambda: listings.column_dictionary(cat, d)),
-        (SectionSpec("indexes", "Indexes", ["object_id", "name", "kind", "is_unique", "columns", "width_bytes", "description"], ["object_id", "index_id"], {"object_id": "object_id"}), lambda: listings.index_detail(cat, d)),
-        (SectionSpec("statistics", "Statistics", ["object_id", "name", "columns", "auto_created", "auto_recompute"], ["object_id", "stats_id"], {"object_id": "object_id"}), lambda: listings.statistics_list(cat)),
-        (SectionSpec("constraints", "Constraints", ["parent_id", "name", "kind", "text", "description"], ["parent_id", "object_id"], {"parent_id": "parent_id"}), lambda: listings.constraint_detail(cat, d)),
-        (SectionSpec("dependents", "Dependents", ["object_id", "seq", "schema_name", "name", "kind", "via_fk"], ["object_id", "seq"], {"object_id": "object_id", "name": "other_id"}), lambda: lineage.object_dependents(cat)),
-        (SectionSpec("dependencies", "Dependencies", ["object_id", "seq", "schema_name", "name", "kind", "via_fk"], ["object_id", "seq"], {"object_id": "object_id", "name": "other_id"}), lambda: lineage.object_dependencies(cat)),
-        (SectionSpec("type_usage", "Alias type usage", ["type_name", "schema_name", "object_name", "column_name", "is_nullable"], ["type_name", "object_id", "column_id"], {"object_name": "object_id"}), lambda: listings.type_usage(cat, d)),
-        (SectionSpec("source", "Source text", ["object_id", "html"], ["object_id"], {"object_id": "object_id"}), lambda: lineage.render_source_text(cat)),
-    ]
-    if function_search:
-        out.append(
-            (SectionSpec("function_search", "Modules mentioning each scalar function", ["function_id", "schema_name", "name", "kind"], ["function_id", "other_id"], {"function_id": "function_id", "name": "other_id"}), lambda: lineage.function_text_references(cat))
-        )
+    if cat.optional("files") is not None:
+        files = SectionSpec("files", "Files", ["name", "group", "path", "is_log", "size_mb", "used_mb", "growth", "max_gb", "description"], ["file_id"])
+        out.insert(2, (files, lambda: storage.file_report(cat)))
+    if cat.optional("schema_collections") is not None:
+        collections = SectionSpec("schema_collections", "XML schema collections", ["seq", "schema_name", "name", "created_at", "modified_at"], ["seq"])
+        out.append((collections, lambda: listings.schema_collection_list(cat)))
     return out
 
 
 def assemble_report(cat: Catalog, names_only: bool = False, function_search: bool = False) -> DataFrame:
-    """All sections of every database in one ordered set of report rows.
+    """Every database's whole document as one ordered set of report rows.
 
-    Each document opens with the database's name, id and description, then
-    the list of sections that could not be built, then the sections.
+    It opens with the database's name, id and description and the sections that
+    could not be built; then come the summaries and lists and, unless
+    ``names_only``, a section per object and alias type. ``function_search`` adds
+    to each scalar function the modules whose text mentions it. Links lead only
+    to sections that the document has.
     """
-    rendered = []
-    failed = []
-    for no, (spec, build) in enumerate(_sections(cat, names_only, function_search), start=10):
-        try:
-            df = build()
-            if spec.key == "cards":
-                rendered.append(render_cards(df, no))
-            elif spec.key == "source":
-                rows = df.select("db_id", "object_id", F.col("html").alias("_src"))
-                rows = number_within(rows, ["db_id"], ["object_id"], name="_ord")
-                rendered.append(
-                    rows.select(
-                        "db_id", F.lit(no).alias("section_no"), F.col("_ord").cast("long").alias("row_no"),
-                        F.concat(F.lit('<div class="source" id="src'), F.col("object_id").cast("string"), F.lit('">'), F.col("_src"), F.lit("</div>")).alias("html"),
-                    )
-                )
-            else:
-                rendered.append(render_section(df, spec, no))
-        except AnalysisException as e:
-            failed.append((spec.title, str(e).splitlines()[0][:300]))
-    d = merged_descriptions(cat.properties).filter(F.col("class") == 0).select("db_id", F.col("description").alias("_d"))
-    dbs = cat.databases.join(d, "db_id", "left")
-    title = dbs.select(
-        "db_id", F.lit(0).alias("section_no"), F.lit(0).alias("row_no"),
-        F.concat(
-            F.lit("<html><head><meta charset=\"utf-8\"><title>"), html_escape("name"), F.lit("</title></head><body><h1>"),
-            html_escape("name"), F.lit(" (id "), F.col("db_id").cast("string"), F.lit(")</h1><p>"),
-            F.coalesce(html_source("_d"), F.lit("")), F.lit("</p>"),
-        ).alias("html"),
-    )
     spark = cat.databases.sparkSession
-    parts = [title]
-    if failed:
-        errs = literal_rows(spark, [(i + 1, t, m) for i, (t, m) in enumerate(failed)], "n int, section string, message string")
-        parts.append(
-            cat.databases.select("db_id").crossJoin(F.broadcast(errs)).select(
-                "db_id", F.lit(1).alias("section_no"), F.col("n").cast("long").alias("row_no"),
-                F.concat(F.lit('<p class="error">Section not built: '), html_escape("section"), F.lit(": "), html_escape("message"), F.lit("</p>")).alias("html"),
-            )
-        )
-    parts += rendered
-    end = cat.databases.select("db_id", F.lit(LAST_ROW).alias("section_no"), F.lit(0).alias("row_no"), F.lit("</body></html>").alias("html"))
-    parts.append(end)
-    out = parts[0].select(*REPORT_COLUMNS)
-    for p in parts[1:]:
-        out = out.unionByName(p.select("db_id", F.col("section_no").cast("int"), F.col("row_no").cast("long"), "html"))
-    return out.select("db_id", F.col("section_no").cast("int"), F.col("row_no").cast("long"), "html")
+    d = stored(merged_descriptions(cat.properties), "descriptions")
+    targets = None if names_only else stored(details.object_sections(cat).select("db_id", "object_id", "anchor"), "targets")
+    base, built, failed, parts = scratch_path(spark, "report"), {}, [], []
 
-
-def write_report_files(report: DataFrame, path: str) -> DataFrame:
-    """Write each database's report rows, in order, as ``<path>/db_id=<id>/report.html``.
-
-    A database's rows go to one task, which writes them sorted as one file;
-    the sort spills to disk, so the file size is not bounded by memory.
-    Only the folders of the databases written are replaced. Returns
-    (db_id, file, n_lines).
-    """
-    spark = report.sparkSession
-    (
-        report.repartition("db_id")
-        .sortWithinPartitions("db_id", "section_no", "row_no")
-        .select("db_id", "html")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("db_id")
-        .text(path)
-    )
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    written = []
-    for status in fs.listStatus(root):
-        folder = status.getPath()
-        name = folder.getName()
-        if not status.isDirectory() or not name.startswith("db_id="):
-            continue
-        parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
-        target = jvm.org.apache.hadoop.fs.Path(folder, "report.html")
-        if parts:
-            # The overwrite has already replaced this database's folder, so
-            # the new part file takes the report's name.
-            fs.rename(parts[0], target)
-        written.append((int(name.split("=", 1)[1]), target.toString()))
-    files = literal_rows(spark, written, "db_id bigint, file string")
-    # Lines are counted from the files just written, not by recomputing the report.
-    lines = spark.read.text(path).groupBy("db_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    return files.join(lines, "db_id", "left").select("db_id", "file", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"))
+    def attempt(title: str, build: Callable[[], DataFrame]) -> DataFrame | None:
+        try:
+            return build()
+        except (PySparkException, Py4JJavaError) as error:
+            failed.append((title, str(error).splitlines()[0]))
+
+    for no, (spec, build) in enumerate(summaries(cat, d), start=FIRST_LIST):
+        path = f"{base}/{no}"
+        attempt(spec.title, lambda: (render_records(build(), spec, no, targets).write.parquet(path), built.update({no: spec})))
+    if built:
+        parts.append(framed(spark.read.schema(REPORT_SCHEMA).parquet(*[f"{base}/{no}" for no in built]), built))
+    if not names_only:
+        lists = [spec.key for spec in built.values()]
+        found = attempt("Objects", lambda: stored(details.items(cat, d, mentions=function_search), "details"))
+        if found is not None:
+            parts.append(details.render_details(found, DETAILS, lists))
+    return document(with_titles(cat, d), failed, parts)
+
+
+def with_titles(cat: Catalog, d: DataFrame) -> DataFrame:
+    """(db_id, title, opening) of every database: its name, and name, id and description as HTML."""
+    about = d.filter("class = 0").select("db_id", F.col("description").alias("_about"))
+    name = html_escape("name")
+    opening = F.concat(F.lit("<h1>"), name, F.lit(" (id "), F.col("db_id").cast("string"), F.lit(")</h1><p>"), F.coalesce(html_source("_about"), F.lit("")), F.lit("</p>"))
+    return cat.databases.join(about, "db_id", "left").select("db_id", name.alias("title"), opening.alias("opening"))
+
+
+def document(titles: DataFrame, failed: Sequence[tuple[str, str]], parts: Sequence[DataFrame]) -> DataFrame:
+    """Report rows of whole documents: opening, failed sections, ``parts`` and end."""
+    errors = "".join(f'<p class="error">Section not built: {html_text(title)}: {html_text(message)}</p>' for title, message in failed)
+    start = F.concat(F.lit('<html><head><meta charset="utf-8">' + STYLE + "<title>"), F.col("title"), F.lit("</title></head><body>"), F.col("opening"))
+    row = lambda no, place, text: F.struct(F.lit(no).alias("section_no"), F.lit(place).alias("place"), text.alias("html"))
+    rows = [row(0, "", start), row(END, LAST, F.lit("</body></html>"))] + ([row(1, "", F.lit(errors))] if errors else [])
+    out = titles.select("db_id", F.inline(F.array(*rows))).select(*REPORT_COLUMNS)
+    for part in parts:
+        out = out.unionByName(part.join(titles.select("db_id"), "db_id", "left_semi").select(*REPORT_COLUMNS))
+    return out
 
 
 def documentation_run(
@@ -246,6 +135,15 @@ def documentation_run(
     return write_report_files(report, out or scratch_path(spark, "reports"))
 
 
+def object_documentation(cat: Catalog, path: str) -> DataFrame:
+    """Write the detail part of every database, function search included, as one
+    document each, and return its items (the columns of ``details.ITEM_COLUMNS``)."""
+    d = stored(merged_descriptions(cat.properties), "descriptions")
+    found = stored(details.items(cat, d), "details")
+    write_report_files(document(with_titles(cat, d), [], [details.render_details(found, DETAILS)]), path)
+    return found.select(*details.ITEM_COLUMNS)
+
+
 def document_folder(spark: SparkSession, root: str, tables: dict[str, DataFrame], constraints, out: str | None = None) -> DataFrame:
     """One document for a folder of Parquet tables that has no catalog.
 
@@ -253,27 +151,21 @@ def document_folder(spark: SparkSession, root: str, tables: dict[str, DataFrame]
     footers and data, and counts the rows breaking each declared constraint.
     The folder is reported as database 0.
     """
-    def as_db(df: DataFrame) -> DataFrame:
-        return df.withColumn("db_id", F.lit(0).cast("bigint"))
-
     sections = [
         (SectionSpec("columns", "Columns", ["table_name", "column_id", "column_name", "data_type"], ["table_name", "column_id"]), folders.harvest_table_catalog(spark, root)),
         (SectionSpec("tables", "Tables", ["table_name", "n_rows", "n_columns", "declared_row_bytes", "has_lob", "max_row_bytes", "data_bytes"], ["table_name"]), measure.measure_tables(tables)),
-        (SectionSpec("files", "Files", ["table_name", "file_name", "file_bytes", "n_rows", "n_row_groups", "compressed_bytes", "uncompressed_bytes", "codec"], ["file_name"]), folders.measure_files(spark, root)),
-        (SectionSpec("constraints", "Declared constraints", ["table_name", "name", "kind", "text", "n_checked", "n_violations"], ["name"]), measure.check_declared_constraints(constraints, tables)),
+        (SectionSpec("files", "Files", ["table_name", "file_name", "file_bytes", "n_rows", "n_row_groups", "compressed_bytes", "uncompressed_bytes", "codec"], ["table_name", "file_name"]), folders.measure_files(spark, root)),
     ]
-    title = literal_rows(spark, [(0, 0, 0, f"<html><head><meta charset=\"utf-8\"></head><body><h1>Tables of {html_text(root)}</h1>")], "db_id bigint, section_no int, row_no long, html string")
-    end = literal_rows(spark, [(0, LAST_ROW, 0, "</body></html>")], "db_id bigint, section_no int, row_no long, html string")
-    report = title
-    for no, (spec, df) in enumerate(sections, start=10):
-        rows = render_section(as_db(df), spec, no)
-        report = report.unionByName(rows.select("db_id", F.col("section_no").cast("int"), F.col("row_no").cast("long"), "html"))
-    report = report.unionByName(end)
-    return write_report_files(report, out or scratch_path(spark, "folder-report"))
+    if constraints:
+        checks = SectionSpec("constraints", "Declared constraints", ["table_name", "name", "kind", "text", "n_checked", "n_violations"], ["name"])
+        sections.append((checks, measure.check_declared_constraints(constraints, tables)))
+    records = [render_records(df.withColumn("db_id", F.lit(0)), spec, no) for no, (spec, df) in enumerate(sections, start=FIRST_LIST)]
+    together = stored(reduce(DataFrame.unionByName, records), "folder")
+    heading = f"Tables of {html_text(root)}"
+    titles = literal_rows(spark, [(0, heading, f"<h1>{heading}</h1>")], "db_id bigint, title string, opening string")
+    return write_report_files(document(titles, [], [framed(together, {no: spec for no, (spec, _) in enumerate(sections, start=FIRST_LIST)})]), out or scratch_path(spark, "folder-report"))
 
 
 def html_text(text: str) -> str:
     """Escape a driver-side string for HTML."""
-    import html
-
     return html.escape(text, quote=True)

@@ -117,7 +117,7 @@ OPTIONAL_RELATION_SCHEMAS: dict[str, StructType] = {
         "db_id bigint, file_id bigint, group_name string, name string, path string, is_log boolean,"
         " size_bytes bigint, used_bytes bigint, max_bytes bigint, growth bigint, is_percent_growth boolean,"
         " group_id bigint, group_kind string, group_is_default boolean, group_is_system boolean,"
-        " group_is_read_only boolean, group_description string"
+        " group_is_read_only boolean, group_description string, description string"
     ),
     "cat_schema_collections": _schema(
         "db_id bigint, schema_id bigint, schema_name string, name string, created_at timestamp, modified_at timestamp"

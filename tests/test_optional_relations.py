@@ -14,7 +14,7 @@ SELECT db_id, object_id, parameter_id, coalesce(nullif(name, ''), 'N/A'), type_n
        CASE WHEN max_length = -1 THEN 'MAX' ELSE max_length::VARCHAR END, is_output
 FROM cat_parameters
 """
-FILES = "SELECT db_id, file_id, CASE WHEN NOT is_log THEN group_name END, name, path, is_log FROM cat_files"
+FILES = "SELECT db_id, file_id, CASE WHEN NOT is_log THEN group_name END, name, path, is_log, description FROM cat_files"
 COLLECTIONS = "SELECT db_id, schema_name, name, created_at, modified_at FROM cat_schema_collections WHERE name <> 'sys'"
 
 
@@ -24,7 +24,7 @@ def test_optional_relations(spark, folder, request):
     con = duck(root)
     got = {
         PARAMETERS: jobs.parameter_list(spark, root),
-        FILES: jobs.file_report(spark, root).select("db_id", "file_id", "group", "name", "path", "is_log"),
+        FILES: jobs.file_report(spark, root).select("db_id", "file_id", "group", "name", "path", "is_log", "description"),
         COLLECTIONS: jobs.schema_collection_list(spark, root).drop("seq"),
     }
     for sql, df in got.items():
@@ -41,7 +41,7 @@ FROM cat_stats s
 """
 # A file may lack a fact of its group that the others have, or the name that partitions give.
 GROUPS = """
-SELECT db_id, max(group_id) AS group_id, group_name AS name, max(group_kind) AS kind, bool_or(group_is_default) AS is_default,
+SELECT db_id, max(group_id) AS group_id, group_name AS name, CASE max(group_kind) WHEN 'FG' THEN 'Rows' WHEN 'FD' THEN 'File stream' WHEN 'FX' THEN 'In-memory' END AS kind, bool_or(group_is_default) AS is_default,
        bool_or(group_is_system) AS is_system, bool_or(group_is_read_only) AS is_read_only, count(*) AS n_files,
        max(group_description) AS description,
        (SELECT count(*) FROM cat_partitions p WHERE p.db_id = f.db_id AND p.storage_group = f.group_name) AS n_partitions

@@ -8,9 +8,13 @@ import re
 import tempfile
 from html.parser import HTMLParser
 
-from dbatlas.plans import report
+import pytest
+
+from dbatlas import jobs
+from dbatlas.plans import details, report
 from dbatlas.sources.snapshot import Catalog
 
+from .conftest import assert_same_rows, duck
 from .helpers import catalog
 
 T0 = datetime.datetime(2026, 3, 1, 12, 0, 0)
@@ -49,47 +53,105 @@ def _catalog(spark):
 
 
 class _Collector(HTMLParser):
+    """Anchors, links, and what the objects' sections hold."""
+
+    CLOSED = ("table", "tr", "td", "th", "div", "p", "h1", "h2", "h4", "a", "details", "summary", "body", "html")
+
     def __init__(self):
         super().__init__()
         self.ids, self.hrefs, self.stack, self.errors = [], [], [], []
+        self.section, self.parts = None, {}
 
     def handle_starttag(self, tag, attrs):
         a = dict(attrs)
         if "id" in a:
             self.ids.append(a["id"])
+        if a.get("class") == "object":
+            self.section = a["id"]
+            assert self.section not in self.parts, "a section in two places"
+            self.parts[self.section] = []
         if tag == "a":
             self.hrefs.append(a.get("href", ""))
-        if tag in ("table", "tr", "td", "th", "div", "p", "h1", "h2", "a"):
+        if tag in self.CLOSED:
             self.stack.append(tag)
 
+    def handle_data(self, data):
+        if self.section and self.stack[-1:] in (["h4"], ["summary"]):
+            self.parts[self.section].append(data)
+
     def handle_endtag(self, tag):
-        if tag in ("table", "tr", "td", "th", "div", "p", "h1", "h2", "a"):
+        if tag in self.CLOSED:
             if not self.stack or self.stack[-1] != tag:
                 self.errors.append(tag)
             else:
                 self.stack.pop()
 
 
+def _read(file: str) -> str:
+    return open(file.removeprefix("file:"), encoding="utf-8").read()
+
+
+def _parsed(text: str) -> _Collector:
+    p = _Collector()
+    p.feed(text)
+    assert not p.errors and not p.stack
+    assert len(p.ids) == len(set(p.ids))
+    assert {h[1:] for h in p.hrefs} <= set(p.ids), "a link without a target"
+    return p
+
+
 def test_documents_are_escaped_linked_and_ordered(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="report-"), "docs")
     files = {r.db_id: r for r in report.write_report_files(report.assemble_report(_catalog(spark)), out).collect()}
     assert sorted(files) == [1, 2]
-    for db, r in files.items():
-        path = r.file[len("file:"):] if r.file.startswith("file:") else r.file
-        text = open(path, encoding="utf-8").read()
+    for r in files.values():
+        text = _read(r.file)
         assert text.count("\n") == r.n_lines
         assert "<script>" not in text and "&lt;script&gt;&amp;t&#39;1&quot;" in text
-        p = _Collector()
-        p.feed(text)
-        assert not p.errors and not p.stack
-        assert len(p.ids) == len(set(p.ids))
-        for href in p.hrefs:
-            assert href[1:] in p.ids, href
+        p = _parsed(text)
+        assert "#oid10" in p.hrefs and "#tables" in p.hrefs
+        # Each object's details stand in its own section, tables first.
+        assert list(p.parts) == ["oid10", "oid12", "oid11"]
+        assert p.parts["oid10"] == ["Columns", "Dependent objects"] and p.parts["oid12"] == ["Source text"]
         headings = re.findall(r'<h2 id="([a-z_]+)">', text)
-        assert headings.index("options") < headings.index("tables") < headings.index("columns")
+        assert headings.index("options") < headings.index("tables") < headings.index("views")
         assert text.startswith("<html>") and text.rstrip().endswith("</html>")
-    one = open(files[1].file.replace("file:", ""), encoding="utf-8").read()
+    one = _read(files[1].file)
     assert "<h1>A&amp;B (id 1)</h1>" in one and "&lt;b&gt;db&lt;/b&gt;" in one
+    assert '<tr class="warning"><td>page_verify' in _read(files[2].file) and '<tr class="warning"><td>page_verify' not in one
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_object_documentation_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(jobs.object_documentation(spark, folder), duck(folder), details.OBJECT_DOCUMENTATION_SQL)
+
+
+def test_runs_write_only_their_databases_without_dead_links(spark, sf001, tmp_path):
+    names = [r.name for r in spark.read.parquet(f"{sf001}/cat_databases.parquet").orderBy("db_id").limit(6).collect()]
+    first, rest, out = names[:1], names[1:], str(tmp_path)
+    before = {r.db_id for r in jobs.full_documentation_run(spark, sf001, databases=first, out=out).collect()}
+    runs = [
+        jobs.documentation_with_function_search(spark, sf001, databases=rest, out=out).collect(),
+        jobs.names_only_documentation_run(spark, sf001, databases=rest, out=out).collect(),
+    ]
+    for n, rows in enumerate(runs):
+        assert rows and not before & {r.db_id for r in rows}
+        if n:  # the files on disk are those of the last run
+            for r in rows:
+                assert not _parsed(_read(r.file)).parts
+    searched = jobs.documentation_with_function_search(spark, sf001, databases=names, out=out).collect()
+    parts = [p for r in searched for p in _parsed(_read(r.file)).parts.values()]
+    assert any("Modules that mention it" in p for p in parts)
+    assert not [f for r in searched for f in os.listdir(os.path.dirname(r.file.removeprefix("file:"))) if f.startswith(".report")]
+
+
+def test_one_huge_database_is_sorted_by_many_tasks(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("case when id % 50 = 0 then id % 7 else 9 end db_id", "5 section_no", "lpad(id, 9, '0') place", "concat('line ', id) html")
+    files = report.write_report_files(rows.repartition(8), str(tmp_path)).collect()
+    assert sum(r.n_lines for r in files) == 200_000
+    lines = [int(x.split()[1]) for x in _read(next(r.file for r in files if r.db_id == 9)).splitlines()]
+    assert len(lines) > 190_000 and lines == sorted(lines)
 
 
 def test_failed_section_is_listed_and_others_remain(spark):
