@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from dbatlas.functions.text import html_escape
 from dbatlas.operators import lineage, listings
 from dbatlas.operators.descriptions import merged_descriptions, with_description
 from dbatlas.plans.render import LAST, NULL_MARK, link_column, linked, record, sort_text
-from dbatlas.session import stored
+from dbatlas.session import side_by_side, stored
 from dbatlas.sources.snapshot import Catalog
 
 CARD_TYPES = ["U", "V", "P", "FN", "TF", "TR"]
@@ -137,24 +137,29 @@ def items(cat: Catalog, descriptions: DataFrame | None = None, mentions: bool =
     Snapshots without the optional relation of parameters have none of these.
     """
     d = descriptions if descriptions is not None else merged_descriptions(cat.properties)
+    spark = cat.objects.sparkSession
     sections = stored(object_sections(cat), "sections")
 
     def keyed(df: DataFrame, no: int, name: str, anchor: Column, order: Sequence[str], item: str, html: Column) -> DataFrame:
         keys = [F.col(c).cast("bigint") for c in order] + [F.lit(0).cast("bigint")]
         return df.select("db_id", anchor.alias("anchor"), F.lit(no).alias("part_no"), F.lit(name).alias("part"), keys[0].alias("_a"), keys[1].alias("_b"), F.col(item).alias("item"), html.alias("html"))
 
-    cards = card_facts(cat, d)
-    source = lineage.render_source_text(cat).join(sections.select("db_id", "object_id", "name"), ["db_id", "object_id"])
-    found = [
-        keyed(cards, 1, "card", anchor_of("object_id"), ["object_id"], "name", facts_html(F.col("facts"))),
-        keyed(source, 10, "source", anchor_of("object_id"), ["object_id"], "name", F.concat(F.lit('<div class="source">'), F.col("html"), F.lit("</div>"))),
-    ]
-    for part in PARTS:
-        if (part.name == "parameters" and cat.optional("parameters") is None) or (part.name == "mentions" and not mentions):
-            continue
+    def cards() -> DataFrame:
+        return keyed(card_facts(cat, d), 1, "card", anchor_of("object_id"), ["object_id"], "name", facts_html(F.col("facts")))
+
+    def sources() -> DataFrame:
+        texts = lineage.render_source_text(cat).join(sections.select("db_id", "object_id", "name"), ["db_id", "object_id"])
+        return keyed(texts, 10, "source", anchor_of("object_id"), ["object_id"], "name", F.concat(F.lit('<div class="source">'), F.col("html"), F.lit("</div>")))
+
+    def rows_of(part: Part) -> DataFrame:
         rows = linked(part.rows(cat, d), dict(part.links), sections)
         anchor = type_anchor(part.owner) if part.owner == "type_name" else anchor_of(part.owner)
-        found.append(keyed(rows, part.no, part.name, anchor, part.order, part.item, record(rows, part.columns)))
+        return keyed(rows, part.no, part.name, anchor, part.order, part.item, record(rows, part.columns))
+
+    left_out = [*(["parameters"] if cat.optional("parameters") is None else []), *([] if mentions else ["mentions"])]
+    builds = [cards, sources, *[partial(rows_of, part) for part in PARTS if part.name not in left_out]]
+    # Every kind is computed once, into files of its own, while others are too.
+    found = side_by_side(spark, [lambda build=build: stored(build(), "part") for build in builds])
     types = listings.user_type_list(cat)
     fact = lambda c: F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value"), F.lit(None).cast("string").alias("link"))
     type_html = facts_html(F.array(*[fact(c) for c in ("name", "base_type", "length", "precision", "scale")]))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -27,7 +27,7 @@ from dbatlas.plans import details
 from dbatlas.plans.details import object_cards as object_cards
 from dbatlas.plans.documents import write_documents as write_report_files
 from dbatlas.plans.render import LAST, REPORT_COLUMNS, REPORT_SCHEMA, SectionSpec, framed, render_records
-from dbatlas.session import scratch_path, stored
+from dbatlas.session import scratch_path, side_by_side, stored
 from dbatlas.sources import folders
 from dbatlas.sources.snapshot import Catalog, choose_databases, read_catalog, restrict
 
@@ -78,27 +78,33 @@ def assemble_report(cat: Catalog, names_only: bool = False, function_search: boo
     spark = cat.databases.sparkSession
     d = stored(merged_descriptions(cat.properties), "descriptions")
     targets = None if names_only else stored(details.object_sections(cat).select("db_id", "object_id", "anchor"), "targets")
-    base, built, failed, parts = scratch_path(spark, "report"), {}, [], []
+    base, sections = scratch_path(spark, "report"), dict(enumerate(summaries(cat, d), start=FIRST_LIST))
 
-    def attempt(title: str, build: Callable[[], DataFrame]) -> DataFrame | None:
-        try:
-            return build()
-        except (PySparkException, Py4JJavaError) as error:
-            failed.append((title, str(error).splitlines()[0]))
+    def write(no: int) -> str | None:
+        spec, build = sections[no]
+        return failure(lambda: render_records(build(), spec, no, targets).write.parquet(f"{base}/{no}"))
 
-    for no, (spec, build) in enumerate(summaries(cat, d), start=FIRST_LIST):
-        path = f"{base}/{no}"
-        attempt(spec.title, lambda: (render_records(build(), spec, no, targets).write.parquet(path), built.update({no: spec})))
+    errors = dict(zip(sections, side_by_side(spark, [partial(write, no) for no in sections]), strict=True))
+    failed = [(sections[no][0].title, error) for no, error in errors.items() if error]
+    built, parts = {no: sections[no][0] for no, error in errors.items() if not error}, []
     if built:
         parts.append(framed(spark.read.schema(REPORT_SCHEMA).parquet(*[f"{base}/{no}" for no in built]), built))
     if not names_only:
         lists = [spec.key for spec in built.values()]
-        found = attempt("Objects", lambda: stored(details.items(cat, d, mentions=function_search), "details"))
-        if found is not None:
-            parts.append(details.render_details(found, DETAILS, lists))
+        error = failure(lambda: parts.append(details.render_details(stored(details.items(cat, d, mentions=function_search), "details"), DETAILS, lists)))
+        failed += [("Objects", error)] if error else []
     return document(with_titles(cat, d), failed, parts)
 
 
+def failure(step: Callable[[], object]) -> str | None:
+    """Run one step of a report; the first line of its error, if Spark raises one."""
+    try:
+        step()
+    except (PySparkException, Py4JJavaError) as error:
+        return str(error).splitlines()[0]
+    return None
+
+
 def with_titles(cat: Catalog, d: DataFrame) -> DataFrame:
     """(db_id, title, opening) of every database: its name, and name, id and description as HTML."""
     about = d.filter("class = 0").select("db_id", F.col("description").alias("_about"))

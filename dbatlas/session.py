@@ -10,9 +10,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -65,3 +70,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]], most: int = 8) -> list[Result]:
+    """Results of ``jobs``, up to ``most`` of them running at a time: small jobs
+    then share the cluster instead of waiting for each other."""
+    with ThreadPoolExecutor(most) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [r.result() for r in running]
