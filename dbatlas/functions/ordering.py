@@ -13,7 +13,7 @@ per-range counts has at most (groups + ranges) non-empty entries.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +48,7 @@ def number_within(
     ranges: int | None = None,
     seed: int = 17,
     kind: str = "int",
+    running: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1-based position of each row within ``by``, sorted by ``order``.
 
@@ -57,8 +58,10 @@ def number_within(
 
     The split points come from a sample of at most ``ranges`` keys, collected
     to the driver, whatever the size of ``df``. ``kind`` is the ordinal's type;
-    groups of over two billion rows need ``bigint``.
+    groups of over two billion rows need ``bigint``. ``running`` adds columns
+    that sum another one over the row and those before it.
     """
+    running = running or {}
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     by = list(by)
@@ -73,14 +76,18 @@ def number_within(
         ]
         splits.append(F.struct(*fields))
     ranged = keyed.withColumn("_range", _range_of(F.col("_key"), splits) if splits else F.lit(0))
-    counts = ranged.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    counts = ranged.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_sum_{c}") for c in running.values()])
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    earlier = lambda c: F.coalesce(F.sum(c).over(before), F.lit(0))
+    offsets = counts.select(*by, "_range", earlier("_n").alias("_offset"), *[earlier(f"_sum_{c}").alias(f"_before_{c}") for c in running.values()])
     local = Window.partitionBy(*by, "_range").orderBy("_key")
     # The offsets have at most one row per (group, range) that holds rows;
     # Spark broadcasts them when that is small and shuffles otherwise, and
     # since the join key includes the range, a hot group stays split.
     joined = ranged.join(offsets, [*by, "_range"])
+    so_far = local.rowsBetween(Window.unboundedPreceding, 0)
+    for total, c in running.items():
+        joined = joined.withColumn(total, F.col(f"_before_{c}") + F.coalesce(F.sum(c).over(so_far), F.lit(0))).drop(f"_before_{c}")
     return joined.withColumn(name, (F.col("_offset") + F.row_number().over(local)).cast(kind)).drop(
         "_range", "_offset", "_key"
     )

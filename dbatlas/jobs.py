@@ -14,10 +14,23 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbatlas.operators import audits, backups, graph, lineage, listings, measure, settings, similarity, storage
+from dbatlas.operators import (
+    audits,
+    backups,
+    exposure,
+    folder_catalog,
+    graph,
+    keys,
+    lineage,
+    listings,
+    measure,
+    settings,
+    similarity,
+    storage,
+)
 from dbatlas.operators import descriptions as desc
 from dbatlas.plans import details, render, report
-from dbatlas.session import scratch_path
+from dbatlas.session import scratch_path, side_by_side
 from dbatlas.sources import folders
 from dbatlas.sources.snapshot import choose_databases, read_catalog, restrict, rows_per_relation, write_snapshot
 from dbatlas.streaming.backup_stream import run_backup_stream
@@ -220,6 +233,10 @@ def backup_gap_audit(spark: SparkSession, root: str) -> DataFrame:
     return backups.backup_gap_audit(_cat(spark, root), full_days=7, log_hours=24)
 
 
+def database_restore_plan(spark: SparkSession, root: str) -> DataFrame:
+    return backups.database_restore_plan(_cat(spark, root))
+
+
 def backup_duration_forecast(spark: SparkSession, root: str) -> DataFrame:
     return backups.backup_duration_forecast(_cat(spark, root))
 
@@ -246,6 +263,18 @@ def function_text_references(spark: SparkSession, root: str) -> DataFrame:
     return lineage.function_text_references(_cat(spark, root))
 
 
+def function_text_search_report(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.function_text_search_report(_cat(spark, root))
+
+
+def sensitive_column_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return exposure.sensitive_column_exposure(_cat(spark, root))
+
+
+def suggest_column_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    return desc.suggest_column_descriptions(_cat(spark, root))
+
+
 def transitive_dependents(spark: SparkSession, root: str) -> DataFrame:
     return graph.transitive_dependents(_cat(spark, root))
 
@@ -290,6 +319,23 @@ def approx_column_statistics(spark: SparkSession, root: str) -> DataFrame:
     return measure.approx_column_statistics(_tables(spark, root), lg_k=14)
 
 
+def suggest_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the plain tables that look like foreign keys, and the keys they fit."""
+    return keys.suggest_foreign_keys(_tables(spark, root))
+
+
+def catalog_from_table_folders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write a catalog of the plain tables, run the table list, the data dictionary and
+    the census on it (to ``<out>/listings``), and return the columns it holds."""
+    target = out or scratch_path(spark, "catalog")
+    cat = folder_catalog.write_folder_catalog(spark, root, _tables(spark, root), target)
+    listed = {"table_summary": listings.table_summary, "column_dictionary": listings.column_dictionary, "object_census": listings.object_census}
+    side_by_side(spark, [lambda name=name, make=make: make(cat).write.mode("overwrite").parquet(f"{target}/listings/{name}") for name, make in listed.items()])
+    columns = desc.with_description(cat.columns, desc.merged_descriptions(cat.properties), 1, "object_id", "column_id")
+    tables = cat.objects.select("db_id", "object_id", F.col("name").alias("table_name"))
+    return columns.join(tables, ["db_id", "object_id"]).select("table_name", "object_id", "column_id", "name", "type_name", "max_length", "is_nullable", "description")
+
+
 # Order dates split at the first instant of 1996 through 2001.
 ORDER_DATE_BOUNDS = [datetime.datetime(y, 1, 1) for y in range(1996, 2002)]
 

@@ -208,6 +208,13 @@ def function_text_references(cat: Catalog) -> DataFrame:
     return hits.join(described, ["db_id", "other_id"]).select("db_id", "function_id", "other_id", "schema_name", "name", "kind")
 
 
+def function_text_search_report(cat: Catalog) -> DataFrame:
+    """For every scalar function, how many modules mention it without a recorded reference."""
+    counts = function_text_references(cat).groupBy("db_id", "function_id").agg(F.count(F.lit(1)).alias("n_modules"))
+    functions = cat.objects.filter("type = 'FN'").select("db_id", F.col("object_id").alias("function_id"), "schema_name", "name")
+    return functions.join(counts, ["db_id", "function_id"], "left").withColumn("n_modules", F.coalesce("n_modules", F.lit(0).cast("bigint")))
+
+
 # Reference SQL (DuckDB dialect) stating what the dependency and text queries return.
 _EDGES_CTE = """
 WITH e AS (SELECT DISTINCT d.db_id, d.object_id, d.referenced_id FROM cat_dependencies d
@@ -277,3 +284,9 @@ WHERE f.type = 'FN' AND contains(lower(m.definition), lower(f.name))
   AND NOT EXISTS (SELECT 1 FROM cat_dependencies d WHERE d.db_id = f.db_id AND d.object_id = m.object_id
                   AND d.referenced_id = f.object_id)
 """
+
+FUNCTION_TEXT_SEARCH_REPORT_SQL = f"""
+SELECT f.db_id, f.object_id AS function_id, f.schema_name, f.name, count(r.other_id) AS n_modules
+FROM cat_objects f LEFT JOIN ({FUNCTION_TEXT_REFERENCES_SQL}) r ON r.db_id = f.db_id AND r.function_id = f.object_id
+WHERE f.type = 'FN' GROUP BY ALL
+"""

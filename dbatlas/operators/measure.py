@@ -17,24 +17,6 @@ from pyspark.sql import types as T
 from dbatlas.functions.literals import literal_rows
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Split an input read by fewer tasks than the cluster has cores.
-
-    A table stored as one large row group is read by a single task; spreading
-    its rows before a heavy aggregate lets every core take a share. Inputs
-    that already span many tasks are left alone, so large tables pay no
-    extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        files = len(df.inputFiles())
-    except Exception:
-        return df
-    if 0 < files * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
-
 def type_width(dt: T.DataType) -> int:
     """Declared byte width of a Spark type; -1 for variable-length types."""
     if isinstance(dt, (T.BooleanType, T.ByteType)):
@@ -71,7 +53,7 @@ def measure_table(name: str, df: DataFrame) -> DataFrame:
     row = F.lit(0).cast("bigint")
     for f in df.schema.fields:
         row = row + value_width(f.name, f.dataType)
-    agg = spread(df).select(row.alias("_w")).agg(
+    agg = df.select(row.alias("_w")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.max("_w").alias("_max"), F.sum("_w").alias("_sum")
     )
     return agg.select(
@@ -97,54 +79,51 @@ def measure_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union([measure_table(n, df) for n, df in tables.items()])
 
 
-def column_statistics(name: str, df: DataFrame, approximate: bool = False, lg_k: int = 14) -> DataFrame:
-    """Rows, nulls, distinct values, minimum and maximum of every column.
+def _range_ends(f: T.StructField) -> list[Column]:
+    """Minimum and maximum of a column as text; arrays and other nested types have none."""
+    if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        return [F.lit(None).cast("string").alias("min_value"), F.lit(None).cast("string").alias("max_value")]
+    c = F.col(f"`{f.name}`")
+    return [F.min(c).cast("string").alias("min_value"), F.max(c).cast("string").alias("max_value")]
+
 
-    Exact distinct counts deduplicate each column's values; the approximate
-    form merges one HyperLogLog sketch (2**lg_k buckets, about 0.8% standard
-    error at 14) per column and task over 64-bit hashes of the values, so no
-    values are shuffled and every column type is accepted. Minimum and maximum are in the type's own
-    order, written as Spark's cast to string; arrays get none.
+def column_statistics(name: str, df: DataFrame) -> DataFrame:
+    """Rows, nulls, exact distinct values, minimum and maximum of every column.
+
+    Each column is read alone and reduced to its distinct values in every task
+    before these are shuffled, so no row is copied for each of its columns.
+    Minimum and maximum are in the type's own order, written as Spark's cast to
+    string.
     """
-    df = spread(df)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
+    parts = []
+    for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
-        aggs.append(F.count(c).alias(f"_nn{i}"))
-        if approximate:
-            sketch = F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), lg_k)
-            aggs.append(F.hll_sketch_estimate(sketch).alias(f"_nd{i}"))
-        else:
-            aggs.append(F.count_distinct(c).alias(f"_nd{i}"))
-        if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            aggs.append(F.lit(None).cast("string").alias(f"_mn{i}"))
-            aggs.append(F.lit(None).cast("string").alias(f"_mx{i}"))
-        else:
-            aggs.append(F.min(c).cast("string").alias(f"_mn{i}"))
-            aggs.append(F.max(c).cast("string").alias(f"_mx{i}"))
-    row = df.agg(*aggs)
-    per_column = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                (F.col("_rows") - F.col(f"_nn{i}")).alias("n_null"),
-                F.col(f"_nd{i}").cast("bigint").alias("n_distinct"),
-                F.col(f"_mn{i}").alias("min_value"),
-                F.col(f"_mx{i}").alias("max_value"),
-            )
-            for i, f in enumerate(df.schema.fields)
-        ]
-    )
-    distinct_name = "n_distinct_approx" if approximate else "n_distinct"
-    return row.select(F.col("_rows").alias("n_rows"), F.explode(per_column).alias("s")).select(
-        F.lit(name).alias("table_name"),
-        "s.column_name",
-        F.col("n_rows").cast("bigint"),
-        F.col("s.n_null").cast("bigint").alias("n_null"),
-        F.col("s.n_distinct").alias(distinct_name),
-        "s.min_value",
-        "s.max_value",
-    )
+        values = df.select(c).groupBy(c).agg(F.count(F.lit(1)).alias("_rows_"))
+        n = lambda rows: F.coalesce(F.sum(rows), F.lit(0)).cast("bigint")
+        parts.append(values.agg(
+            F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), n(F.col("_rows_")).alias("n_rows"),
+            n(F.when(c.isNull(), F.col("_rows_"))).alias("n_null"), F.count(c).alias("n_distinct"), *_range_ends(f),
+        ))
+    return _union(parts)
+
+
+def approx_column_statistics_of(name: str, df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """As :func:`column_statistics`, with approximate distinct counts from one scan.
+
+    One HyperLogLog sketch (2**lg_k buckets, about 0.8% standard error at 14)
+    per column and task is merged over 64-bit hashes of the values, so no values
+    are shuffled and every column type is accepted.
+    """
+    per_column = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        sketch = F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), lg_k)
+        n = F.count(F.lit(1))
+        per_column.append(F.struct(
+            F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), n.alias("n_rows"), (n - F.count(c)).alias("n_null"),
+            F.hll_sketch_estimate(sketch).cast("bigint").alias("n_distinct_approx"), *_range_ends(f),
+        ))
+    return df.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
 
 
 def measure_column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -152,7 +131,7 @@ def measure_column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def approx_column_statistics(tables: Mapping[str, DataFrame], lg_k: int = 14) -> DataFrame:
-    return _union([column_statistics(n, df, approximate=True, lg_k=lg_k) for n, df in tables.items()])
+    return _union([approx_column_statistics_of(n, df, lg_k) for n, df in tables.items()])
 
 
 def measure_range_partitions(df: DataFrame, column: str, bounds: Sequence, sides: Sequence[str] = ("LEFT", "RIGHT")) -> DataFrame:
