@@ -8,6 +8,8 @@ much larger than the rest.
 
 from __future__ import annotations
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,85 +127,56 @@ def module_text_search(cat: Catalog, term: str = "getdate") -> DataFrame:
     )
 
 
-# Characters an identifier token is made of. A name made only of these can
-# occur in a text only inside one token, which makes the token index exact.
-TOKEN_PATTERN = r"[\p{L}\p{N}_@#$]+"
-NOT_TOKEN_CHAR = r"[^\p{L}\p{N}_@#$]"
+NAMES = 20_000  # function names that one automaton looks for
+TEXT = 16 << 20  # characters of module text that a task holds at a time
+
+
+def find_names(names: pa.Table, texts: pa.Table) -> pa.Table:
+    """Which of the lower-case ``names`` occur in which ``texts``, by one pass over each text."""
+    automaton, found = ahocorasick.Automaton(), set()
+    by_name: dict[str, list[int]] = {}
+    for name, function in zip(names["name"].to_pylist(), names["function_id"].to_pylist(), strict=True):
+        by_name.setdefault(name, []).append(function)
+    for name, functions in by_name.items():
+        automaton.add_word(name, functions)
+    if by_name and len(texts):
+        automaton.make_automaton()
+        for other, text in zip(texts["other_id"].to_pylist(), texts["text"].to_pylist(), strict=True):
+            found.update((function, other) for _, functions in automaton.iter(text) for function in functions)
+    db = (names["db_id"][0].as_py() if found else 0,)
+    return pa.table({"db_id": pa.array(db * len(found), pa.int64()), **{c: pa.array([f[i] for f in found], pa.int64()) for i, c in enumerate(("function_id", "other_id"))}})
 
 
 def function_text_references(cat: Catalog) -> DataFrame:
     """For each scalar function, other code modules whose text mentions its name
     (a literal substring, ignoring case) but that hold no recorded reference to it.
 
-    Comparing every function with every module of its database would be
-    quadratic, and one database may hold a third of all code. Instead each
-    module text is split into its distinct identifier tokens, and each distinct
-    token of a database into its substrings no longer than the longest probe
-    of that database. A probe is the name itself when it is made of identifier
-    characters, which then occurs in a text exactly when it equals one of those
-    substrings; for other names (blanks, brackets ...) the probe is the name's
-    longest identifier run, which every occurrence of the name contains, and
-    the candidates it finds are confirmed by a substring test on their text.
-    The match is thus an equi-join on (db_id, substring). Only a name without
-    any identifier character is tested against every text of its database.
+    The names of a database form blocks and its texts slices, both of bounded
+    size. Every slice meets every block once, and one automaton finds all names of
+    the block in a single pass over each text, so the work grows with the length of
+    the texts and not with the number of functions.
     """
     o = cat.objects
-    funcs = o.filter(F.col("type") == "FN").select("db_id", F.col("object_id").alias("function_id"), F.lower("name").alias("_name"))
     code = o.filter(F.col("type").isin(*CODE_TYPES)).select("db_id", "object_id", "schema_name", "name", F.col("type_desc").alias("kind"))
+    functions = o.filter((F.col("type") == "FN") & (F.length("name") > 0)).select("db_id", F.col("object_id").alias("function_id"), F.lower("name").alias("name"))
     texts = cat.modules.filter(F.col("definition").isNotNull()).join(code.select("db_id", "object_id"), ["db_id", "object_id"], "left_semi")
-    texts = texts.select("db_id", F.col("object_id").alias("other_id"), F.lower("definition").alias("_t"))
-
-    runs = F.regexp_extract_all(F.col("_name"), F.lit(TOKEN_PATTERN), 0)
-    longest = F.try_element_at(
-        F.array_sort(F.transform(runs, lambda r: F.struct((-F.length(r)).alias("k"), r.alias("r")))), F.lit(1)
-    )["r"]
-    funcs = funcs.withColumn("_exact", ~F.col("_name").rlike(NOT_TOKEN_CHAR) & (F.length("_name") > 0)).withColumn(
-        "_probe", F.when(F.col("_exact"), F.col("_name")).otherwise(longest)
-    )
-    probed = funcs.filter(F.col("_probe").isNotNull() & (F.length("_probe") > 0))
-    unprobed = funcs.join(probed.select("db_id", "function_id"), ["db_id", "function_id"], "left_anti")
+    texts = texts.select("db_id", F.col("object_id").alias("other_id"), F.lower("definition").alias("text"))
+
+    share = lambda total, most: F.greatest(F.ceil(total / most), F.lit(1)).cast("long")
+    blocks = functions.groupBy("db_id").agg(share(F.count(F.lit(1)), NAMES).alias("blocks"))
+    slices = texts.groupBy("db_id").agg(share(F.sum(F.length("text")), TEXT).alias("slices"))
+    grid = blocks.join(slices, "db_id")
+    part = lambda c, n: F.pmod(F.xxhash64(c), F.col(n))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    names = functions.join(grid, "db_id").select("db_id", "function_id", "name", part("function_id", "blocks").alias("block"), each("slices").alias("slice"))
+    pieces = texts.join(grid, "db_id").select("db_id", "other_id", "text", part("other_id", "slices").alias("slice"), each("blocks").alias("block"))
+    place = ["db_id", "block", "slice"]
+    hits = names.groupBy(*place).cogroup(pieces.groupBy(*place)).applyInArrow(find_names, "db_id long, function_id long, other_id long")
 
-    max_len = probed.groupBy("db_id").agg(F.max(F.length("_probe")).alias("_maxlen"))
-    module_tokens = texts.select(
-        "db_id", "other_id", F.explode(F.array_distinct(F.regexp_extract_all("_t", F.lit(TOKEN_PATTERN), 0))).alias("_tok")
-    )
-    # Tokens repeat across modules (keywords, column names), so substrings
-    # are generated once per distinct token of a database.
-    vocab = module_tokens.select("db_id", "_tok").distinct().join(max_len, "db_id")
-    # All substrings of each token up to the longest probe: start positions
-    # 1..len, lengths 1..min(maxlen, len - start + 1).
-    subs = (
-        vocab.select("db_id", "_tok", "_maxlen", F.explode(F.sequence(F.lit(1), F.length("_tok"))).alias("_start"))
-        .select(
-            "db_id", "_tok", "_start",
-            F.explode(F.sequence(F.lit(1), F.least(F.col("_maxlen"), F.length("_tok") - F.col("_start") + 1))).alias("_len"),
-        )
-        .select("db_id", "_tok", F.substring("_tok", F.col("_start"), F.col("_len")).alias("_probe"))
-    )
-    matched_tokens = subs.join(probed.select("db_id", "_probe", "function_id", "_exact"), ["db_id", "_probe"]).select(
-        "db_id", "_tok", "function_id", "_exact"
-    ).distinct()
-    found = matched_tokens.join(module_tokens, ["db_id", "_tok"]).groupBy("db_id", "function_id", "other_id").agg(
-        F.max("_exact").alias("_exact")
-    )
-    exact = found.filter("_exact").select("db_id", "function_id", "other_id")
-    confirmed = (
-        found.filter(~F.col("_exact"))
-        .join(funcs.select("db_id", "function_id", "_name"), ["db_id", "function_id"])
-        .join(texts, ["db_id", "other_id"])
-        .filter(F.col("_t").contains(F.col("_name")))
-        .select("db_id", "function_id", "other_id")
-    )
-    scanned = (
-        texts.join(unprobed.filter(F.length("_name") > 0), "db_id")
-        .filter(F.col("_t").contains(F.col("_name")))
-        .select("db_id", "function_id", "other_id")
-    )
-    hits = exact.unionByName(confirmed).unionByName(scanned).distinct().filter(F.col("function_id") != F.col("other_id"))
     known = cat.dependencies.filter(F.col("referenced_id").isNotNull()).select(
         "db_id", F.col("object_id").alias("other_id"), F.col("referenced_id").alias("function_id")
     )
-    hits = hits.join(known, ["db_id", "other_id", "function_id"], "left_anti")
+    hits = hits.filter("function_id <> other_id").join(known, ["db_id", "other_id", "function_id"], "left_anti")
     described = code.withColumnRenamed("object_id", "other_id")
     return hits.join(described, ["db_id", "other_id"]).select("db_id", "function_id", "other_id", "schema_name", "name", "kind")
 

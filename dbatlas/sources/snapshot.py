@@ -9,6 +9,8 @@ missing column reads as a typed null.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,11 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from dbatlas.session import side_by_side
+from dbatlas.sources import versions
+
+SNAPSHOT = "snapshot"  # the one part of a snapshot's versions
+
 
 def _schema(spec: str) -> StructType:
     kinds = {
@@ -201,7 +208,9 @@ def read_relation(spark: SparkSession, root: str, relation: str, fmt: str = "par
 
 
 def read_catalog(spark: SparkSession, root: str, fmt: str = "parquet") -> Catalog:
-    """All relations of the snapshot under ``root``, unfiltered and lazy."""
+    """All relations of the snapshot under ``root``, unfiltered and lazy; the newest
+    version if :func:`write_snapshot` wrote it."""
+    root = versions.current(spark, root).get(SNAPSHOT, root)
     return Catalog(lambda relation: read_relation(spark, root, relation, fmt))
 
 
@@ -287,15 +296,24 @@ def rows_per_relation(cat: Catalog, chosen: DataFrame) -> DataFrame:
     return out
 
 
-def write_snapshot(cat: Catalog, path: str, mode: str = "overwrite") -> None:
-    """Write every relation under ``path``, partitioned by ``db_id`` where it has one.
+def write_snapshot(cat: Catalog, path: str) -> None:
+    """Write every relation, optional ones included, as the new version of the snapshot under ``path``.
 
-    Partitioning by database lets later runs that choose a few databases prune
-    whole folders instead of scanning the fleet. Overwrite is dynamic, so
-    writing some databases replaces only their folders.
+    Relations are partitioned by ``db_id`` where they have one, so runs that choose
+    a few databases skip the others' folders. Rows are brought together by
+    database first, huge ones in several parts, so there are few small files. The
+    version before stays in force until all relations are written.
     """
-    for relation, frame in cat.relations().items():
-        writer = frame.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        if "db_id" in frame.columns:
-            writer = writer.partitionBy("db_id")
-        writer.parquet(f"{path.rstrip('/')}/{relation}.parquet")
+    frames = cat.relations() | {cat.relation_of(a): f for a in cat.OPTIONAL if (f := cat.optional(a)) is not None}
+    spark = cat.databases.sparkSession
+
+    def write(folder: str) -> None:
+        def one(relation: str, frame: DataFrame) -> None:
+            if "db_id" in frame.columns:
+                frame.hint("rebalance", "db_id").write.partitionBy("db_id").parquet(f"{folder}/{relation}.parquet")
+            else:
+                frame.write.parquet(f"{folder}/{relation}.parquet")
+
+        side_by_side(spark, [partial(one, *item) for item in frames.items()])
+
+    versions.publish(spark, path, [SNAPSHOT], write)

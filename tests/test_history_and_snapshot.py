@@ -6,11 +6,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dbatlas import jobs
 from dbatlas.operators import backups
-from dbatlas.sources.snapshot import UnknownDatabaseError, load_snapshot, read_catalog, write_snapshot
+from dbatlas.sources import versions
+from dbatlas.sources.snapshot import Catalog, UnknownDatabaseError, load_snapshot, read_catalog, write_snapshot
 from dbatlas.streaming.backup_stream import run_backup_stream
 
 from .conftest import assert_same_rows, duck
@@ -39,6 +41,41 @@ def test_merge_in_slices_any_order_and_again(spark, odd):
     assert_same_rows(out, duck(odd), HISTORY_SQL)
 
 
+def stop(*_):
+    raise InterruptedError("stopped for the test")
+
+
+@pytest.mark.parametrize("where", ["put_in_force", "entries"])
+def test_a_stopped_merge_changes_nothing_and_can_run_again(spark, odd, tmp_path, monkeypatch, where):
+    history, target = read_catalog(spark, odd).backups, str(tmp_path)
+    half = history.filter("backup_set_id % 2 = 0")
+    before = sorted(backups.merge_backup_history(half, target, buckets=3).collect())
+    with monkeypatch.context() as m:
+        if where == "put_in_force":
+            m.setattr(versions, where, stop)
+        else:  # the new files themselves can't be written
+            m.setattr(DataFrameWriter, "partitionBy", stop)
+        with pytest.raises(InterruptedError):
+            backups.merge_backup_history(history, target, buckets=3)
+    assert sorted(backups.read_history(spark, target).collect()) == before
+    assert_same_rows(backups.merge_backup_history(history, target, buckets=3), duck(odd), HISTORY_SQL)
+
+
+def test_a_stopped_load_leaves_the_old_snapshot(spark, sf001, tmp_path, monkeypatch):
+    target = str(tmp_path)
+    write_snapshot(load_snapshot(spark, sf001, ["CoreLedger"]), target)
+    with monkeypatch.context() as m:
+        m.setattr(versions, "put_in_force", stop)
+        with pytest.raises(InterruptedError):
+            write_snapshot(read_catalog(spark, sf001), target)
+    assert [r.db_id for r in read_catalog(spark, target).databases.collect()] == [5]
+    write_snapshot(read_catalog(spark, sf001), target)
+    back, con = read_catalog(spark, target), duck(sf001)
+    for attribute in Catalog.ATTRIBUTES + Catalog.OPTIONAL:  # all sixteen relations
+        relation = Catalog.relation_of(attribute)
+        assert getattr(back, attribute).count() == con.execute(f"SELECT count(*) FROM {relation}").fetchone()[0], relation
+
+
 def test_stream_restart_continues_without_double_counting(spark, odd):
     # The history is cut into files that arrive in two rounds, with copies
     # and late rows spread over both.
