@@ -24,6 +24,8 @@ from dbatlas.operators import (
     lineage,
     listings,
     measure,
+    migration,
+    search,
     settings,
     similarity,
     storage,
@@ -442,6 +444,18 @@ def object_documentation(spark: SparkSession, root: str, out: str | None = None)
     return report.object_documentation(_cat(spark, root), out or scratch_path(spark, "object-documentation"))
 
 
+def spark_table_definitions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each table as a Spark table definition, and a script per database that creates them."""
+    return migration.spark_table_definitions(_cat(spark, root), out or scratch_path(spark, "scripts"))
+
+
+def documentation_search_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the word index of the whole fleet's documentation and return it; see ``search.look_up``."""
+    path = out or scratch_path(spark, "index")
+    search.write_index(_cat(spark, root), path)
+    return search.read_index(spark, path)
+
+
 def document_table_folders(
     spark: SparkSession, root: str, out: str | None = None, constraints: list[measure.Constraint] | None = None
 ) -> DataFrame:

@@ -120,8 +120,7 @@ def dependency_cycles(cat: Catalog) -> DataFrame:
 
     Only nodes that both reach a cycle and are reached from one can be on a
     cycle; peeling levels in both directions leaves that core, usually a
-    small part of the graph. Within the core, two nodes share a component
-    when each reaches the other.
+    small part of the graph.
     """
     edges = _cut(dependency_edges(cat))
     nodes = edges.select("db_id", F.col("src").alias("object_id")).unionByName(
@@ -139,17 +138,49 @@ def dependency_cycles(cat: Catalog) -> DataFrame:
     rev = down_edges.select("db_id", F.col("dst").alias("src"), F.col("src").alias("dst"))
     core = _cut(_peel(rev, down).filter(F.col("level").isNull()).select("db_id", "object_id"))
     core_edges = within(down_edges, core)
-    reach = shortest_paths(core_edges).select("db_id", "start", "node")
-    mutual = reach.join(
-        reach.select("db_id", F.col("node").alias("start"), F.col("start").alias("node")), ["db_id", "start", "node"]
-    )
-    comps = mutual.groupBy("db_id", "start").agg(F.min("node").alias("_m"), F.count(F.lit(1)).alias("_n"))
-    return comps.select(
-        "db_id",
-        F.col("start").alias("object_id"),
-        F.least("_m", "start").alias("component_id"),
-        (F.col("_n") + 1).cast("bigint").alias("component_size"),
-    )
+    comps = _cut(_components(_cut(core_edges)))
+    sizes = comps.groupBy("db_id", "component_id").agg(F.count(F.lit(1)).alias("component_size")).filter("component_size > 1")
+    return comps.join(sizes, ["db_id", "component_id"]).select("db_id", "object_id", "component_id", "component_size")
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    """(db_id, object_id, component_id) of every node: the smallest node that it reaches
+    and that reaches it.
+
+    Each round spreads to every node the smallest node upstream of it, itself
+    included. Those whose smallest node is themselves found a component: the nodes
+    of their territory that also reach them. These are done, and the rest goes into
+    the next round. No pairs of nodes are ever formed.
+    """
+    done = None
+    while not edges.isEmpty():
+        nodes = edges.select("db_id", F.col("src").alias("node")).unionByName(edges.select("db_id", F.col("dst").alias("node"))).distinct()
+        colours = _spread_least(edges, nodes.withColumn("colour", F.col("node")))
+        of = lambda end: colours.select("db_id", F.col("node").alias(end), F.col("colour").alias(f"_{end}"))
+        inner = _cut(edges.join(of("src"), ["db_id", "src"]).join(of("dst"), ["db_id", "dst"]).filter("_src = _dst").select("db_id", "src", "dst"))
+        found = new = _cut(colours.filter("node = colour"))
+        while not new.isEmpty():
+            back = new.withColumnRenamed("node", "dst").join(inner, ["db_id", "dst"]).select("db_id", F.col("src").alias("node"), "colour").distinct()
+            new = _cut(back.join(found, ["db_id", "node"], "left_anti"))
+            found = found.unionByName(new)
+        found = found.select("db_id", F.col("node").alias("object_id"), F.col("colour").alias("component_id"))
+        done = found if done is None else done.unionByName(found)
+        left = lambda end: found.select("db_id", F.col("object_id").alias(end))
+        edges = _cut(inner.join(left("src"), ["db_id", "src"], "left_anti").join(left("dst"), ["db_id", "dst"], "left_anti"))
+    empty = edges.select("db_id", F.col("src").alias("object_id"), F.col("dst").alias("component_id"))
+    return done if done is not None else empty
+
+
+def _spread_least(edges: DataFrame, colours: DataFrame) -> DataFrame:
+    """Lower each node's colour to the smallest among the nodes that reach it."""
+    colours = _cut(colours)
+    while True:
+        passed = edges.join(colours.withColumnRenamed("node", "src"), ["db_id", "src"]).groupBy("db_id", F.col("dst").alias("node")).agg(F.min("colour").alias("_new"))
+        lower = colours.join(passed, ["db_id", "node"], "left").select("db_id", "node", F.least("colour", "_new").alias("colour"), (F.col("_new") < F.col("colour")).alias("_changed"))
+        lower = _cut(lower)
+        colours = lower.drop("_changed")
+        if lower.filter("_changed").isEmpty():
+            return colours
 
 
 def effective_role_membership(cat: Catalog) -> DataFrame:

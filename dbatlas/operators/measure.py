@@ -196,8 +196,8 @@ def constraint_violations(c: Constraint, tables: Mapping[str, DataFrame]) -> Dat
     """Rows checked and rows breaking one declared constraint.
 
     Keys: a row breaks a primary key when a key part is null or its key occurs
-    on more than one row (every such row counts); a unique key ignores rows
-    with a null part. Foreign key: a row with no null part and no parent row.
+    on more than one row (every such row counts); for a unique key nulls are
+    values like any other, equal to each other. Foreign key: a row with no null part and no parent row.
     Check: a row where the condition is false; null passes. Rows are first
     counted per key value, so a hot key travels the shuffle as one row.
     """
@@ -207,7 +207,7 @@ def constraint_violations(c: Constraint, tables: Mapping[str, DataFrame]) -> Dat
         any_null = F.greatest(*[k.isNull() for k in keys]) if len(keys) > 1 else keys[0].isNull()
         per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_null", any_null)
         bad = F.col("_n") > 1
-        bad = (bad | F.col("_null")) if c.kind == "PK" else (bad & ~F.col("_null"))
+        bad = (bad | F.col("_null")) if c.kind == "PK" else bad
         out = per_key.agg(F.sum("_n").alias("n_checked"), F.sum(F.when(bad, F.col("_n")).otherwise(F.lit(0))).alias("n_violations"))
     elif c.kind == "FK":
         names = [f"_k{i}" for i in range(len(c.columns))]

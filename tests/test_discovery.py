@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dbatlas import jobs
-from dbatlas.operators import backups, descriptions, exposure, folder_catalog, keys, lineage, listings
+from dbatlas.operators import backups, descriptions, exposure, folder_catalog, keys, lineage, listings, migration, search
 from dbatlas.sources.snapshot import read_catalog
 
 from .conftest import assert_same_rows, duck
@@ -21,6 +21,8 @@ SQL = {
     "database_restore_plan": backups.DATABASE_RESTORE_PLAN_SQL,
     "suggest_column_descriptions": descriptions.SUGGEST_COLUMN_DESCRIPTIONS_SQL,
     "function_text_search_report": lineage.FUNCTION_TEXT_SEARCH_REPORT_SQL,
+    "spark_table_definitions": migration.SPARK_TABLE_DEFINITIONS_SQL,
+    "documentation_search_index": search.DOCUMENTATION_SEARCH_INDEX_SQL,
 }
 INTEGERS = ("TINYINT", "SMALLINT", "INTEGER", "BIGINT")
 
@@ -127,3 +129,37 @@ def test_folder_catalog_keeps_declarations(spark, tmp_path):
     tables = {n: spark.read.parquet(f"{root}/{n}.parquet") for n in ("one", "two")}
     with pytest.raises(ValueError, match="same id: one, two"):
         folder_catalog.catalog_of_tables(spark, root, tables, identify=lambda name: F.length(name))
+
+
+def test_scripts_are_valid_and_keep_comments(spark, tmp_path):
+    # Made-up names and descriptions full of quotes and line ends.
+    text = "it's a \\ \"test\";\n`end`"
+    cat = catalog(
+        spark,
+        objects=[{"db_id": 1, "object_id": 1, "type": "U", "schema_name": "my schema", "name": "odd ` table"}, {"db_id": 1, "object_id": 2, "type": "U", "schema_name": "s", "name": "none"}],
+        columns=[{"db_id": 1, "object_id": 1, "column_id": i, "name": n, "base_type_name": t, "precision": 9, "scale": 2, "is_nullable": i > 1} for i, n, t in ((2, "b`", "Numeric"), (1, "a b", "xml"))],
+        properties=[{"db_id": 1, "class": 1, "major_id": 1, "minor_id": m, "name": "MS_Description", "value": text} for m in (0, 2)],
+    )
+    got = {r.name: r.definition for r in migration.spark_table_definitions(cat, str(tmp_path)).collect()}
+    assert got == {"odd ` table": "`a b` STRING NOT NULL, `b``` DECIMAL(9,2)", "none": ""}
+    lines = (tmp_path / "db_id=1" / "tables.sql").read_text().splitlines()
+    assert [line.split("`")[0] for line in lines] == ["CREATE SCHEMA IF NOT EXISTS "] * 2 + ["CREATE TABLE "] * 2
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    plan = parser.parsePlan(lines[2].removesuffix(";"))
+    assert plan.tableSpec().comment().get() == text
+
+
+def test_words_are_looked_up_in_the_written_index(spark, sf001, tmp_path):
+    path = str(tmp_path / "index")
+    rows = jobs.documentation_search_index(spark, sf001, out=path).collect()
+    terms = sorted({r.term for r in rows})
+    word, other = terms[len(terms) // 2], next(r.term for r in rows if r.part == "source")
+    for words in ([word.upper()], [other, word], [other]):
+        want: dict = {}
+        for r in rows:
+            if r.term in {w.lower() for w in words}:
+                want.setdefault((r.db_id, r.object_id), []).append((r.term, r.n_hits))
+        want = {k: sum(n for _, n in v) for k, v in want.items() if len({t for t, _ in v}) == len(set(words))}
+        assert {(r.db_id, r.object_id): r.n_hits for r in search.look_up(spark, path, *words).collect()} == want
+    plan = search.look_up(spark, path, word)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(term" in plan or "EqualTo(term" in plan
