@@ -65,8 +65,11 @@ def reach(x: np.ndarray, books: list[np.ndarray], cosine: float, recall: float)
     return float(np.quantile(far, recall)) + 1e-9
 
 
-def matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<f8").reshape(len(column), -1)
+def unit(v: np.ndarray, length: int) -> np.ndarray:
+    """Rows of length 1 in double precision, padded to an even number of columns."""
+    v = v.astype(np.float64).reshape(-1, length)
+    v = np.pad(v / np.abs(v).max(1)[:, None], ((0, 0), (0, length % 2)))
+    return v / np.linalg.norm(v, axis=1)[:, None]
 
 
 def forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
@@ -96,7 +99,9 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9, recall: float = REC
     link with nothing; vectors of different length never link. Equal vectors are
     compared once and counted together.
     """
-    value = F.transform("embedding", lambda x: x.cast("double"))
+    # Whole numbers and decimals become doubles; floats stay as they are until they are compared.
+    kind = embeddings.schema["embedding"].dataType.elementType.simpleString()
+    value = F.col("embedding").cast("array<float>" if kind == "float" else "array<double>")
     fit = F.coalesce(F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))) & F.exists("embedding", lambda x: x != 0), F.lit(False))
     rows = stored(embeddings.select("vec_id", F.when(fit, value).alias("v")), "vectors")
     same = stored(rows.filter("v is not null").groupBy("v").agg(F.min("vec_id").alias("first"), F.count("*").alias("n")), "distinct")
@@ -121,51 +126,82 @@ def links_of_length(same: DataFrame, length: int, cosine: float, recall: float)
     """(a, b, n): with n > 0, vector a has n links in one block; with n = 0, an edge that connects a and b."""
     total = same.count()
     sample = same.select("v").orderBy(F.xxhash64("v")).limit(SAMPLE).toPandas()["v"]
-    x = np.array(sample.tolist(), np.float64)
-    x = np.pad(x / np.abs(x).max(1)[:, None], ((0, 0), (0, length % 2)))
-    x /= np.linalg.norm(x, axis=1)[:, None]
+    x = unit(np.array(sample.tolist(), np.float64), length)
     half = x.shape[1] // 2
     k = min(1024, max(1, round(math.sqrt(total) / 4)))
     books = [codebook(x[:, :half], k), codebook(x[:, half:], k)]
     limit = reach(x, books, cosine, recall)
 
+    size = len(books[1])
+    kind = "<f4" if same.schema["v"].dataType.elementType.simpleString() == "float" else "<f8"
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, BLOCK):
                 b = whole.slice(at, BLOCK)
-                v = b.column("v").flatten().to_numpy(zero_copy_only=False).reshape(b.num_rows, -1)
-                v = np.pad(v / np.abs(v).max(1)[:, None], ((0, 0), (0, length % 2)))
-                v /= np.linalg.norm(v, axis=1)[:, None]
+                raw = b.column("v").flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(b.num_rows, -1)
+                v = unit(raw, length)
                 (one, near), (two, close) = borders(v[:, :half], books[0]), borders(v[:, half:], books[1])
-                size, cells = len(books[1]), []
+                cells = []
                 for p, q in zip(near, close, strict=True):
                     first, second = np.flatnonzero(p <= limit), np.flatnonzero(q <= limit)
                     i, j = np.nonzero(p[first][:, None] + q[second] <= limit)
-                    cells.append(first[i] * size + second[j])
+                    cells.append((first[i] * size + second[j]).astype(np.int32))
                 yield pa.record_batch(
-                    [b.column("first"), b.column("n"), pa.array([r.tobytes() for r in v], pa.binary()), pa.array(one * size + two, pa.int64()), pa.array(cells, pa.list_(pa.int64()))],
+                    [b.column("first"), b.column("n"), pa.array([r.tobytes() for r in raw], pa.binary()), pa.array((one * size + two).astype(np.int32)), pa.array(cells, pa.list_(pa.int32()))],
                     ["id", "n", "v", "cell", "visits"],
                 )
 
-    placed = stored(same.select("first", "n", "v").mapInArrow(place, "id long, n long, v binary, cell long, visits array<long>"), "cells")
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    row = F.collect_list(F.struct("id", "n", "v"))
-    members = placed.join(sizes, "cell").groupBy("cell", F.pmod(F.xxhash64("id"), "parts").alias("part")).agg(row.alias("members"))
-    visits = placed.select("id", "n", "v", F.explode("visits").alias("cell")).join(sizes, "cell")
-    crowd = visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("crowds"))
-    guests = visits.join(crowd, "cell").groupBy("cell", F.pmod(F.xxhash64("id", F.lit(1)), "crowds").alias("crowd")).agg(row.alias("guests"))
+    placed = stored(same.select("first", "n", "v").mapInArrow(place, "id long, n long, v binary, cell int, visits array<int>"), "cells")
+    row_of = lambda cell: F.floor(cell / size).cast("int")
+    members = placed.withColumn("row", row_of(F.col("cell")))
+    # A vector goes once to each row of the grid, with the cells that it visits there.
+    rows = F.array_distinct(F.transform("visits", row_of))
+    guests = placed.select("id", "n", "v", "cell", "visits", F.explode(rows).alias("row"))
+    guests = guests.withColumn("visits", F.filter("visits", lambda c: row_of(c) == F.col("row")))
+
+    def blocks(vectors: DataFrame, name: str) -> DataFrame:
+        """The vectors of each row of the grid in arrays of about BLOCK."""
+        parts = vectors.groupBy("row").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+        part = F.pmod(F.xxhash64("id", F.lit(name)), "parts").alias("part")
+        return vectors.join(parts, "row").groupBy("row", part).agg(F.collect_list(F.struct("id", "n", "v", "cell", "visits")).alias(name)).drop("part")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for r in range(b.num_rows):
-                (ids, _, left), (others, n, right) = ([b.column(c)[r].values.field(i) for i in range(3)] for c in ("guests", "members"))
-                ids, others = ids.to_numpy(), others.to_numpy()
-                linked = matrix(left) @ matrix(right).T >= cosine
-                linked &= ids[:, None] != others
-                counts = linked @ n.to_numpy()
-                some = np.flatnonzero(counts)
-                edges = np.array(forest(linked, ids, others), np.int64).reshape(-1, 2)
-                a, c = np.concatenate([ids[some], edges[:, 0]]), np.concatenate([ids[some], edges[:, 1]])
-                yield pa.record_batch([pa.array(a), pa.array(c), pa.array(np.concatenate([counts[some], np.zeros(len(edges), np.int64)]))], ["a", "b", "n"])
-
-    return guests.join(members, "cell").select("guests", "members").mapInArrow(compare, "a long, b long, n long")
+                found = links_between(*(block(b.column(c)[r].values) for c in ("guests", "members")))
+                yield pa.record_batch([pa.array(c) for c in found], ["a", "b", "n"])
+
+    def block(rows: pa.StructArray) -> tuple:
+        ids, n, v, cell, visits = (rows.field(i) for i in range(5))
+        raw = np.frombuffer(b"".join(v.to_pylist()), kind)
+        at = np.repeat(np.arange(len(rows)), visits.value_lengths().to_numpy())
+        return ids.to_numpy(), n.to_numpy(), unit(raw, length), cell.to_numpy(), at, visits.flatten().to_numpy()
+
+    def links_between(guests: tuple, members: tuple) -> list[np.ndarray]:
+        ids, n, left, home, visitor, visited = guests
+        others, m, right, cell, host, seen = members
+        counts, back, edges = np.zeros(len(ids), np.int64), np.zeros(len(others), np.int64), []
+        order = np.argsort(visited, kind="stable")
+        visitor, visited = visitor[order], visited[order]
+        # Cells that a member visits, to tell which links it will find by itself.
+        width = size * len(books[0])
+        own = np.sort(host.astype(np.int64) * width + seen)
+        for c in np.unique(cell):
+            g = visitor[np.searchsorted(visited, c) : np.searchsorted(visited, c, "right")]
+            h = np.flatnonzero(cell == c)
+            linked = (left[g] @ right[h].T >= cosine) & (ids[g][:, None] != others[h])
+            i, j = np.nonzero(linked)
+            if len(i):
+                i_all, j_all = g[i], h[j]
+                np.add.at(counts, i_all, m[j_all])
+                wanted = j_all.astype(np.int64) * width + home[i_all]
+                missed = own[np.minimum(np.searchsorted(own, wanted), len(own) - 1)] != wanted
+                np.add.at(back, j_all[missed], n[i_all[missed]])
+                edges += forest(linked, ids[g], others[h])
+        edges = np.array(edges, np.int64).reshape(-1, 2)
+        some, more = np.flatnonzero(counts), np.flatnonzero(back)
+        a = np.concatenate([ids[some], others[more], edges[:, 0]])
+        return [a, np.concatenate([ids[some], others[more], edges[:, 1]]), np.concatenate([counts[some], back[more], np.zeros(len(edges), np.int64)])]
+
+    return blocks(guests, "guests").join(blocks(members, "members"), "row").select("guests", "members").mapInArrow(compare, "a long, b long, n long")

@@ -242,3 +242,24 @@ def test_secrets_and_their_places(spark):
     assert clean[2] == "[SECRET]" and [clean[i] for i in range(3, len(texts))] == ODD
 
 
+
+
+def test_links_found_from_one_side_count_for_both(spark):
+    """Pairs at the least cosine: whoever finds the other, both have the link."""
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(4000, 16))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    noise = rng.normal(size=x.shape)
+    noise -= (noise * x).sum(1)[:, None] * x
+    noise /= np.linalg.norm(noise, axis=1)[:, None]
+    y = 0.9001 * x + np.sqrt(1 - 0.9001**2) * noise
+    rows = [(i, v) for i, v in enumerate(np.concatenate([x, y]).tolist())]
+    got = {r.vec_id: r for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), recall=0.9).collect()}
+    u = np.concatenate([x, y])
+    u /= np.linalg.norm(u, axis=1)[:, None]
+    others = (u @ u.T >= 0.9).sum(1) - 1
+    alone = [i for i in range(4000) if others[i] == others[4000 + i] == 1]
+    assert len(alone) > 1000
+    assert all(got[i].n_links == got[4000 + i].n_links for i in alone)
+    assert sum(got[i].n_links for i in alone) > 0.9 * len(alone)
+    assert all(got[4000 + i].component_id == (i if got[i].n_links else 4000 + i) for i in alone)
