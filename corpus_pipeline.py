@@ -34,7 +34,7 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, their credentials replaced by a mark."""
-    return secrets.redact(secrets.find_secrets(docs)).select(docs.columns)
+    return secrets.redact(docs).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

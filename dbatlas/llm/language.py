@@ -9,13 +9,13 @@ greatest cosine with the text's is predicted.
 from __future__ import annotations
 
 import math
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ SIZE = 2048
 RUN = 3
 KEPT_RUNS = 100_000  # runs whose products with the languages a task remembers before it starts anew
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 
 
 @lru_cache(100_000)

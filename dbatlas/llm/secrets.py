@@ -50,13 +50,23 @@ def near(one: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] <= one["end"] + SCOPE) & (o["end"] >= one["start"] - SCOPE))
 
 
-def find_secrets(documents: DataFrame) -> DataFrame:
+def unused(name: str, documents: DataFrame) -> str:
+    """``name``, or one like it that no column of the documents has in any case."""
+    taken = {c.lower() for c in documents.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def find_secrets(documents: DataFrame, base_name: str = "base_spans", all_name: str = "secret_spans") -> DataFrame:
     """All columns of the documents, and ``base_spans`` and ``secret_spans``:
     arrays of (start, rank, end, kind) ordered by start and kind.
 
     base_spans holds assignments, access identifiers and hexadecimal keys;
     secret_spans adds weak keys near an access identifier, and endpoints near
-    both an identifier and a key. A null text has no spans.
+    both an identifier and a key. A null text has no spans; every row has its own,
+    repeated rows too. Columns of the documents with these names are replaced, so
+    give others to keep them.
     """
     text = F.coalesce("text", F.lit(""))
     parts = F.struct(
@@ -64,16 +74,17 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         spans(text, "access", ACCESS, 0, 20).alias("access"),
         spans(text, "hex", HEX).alias("hex"),
     )
-    rows = documents.withColumn("_parts", parts)
-    base = F.array_sort(F.concat("_parts.assign", "_parts.access", "_parts.hex"))
-    ids = F.col("_parts.access")
+    found, keys = unused("_parts", documents), unused("_keys", documents)
+    rows = documents.withColumn(found, parts)
+    base = F.array_sort(F.concat(f"{found}.assign", f"{found}.access", f"{found}.hex"))
+    ids = F.col(f"{found}.access")
     none = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string>>)")
     linked = F.size(ids) > 0
-    rows = rows.withColumn("_keys", F.when(linked, F.filter(spans(text, "key", KEY), lambda k: near(k, ids))).otherwise(none))
-    secrets = F.concat("_parts.assign", "_keys")
+    rows = rows.withColumn(keys, F.when(linked, F.filter(spans(text, "key", KEY), lambda k: near(k, ids))).otherwise(none))
+    secrets = F.concat(f"{found}.assign", keys)
     ends = F.when(linked, F.filter(spans(text, "endpoint", ENDPOINT), lambda e: near(e, ids) & near(e, secrets))).otherwise(none)
-    rows = rows.withColumn("base_spans", base).withColumn("secret_spans", F.array_sort(F.concat("base_spans", "_keys", ends)))
-    return rows.drop("_parts", "_keys")
+    rows = rows.withColumn(base_name, base).withColumn(all_name, F.array_sort(F.concat(base_name, keys, ends)))
+    return rows.drop(found, keys)
 
 
 def listed(found: Column) -> Column:
@@ -81,8 +92,10 @@ def listed(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def redact(found: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """The documents with every span replaced by ``mark``; overlapping spans become one mark."""
+def redact(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
+    """The documents with every credential replaced by ``mark``; overlapping ones become one mark."""
+    base, spans_name = unused("base_spans", documents), unused("secret_spans", documents)
+    found = find_secrets(documents, base, spans_name)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(acc: Column, s: Column) -> Column:
@@ -90,5 +103,5 @@ def redact(found: DataFrame, mark: str = "[SECRET]") -> DataFrame:
         out = F.when(s["start"] >= acc["at"], F.concat(acc["out"], gap, F.lit(mark))).otherwise(acc["out"])
         return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), out.alias("out"))
 
-    clean = F.aggregate("secret_spans", start, step, lambda acc: F.concat(acc["out"], F.substring("text", acc["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("secret_spans") > 0, clean).otherwise(F.col("text"))).drop("base_spans", "secret_spans")
+    clean = F.aggregate(spans_name, start, step, lambda acc: F.concat(acc["out"], F.substring("text", acc["at"] + 1, F.length("text"))))
+    return found.withColumn("text", F.when(F.size(spans_name) > 0, clean).otherwise(F.col("text"))).drop(base, spans_name)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from dbatlas.llm.bytepairs import encoder
 from dbatlas.llm.chat import default_tokenizer
@@ -52,11 +53,12 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence: the parting of each plane undone, lowest first."""
-        out = np.zeros(self.n, np.uint32)
+        kind = np.uint16 if len(self.bits) <= 16 else np.uint32
+        out = np.zeros(self.n, kind)
         for digit, (bits, zeros) in enumerate(zip(reversed(self.bits), reversed(self.zeros), strict=True)):
             one, parted = bits.view(bool), out
             out = np.empty_like(parted)
-            out[~one], out[one] = parted[:zeros], parted[zeros:] | np.uint32(1 << digit)
+            out[~one], out[one] = parted[:zeros], parted[zeros:] | kind(1 << digit)
         return out
 
     def access(self, at: np.ndarray) -> np.ndarray:
@@ -97,14 +99,17 @@ def write_shards(documents: DataFrame, path: str, tokenizer_path: str | None = N
     """Encode every text (null: empty), append ``end_id`` and write the ids to
     ``path`` in ascending order of doc_id; repeated ids keep all their rows."""
     model = tokenizer_path or default_tokenizer()
+    # Two bytes an id do for most vocabularies.
+    kind = "<u2" if max(Tokenizer.from_file(model).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, end = encoder(model), np.array([end_id], "<u4").tobytes()
         for b in batches:
-            ids = [coder.encode(t) + end for t in b.column("text").to_pylist()]
+            ids = [np.frombuffer(coder.encode(t) + end, "<u4").astype(kind).tobytes() for t in b.column("text").to_pylist()]
             yield pa.record_batch([b.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # encoding is over: its units would only take up memory
         part, shard, docs, held, n = TaskContext.get().partitionId(), 0, [], [], 0
 
         def row() -> pa.RecordBatch:
@@ -117,7 +122,7 @@ def write_shards(documents: DataFrame, path: str, tokenizer_path: str | None = N
         for b in batches:
             for doc, ids in zip(b.column("doc_id").to_pylist(), b.column("ids"), strict=True):
                 docs.append(doc)
-                held.append(np.frombuffer(ids.as_buffer(), "<u4"))
+                held.append(np.frombuffer(ids.as_buffer(), kind))
                 n += len(held[-1])
                 if n >= SHARD_TOKENS:
                     yield row()

@@ -237,8 +237,11 @@ def test_secrets_and_their_places(spark):
     assert got[0] == [("assign", "Password: hunter22"), ("assign", "api-key='short'")][:1] + [("access", ID), ("key", KEY), ("endpoint", "https://store.example:90"), ("hex", "0123456789abcdef" * 2)]
     assert got[1] == [] and [k for k, _ in got[2]] == ["assign", "hex"]
     assert not any(got[i] for i in range(3, len(texts)))
-    clean = {r.doc_id: r.text for r in secrets.redact(found).collect()}
+    clean = {r.doc_id: r.text for r in secrets.redact(documents(spark, texts)).collect()}
     assert clean[0] == "🙂 [SECRET] x\napi-key='short' [SECRET] then [SECRET] at [SECRET]/x [SECRET]"
+    # Columns that are named like the operator's own stay as they are.
+    named = documents(spark, texts).withColumnsRenamed({"ids": "_parts", "start": "secret_spans", "lang": "_keys"})
+    assert sorted(secrets.redact(named).drop("text").collect()) == sorted(named.drop("text").collect())
     assert clean[2] == "[SECRET]" and [clean[i] for i in range(3, len(texts))] == ODD
 
 
