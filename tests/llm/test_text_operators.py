@@ -129,24 +129,49 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def edited(r, text, edits):
+    w = text.split()
+    for _ in range(edits):
+        p = r.randrange(len(w))
+        w[p : p + 1] = r.choice([[], ["new"], [w[p], "new"]])
+    return " ".join(w)
+
+
 def test_edited_benchmark_items_are_found(spark):
-    items = [prose(i, 25 + i) for i in range(20)]
-    r, texts = random.Random(3), []
-    for n, item in enumerate(items * 5):
-        w = item.split()
-        for _ in range(n // 20):  # none to four edits
-            p = r.randrange(len(w))
-            w[p : p + 1] = r.choice([[], ["new"], [w[p], "new"]])
-        texts.append(f"{prose(n + 500, 100)} {' '.join(w)} {prose(n + 900, 50)}")
+    """Items of every length, with none to all of the edits that a fifth of their words allows."""
+    sizes = [5, 12, 25, 50, 100, 200, 400]
+    items = [prose(i + 100, sizes[i % 7]) for i in range(42)]
+    r = random.Random(3)
+    texts = [f"{prose(n + 500, 100)} {edited(r, items[n % 42], n // 42 * sizes[n % 7] // 10)} {prose(n + 900, 50)}" for n in range(126)]
     benchmark = spark.createDataFrame([*enumerate(items), (98, None), (99, "")], "item_id long, text string")
-    clean = [prose(i + 5000, 200) for i in range(20)]
+    clean = [prose(i + 5000, 200) for i in range(20)] + [f"{prose(8, 50)} {edited(r, items[6], 200)}"]
     found = contamination.contaminated(documents(spark, texts + clean + ODD), benchmark).collect()
     hits = {(x.doc_id, x.item_id) for x in found}
-    want = {(n, n % 20) for n in range(100)}
-    assert hits <= want and {h for h in want if h[0] < 40} <= hits and len(hits) >= 95
+    want = {(n, n % 42) for n in range(126)}
+    assert hits <= want and {h for h in want if h[0] < 42} <= hits and len(hits) >= 0.97 * len(want)
+    assert all(x.distance <= x.doc_id // 42 * sizes[x.doc_id % 7] // 10 for x in found)
     assert contamination.contaminated(documents(spark, texts), empty(benchmark)).count() == 0
 
 
+def plain_distance(a, b):
+    """Edit distance of word lists, cell by cell."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_nearest_stretch_is_the_best_of_all():
+    rng = np.random.default_rng(6)
+    for _ in range(60):
+        item, text = rng.integers(0, 4, 6).astype(np.uint64), rng.integers(0, 4, 14).astype(np.uint64)
+        distance, start, size = contamination.nearest(item, text)
+        every = [plain_distance(item.tolist(), text[a:b].tolist()) for a in range(15) for b in range(a, 15)]
+        assert distance == min(every) == plain_distance(item.tolist(), text[start : start + size].tolist())
+
+
 def test_odd_and_toxic_texts_are_rejected(spark):
     # Made-up "toxic" words: letters that trusted text does not use.
     n = 400
