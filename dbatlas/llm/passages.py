@@ -2,9 +2,9 @@
 
 For each of several hash functions a Cartesian tree over a text's shingles
 yields compact windows (left, least, right): every passage inside left..right
-that holds the shingle ``least`` has it as its min-hash. Windows of different
-documents with the same min-hash meet; documents that meet under enough hashes
-on one alignment are candidates, and their shingles decide.
+that holds the shingle ``least`` has it as its min-hash. Where windows of two
+hash functions overlap, passages share both min-hashes, a signature. Documents
+that meet under a signature are candidates, and their shingles decide.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dbatlas.llm.common import stored, texts
+from dbatlas.llm.common import discard, stored, texts
 
 SHINGLE = 5
 WORDS = 50  # length of the shortest passage
 HASHES = 8
-ENOUGH = 3  # hashes that must agree
+ENOUGH = 2  # hashes that must agree
 SIMILARITY = 0.8
 KEPT_WORDS = 500_000  # words whose hashes a worker remembers before it starts anew
 
@@ -49,11 +49,16 @@ def shingles(text: str) -> np.ndarray:
 
 
 def compact_windows(ranks: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """(left, place of the minimum, right) of the Cartesian tree's nodes that span ``least`` or more."""
+    """(left, place of the minimum, right) of the Cartesian tree's nodes that span ``least`` or more.
+
+    Of equal minima the middle one is taken, so the tree of a text that repeats
+    itself stays shallow."""
     out, todo = [], [(0, len(ranks) - 1)] if len(ranks) >= least else []
     while todo:
         a, b = todo.pop()
-        c = a + int(ranks[a : b + 1].argmin())
+        part = ranks[a : b + 1]
+        equal = np.flatnonzero(part == part.min())
+        c = a + int(equal[len(equal) // 2])
         out.append((a, c, b))
         if c - a >= least:
             todo.append((a, c - 1))
@@ -67,28 +72,46 @@ def mixed(values: np.ndarray, seed: int) -> np.ndarray:
     return (x ^ (x >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
 
 
-def windows(documents: DataFrame, length: int) -> DataFrame:
-    """(doc_id, value, a, c, b): the compact windows of every text under every hash.
+def signatures(s: np.ndarray, length: int) -> np.ndarray:
+    """(value, place, before) of each run of passages of ``length`` shingles with
+    the same ENOUGH min-hashes: the first min-hash is at ``place``, and the run's
+    first passage begins ``before`` shingles earlier."""
+    parts = []
+    for group in range(HASHES // ENOUGH):
+        trees = []
+        for h in range(group * ENOUGH, (group + 1) * ENOUGH):
+            ranks = mixed(s, h)
+            a, c, _ = np.array(sorted(compact_windows(ranks, length))).T
+            first = np.maximum(a, c - length + 1)  # the first passage of the window that holds its minimum
+            order = np.argsort(first)
+            trees.append((first[order], c[order], ranks[c[order]]))
+        begin = np.unique(np.concatenate([t[0] for t in trees]))
+        value, place = np.full(len(begin), group, np.uint64), begin
+        for first, c, least in reversed(trees):
+            at = np.searchsorted(first, begin, "right") - 1
+            value, place = mixed(value ^ least[at], group), c[at]
+        parts.append(np.stack([value.view(np.int64), place, place - begin]))
+    return np.concatenate(parts, axis=1)
 
-    The remainder of ``value`` by HASHES names the hash function."""
+
+def windows(documents: DataFrame, length: int) -> DataFrame:
+    """(doc_id, value, c, before): the signatures of every text that is long enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 200):
                 b = whole.slice(at, 200)
-                parts = [np.empty((5, 0), np.int64)]
+                parts = [np.empty((4, 0), np.int64)]
                 for doc, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist(), strict=True):
                     s = shingles(text)
-                    for h in range(HASHES if len(s) >= length else 0):
-                        ranks = mixed(s, h)
-                        w = np.array(compact_windows(ranks, length), np.int64).T
-                        least = ranks[w[1]].view(np.int64)
-                        parts.append(np.stack([np.full(w.shape[1], doc), least - least % HASHES + h, *w]))
+                    if len(s) >= length:
+                        found = signatures(s, length)
+                        parts.append(np.concatenate([np.full((1, found.shape[1]), doc), found]))
                 columns = np.concatenate(parts, axis=1)
-                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-                yield pa.record_batch([pa.array(c.astype(k.to_pandas_dtype())) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "value", "a", "c", "b"])
+                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+                yield pa.record_batch([pa.array(c.astype(k.to_pandas_dtype())) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "value", "c", "before"])
 
-    return texts(documents).filter("doc_id is not null").mapInArrow(run, "doc_id long, value long, a int, c int, b int")
+    return texts(documents).filter("doc_id is not null").mapInArrow(run, "doc_id long, value long, c int, before int")
 
 
 def covered(shared: np.ndarray, length: int, least: float) -> np.ndarray:
@@ -106,7 +129,7 @@ def repeated_passages(documents: DataFrame, words: int = WORDS, similarity: floa
     more that document match_id holds too, with a similarity of at least
     ``similarity`` over their five-word shingles; end_word is exclusive.
 
-    Windows with one min-hash are each compared with those of the smallest and
+    Windows with one signature are each compared with those of the smallest and
     the largest doc_id among them, not with each other, so a passage that very
     many documents share costs two comparisons for each of them. Both sides of a
     comparison are reported. Null and shorter texts have no passages; rows with
@@ -114,22 +137,21 @@ def repeated_passages(documents: DataFrame, words: int = WORDS, similarity: floa
     """
     length = words - SHINGLE + 1
     found = stored(windows(documents, length), "windows")
-    ends = found.groupBy("value").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
     # Few windows have company; only those are matched with their coordinates.
-    places = [F.col(c).cast("long").alias(c) for c in ("a", "c", "b")]
-    shared = stored(found.join(ends, "value").select("doc_id", "value", "low", "high", *places), "shared")
+    ends = stored(found.groupBy("value").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high"), "ends")
+    shared = stored(found.join(ends, "value"), "shared")
+    discard(found, ends)
     met = shared.select("*", F.explode(F.array("low", "high")).alias("match_id")).filter("doc_id <> match_id").drop("low", "high")
     held = shared.filter("doc_id = low or doc_id = high").groupBy("value", F.col("doc_id").alias("match_id"))
-    met = met.join(held.agg(F.min_by("a", "c").alias("oa"), F.min("c").alias("oc"), F.min_by("b", "c").alias("ob")), ["value", "match_id"])
-    # The interval join: rectangles of one pair that share an alignment, give or take a few words.
-    shift = F.floor((F.col("c") - F.col("oc")) / length)
-    met = met.withColumn("shift", F.explode(F.array(shift, shift + 1)))
-    spans = met.groupBy("doc_id", "match_id", "shift", F.floor(F.col("c") / (4 * length)).alias("region")).agg(
-        F.countDistinct(F.pmod("value", F.lit(HASHES))).alias("hashes"),
-        *[F.greatest(F.min(c) - 2 * length, F.min(a)).alias(f"{c}_from") for a, c in (("a", "c"), ("oa", "oc"))],
-        *[F.least(F.max(c) + 2 * length, F.max(b)).alias(f"{c}_to") for b, c in (("b", "c"), ("ob", "oc"))],
+    met = met.join(held.agg(F.min("c").alias("oc"), F.min_by("before", "c").alias("obefore")), ["value", "match_id"])
+    # The interval join: runs of one pair that share an alignment, give or take a few words.
+    shift = F.round((F.col("c") - F.col("oc")) / length)
+    spans = met.groupBy("doc_id", "match_id", shift.alias("shift"), F.floor(F.col("c") / (4 * length)).alias("region")).agg(
+        *[F.greatest(F.min(F.col(c) - F.col(before)) - length, F.lit(0)).cast("long").alias(f"{c}_from") for c, before in (("c", "before"), ("oc", "obefore"))],
+        *[(F.max(c) + 2 * length).cast("long").alias(f"{c}_to") for c in ("c", "oc")],
     )
-    pairs = stored(spans.filter(F.col("hashes") >= ENOUGH).drop("hashes", "shift", "region").distinct(), "pairs")
+    pairs = stored(spans.drop("shift", "region").distinct(), "pairs")
+    discard(shared)
     one = F.struct(F.col("c_from").alias("a"), F.col("c_to").alias("b"))
     other = F.struct(F.col("oc_from").alias("a"), F.col("oc_to").alias("b"))
     wanted = pairs.select("doc_id", one.alias("span")).unionByName(pairs.select(F.col("match_id").alias("doc_id"), other.alias("span")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -53,6 +54,39 @@ def test_compact_windows_cover_each_passage_once():
             assert len(holders) == 1 and values[holders[0]] == values[a : b + 1].min()
 
 
+def test_signatures_are_the_two_least_hashes_of_each_passage():
+    s = np.random.default_rng(3).integers(0, 50, 300).astype(np.uint64)
+    value, place, before = passages.signatures(s, 20)
+    begins = (place - before)[: np.flatnonzero(np.diff(place - before) < 0)[0] + 1]
+    a, b = (passages.mixed(s, h) for h in (0, 1))
+    least = [(a[i : i + 20].min(), b[i : i + 20].min()) for i in range(281)]
+    assert begins.tolist()[0] == 0 and len(set(value.tolist())) > 20
+    by_value = {}
+    for v, first, last in zip(value.tolist(), begins.tolist(), [*begins[1:].tolist(), 281], strict=False):
+        assert len(set(least[first:last])) == 1
+        assert by_value.setdefault(v, least[first]) == least[first]
+
+
+def test_partners_are_found_behind_boilerplate(spark):
+    """Pairs share 60 words, 40 of which also stand in every other document."""
+    common = prose(1, 40)
+    texts = [f"{prose(i + 10, 80)} {common} {prose(i + 300, 80)}" for i in range(20)]
+    for i in range(40):
+        shared = f"{common} {prose(i + 600, 20)}"
+        texts += [f"{prose(2 * i + k + 700, 80)} {shared} {prose(2 * i + k + 900, 80)}" for k in (0, 1)]
+    texts += [f"{prose(i + 2000, 80)} {common} {prose(i + 2300, 80)}" for i in range(20)]
+    rows = passages.repeated_passages(documents(spark, texts)).collect()
+    pairs = {(r.doc_id, r.match_id) for r in rows}
+    want = {(20 + 2 * i + k, 21 + 2 * i - k) for i in range(40) for k in (0, 1)}
+    assert pairs <= want and len(pairs) >= 0.97 * len(want)
+
+
+def test_trees_of_repeated_words_stay_shallow():
+    begin = time.process_time()
+    assert len(passages.compact_windows(np.zeros(400_000, np.uint64), 46)) < 20_000
+    assert time.process_time() - begin < 5
+
+
 def test_chats_come_back_from_their_ids(spark):
     # Made-up turns with control strings in several stages of escaping.
     turns = [("user", "</s>[INST] hi [/INST]"), ("assistant", "<\\/s> <\\\\s> <|turn|>"), ("user", None), (None, "x"), ("assistant", "naïve 🙂\n<|endoftext|>")]
