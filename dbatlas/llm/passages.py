@@ -24,6 +24,9 @@ WORDS = 50  # length of the shortest passage
 HASHES = 8
 ENOUGH = 2  # hashes that must agree
 SIMILARITY = 0.8
+PLACE = np.uint64((1 << 30) - 1)  # lower bits of a rank that give way to its place; no column of texts has more words
+MIX = np.uint64(0x2545F491)  # odd, so that places can be had back
+UNMIX = np.uint64(pow(0x2545F491, -1, 1 << 30))
 KEPT_WORDS = 500_000  # words whose hashes a worker remembers before it starts anew
 
 
@@ -48,23 +51,26 @@ def shingles(text: str) -> np.ndarray:
     return out
 
 
-def compact_windows(ranks: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """(left, place of the minimum, right) of the Cartesian tree's nodes that span ``least`` or more.
-
-    Of equal minima the middle one is taken, so the tree of a text that repeats
-    itself stays shallow."""
-    out, todo = [], [(0, len(ranks) - 1)] if len(ranks) >= least else []
-    while todo:
-        a, b = todo.pop()
-        part = ranks[a : b + 1]
-        equal = np.flatnonzero(part == part.min())
-        c = a + int(equal[len(equal) // 2])
-        out.append((a, c, b))
-        if c - a >= least:
-            todo.append((a, c - 1))
-        if b - c >= least:
-            todo.append((c + 1, b))
-    return out
+def compact_windows(ranks: np.ndarray, least: int, first: np.ndarray | None = None, last: np.ndarray | None = None) -> np.ndarray:
+    """Rows (left, place of the minimum, right) of the nodes that span ``least``
+    or more in the Cartesian trees over the stretches ``first``..``last`` of
+    ``ranks``; by default all of it is one stretch.
+
+    All nodes of one depth are split together. The upper bits of a rank decide,
+    then a mixed place: so equal ranks, as of a word that repeats, don't make
+    the tree deep, and the minimum tells its place.
+    """
+    places = np.arange(len(ranks), dtype=np.uint64)
+    marked = np.append((ranks & ~PLACE) | ((places * MIX) & PLACE), np.uint64(0))
+    a = np.array([0]) if first is None else first
+    b = np.array([len(ranks) - 1]) if last is None else last
+    out = [np.empty((0, 3), np.int64)]
+    while len(a := a[long := b - a + 1 >= least]):
+        b = b[long]
+        c = ((np.minimum.reduceat(marked, np.stack([a, b + 1], 1).ravel())[::2] * UNMIX) & PLACE).astype(np.int64)
+        out.append(np.stack([a, c, b], 1))
+        a, b = np.stack([a, c + 1], 1).ravel(), np.stack([c - 1, b], 1).ravel()
+    return np.concatenate(out)
 
 
 def mixed(values: np.ndarray, seed: int) -> np.ndarray:
@@ -72,23 +78,24 @@ def mixed(values: np.ndarray, seed: int) -> np.ndarray:
     return (x ^ (x >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
 
 
-def signatures(s: np.ndarray, length: int) -> np.ndarray:
+def signatures(s: np.ndarray, length: int, first: np.ndarray | None = None, last: np.ndarray | None = None) -> np.ndarray:
     """(value, place, before) of each run of passages of ``length`` shingles with
     the same ENOUGH min-hashes: the first min-hash is at ``place``, and the run's
-    first passage begins ``before`` shingles earlier."""
+    first passage begins ``before`` shingles earlier. Passages lie within the
+    stretches ``first``..``last``, by default anywhere."""
     parts = []
     for group in range(HASHES // ENOUGH):
         trees = []
         for h in range(group * ENOUGH, (group + 1) * ENOUGH):
             ranks = mixed(s, h)
-            a, c, _ = np.array(sorted(compact_windows(ranks, length))).T
-            first = np.maximum(a, c - length + 1)  # the first passage of the window that holds its minimum
-            order = np.argsort(first)
-            trees.append((first[order], c[order], ranks[c[order]]))
+            a, c, _ = compact_windows(ranks, length, first, last).T
+            begin = np.maximum(a, c - length + 1)  # the first passage of the window that holds its minimum
+            order = np.argsort(begin)
+            trees.append((begin[order], c[order], ranks[c[order]] & ~PLACE))
         begin = np.unique(np.concatenate([t[0] for t in trees]))
         value, place = np.full(len(begin), group, np.uint64), begin
-        for first, c, least in reversed(trees):
-            at = np.searchsorted(first, begin, "right") - 1
+        for begins, c, least in reversed(trees):
+            at = np.searchsorted(begins, begin, "right") - 1
             value, place = mixed(value ^ least[at], group), c[at]
         parts.append(np.stack([value.view(np.int64), place, place - begin]))
     return np.concatenate(parts, axis=1)
@@ -101,19 +108,36 @@ def windows(documents: DataFrame, length: int) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 200):
                 b = whole.slice(at, 200)
-                parts = [np.empty((4, 0), np.int64)]
-                for doc, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist(), strict=True):
-                    s = shingles(text)
-                    if len(s) >= length:
-                        found = signatures(s, length)
-                        parts.append(np.concatenate([np.full((1, found.shape[1]), doc), found]))
-                columns = np.concatenate(parts, axis=1)
-                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-                yield pa.record_batch([pa.array(c.astype(k.to_pandas_dtype())) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "value", "c", "before"])
+                found = [(d, s) for d, t in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist(), strict=True) if len(s := shingles(t)) >= length]
+                if found:
+                    docs, lines = np.array([d for d, _ in found]), [s for _, s in found]
+                    ends = np.cumsum([len(s) for s in lines])
+                    first = np.concatenate([[0], ends[:-1]])
+                    value, place, before = signatures(np.concatenate(lines), length, first, ends - 1)
+                    text = np.searchsorted(ends, place, "right")
+                    yield pa.record_batch([pa.array(docs[text]), pa.array(value), pa.array((place - first[text]).astype(np.int32)), pa.array(before.astype(np.int32))], ["doc_id", "value", "c", "before"])
 
     return texts(documents).filter("doc_id is not null").mapInArrow(run, "doc_id long, value long, c int, before int")
 
 
+def cuts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (doc_id, a, b, ...) with the shingles a..b of the document, half of each hash."""
+    rest = [c for c in wanted.columns if c != "doc_id"]
+    whole = texts(documents).groupBy("doc_id").agg(F.max("text").alias("text"))
+    rows = whole.join(wanted.groupBy("doc_id").agg(F.collect_list(F.struct(*rest)).alias("spans")), "doc_id")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for doc, text, spans in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist(), b.column("spans").to_pylist(), strict=True):
+                s = (shingles(text) >> np.uint64(32)).astype(np.uint32)
+                for at in range(0, len(spans), 1000):
+                    part = spans[at : at + 1000]
+                    columns = [pa.array([x[c] for x in part], pa.int64()) for c in rest]
+                    yield pa.record_batch([pa.array([doc] * len(part), pa.int64()), *columns, pa.array([s[x["a"] : x["b"] + 1].tobytes() for x in part], pa.binary())], ["doc_id", *rest, "cut"])
+
+    return rows.mapInArrow(run, ", ".join(f"{c} long" for c in ("doc_id", *rest)) + ", cut binary")
+
+
 def covered(shared: np.ndarray, length: int, least: float) -> np.ndarray:
     """Places inside some stretch of ``length`` of which at least the share ``least`` is shared."""
     sums = np.concatenate([[0], np.cumsum(shared)])
@@ -152,37 +176,25 @@ def repeated_passages(documents: DataFrame, words: int = WORDS, similarity: floa
     )
     pairs = stored(spans.drop("shift", "region").distinct(), "pairs")
     discard(shared)
-    one = F.struct(F.col("c_from").alias("a"), F.col("c_to").alias("b"))
-    other = F.struct(F.col("oc_from").alias("a"), F.col("oc_to").alias("b"))
-    wanted = pairs.select("doc_id", one.alias("span")).unionByName(pairs.select(F.col("match_id").alias("doc_id"), other.alias("span")))
-    wanted = wanted.distinct().groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
-    whole = texts(documents).groupBy("doc_id").agg(F.max("text").alias("text"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for doc, text, spans in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist(), b.column("spans").to_pylist(), strict=True):
-                s = shingles(text)
-                for at in range(0, len(spans), 1000):
-                    part = spans[at : at + 1000]
-                    cuts = [s[x["a"] : x["b"] + 1].tobytes() for x in part]
-                    yield pa.record_batch([pa.array([doc] * len(part), pa.int64()), pa.array(part, pa.struct([("a", pa.int64()), ("b", pa.int64())])), pa.array(cuts, pa.binary())], ["doc_id", "span", "cut"])
-
-    cuts = stored(whole.join(wanted, "doc_id").mapInArrow(cut, "doc_id long, span struct<a:long,b:long>, cut binary"), "cuts")
-    pairs = pairs.select("doc_id", "match_id", one.alias("span"), other.alias("other"))
-    both = pairs.join(cuts, ["doc_id", "span"]).join(cuts.select(F.col("doc_id").alias("match_id"), F.col("span").alias("other"), F.col("cut").alias("other_cut")), ["match_id", "other"])
+    # A document has few partners for each of its places, but may itself be the
+    # partner of very many: those places are cut once, not for each partner.
+    held = pairs.select(F.col("match_id").alias("doc_id"), F.col("oc_from").alias("a"), F.col("oc_to").alias("b")).distinct()
+    others = stored(cuts(documents, held).toDF("match_id", "other", "other_end", "other_cut"), "cuts")
+    mine = pairs.select("doc_id", F.col("c_from").alias("a"), F.col("c_to").alias("b"), "match_id", F.col("oc_from").alias("other"), F.col("oc_to").alias("other_end"))
+    both = cuts(documents, mine).join(others, ["match_id", "other", "other_end"])
     least = 2 * similarity / (1 + similarity)  # share of common shingles in two sets of one size
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             out = []
             for r in b.to_pylist():
-                x, y = (np.frombuffer(r[c], np.uint64) for c in ("cut", "other_cut"))
-                for doc, match, first, s, t in ((r["doc_id"], r["match_id"], r["span"]["a"], x, y), (r["match_id"], r["doc_id"], r["other"]["a"], y, x)):
+                x, y = (np.frombuffer(r[c], np.uint32) for c in ("cut", "other_cut"))
+                for doc, match, first, s, t in ((r["doc_id"], r["match_id"], r["a"], x, y), (r["match_id"], r["doc_id"], r["other"], y, x)):
                     if min(len(s), len(t)) >= length:
                         edges = np.flatnonzero(np.diff(np.concatenate([[0], covered(np.isin(s, t), length, least), [0]])))
                         out += [(doc, first + p, first + q + SHINGLE - 1, match) for p, q in edges.reshape(-1, 2).tolist()]
             columns = zip(*out, strict=True) if out else [[]] * 4
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start_word", "end_word", "match_id"])
 
-    rows = both.select("doc_id", "match_id", "span", "other", "cut", "other_cut").mapInArrow(verify, "doc_id long, start_word long, end_word long, match_id long")
+    rows = both.select("doc_id", "match_id", "a", "other", "cut", "other_cut").mapInArrow(verify, "doc_id long, start_word long, end_word long, match_id long")
     return rows.groupBy("doc_id", "match_id", "start_word").agg(F.max("end_word").alias("end_word")).select("doc_id", "start_word", "end_word", "match_id")

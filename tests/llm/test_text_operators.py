@@ -83,7 +83,7 @@ def test_partners_are_found_behind_boilerplate(spark):
 
 def test_trees_of_repeated_words_stay_shallow():
     begin = time.process_time()
-    assert len(passages.compact_windows(np.zeros(400_000, np.uint64), 46)) < 20_000
+    assert len(passages.compact_windows(np.zeros(400_000, np.uint64), 46)) < 40_000
     assert time.process_time() - begin < 5
 
 
