@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,26 +26,31 @@ SIMILARITY = 0.8
 PLACE = np.uint64((1 << 30) - 1)  # lower bits of a rank that give way to its place; no column of texts has more words
 MIX = np.uint64(0x2545F491)  # odd, so that places can be had back
 UNMIX = np.uint64(pow(0x2545F491, -1, 1 << 30))
-KEPT_WORDS = 500_000  # words whose hashes a worker remembers before it starts anew
+POWER = np.uint64(0x9E3779B97F4A7C15)
+BLANK = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > KEPT_WORDS:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word) - (1 << 63)
-        return found
-
-
-word_hashes = WordHashes()
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash of each word, from the sum of its bytes times the powers of an odd number."""
+    line = np.frombuffer(text, np.uint8)
+    blank = BLANK[line]
+    begin = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
+    if not len(begin):
+        return np.empty(0, np.uint64)
+    sizes = np.diff(np.append(begin, len(line)))  # blanks after a word go with it and count nothing
+    line, blank = line[begin[0] :], blank[begin[0] :]
+    place = np.arange(len(line)) - np.repeat(begin - begin[0], sizes)
+    powers = np.cumprod(np.full(sizes.max(), POWER))
+    found = np.add.reduceat(np.where(blank, np.uint64(0), line) * powers[place], begin - begin[0])
+    return mixed(found, HASHES)
 
 
 def shingles(text: str) -> np.ndarray:
     """Hashes of the five-word shingles of the lower-case text, in order."""
-    words = np.array([word_hashes[w] for w in text.lower().encode().split()], np.int64).view(np.uint64)
+    words = word_hashes(text.lower().encode())
     out = np.zeros(max(0, len(words) - SHINGLE + 1), np.uint64)
     for i in range(SHINGLE):
-        out = (out ^ words[i : i + len(out)]) * np.uint64(0x9E3779B97F4A7C15)
+        out = (out ^ words[i : i + len(out)]) * POWER
         out ^= out >> np.uint64(29)
     return out
 
@@ -138,14 +142,19 @@ def cuts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, ", ".join(f"{c} long" for c in ("doc_id", *rest)) + ", cut binary")
 
 
+def among(s: np.ndarray, t: np.ndarray) -> np.ndarray:
+    """Which of ``s`` are in ``t``, which is not empty."""
+    t = np.sort(t)
+    return t[np.minimum(np.searchsorted(t, s), len(t) - 1)] == s
+
+
 def covered(shared: np.ndarray, length: int, least: float) -> np.ndarray:
-    """Places inside some stretch of ``length`` of which at least the share ``least`` is shared."""
+    """(first, last + 1) of the stretches whose places are inside some ``length``
+    places of which at least the share ``least`` is shared."""
     sums = np.concatenate([[0], np.cumsum(shared)])
     good = np.flatnonzero(sums[length:] - sums[:-length] >= least * length)
-    marks = np.zeros(len(shared) + 1, np.int64)
-    np.add.at(marks, good, 1)
-    np.add.at(marks, good + length, -1)
-    return np.cumsum(marks[:-1]) > 0
+    apart = np.flatnonzero(np.diff(good) > length)
+    return np.stack([good[np.append(0, apart + 1)], good[np.append(apart, -1)] + length], 1) if len(good) else np.empty((0, 2), np.int64)
 
 
 def repeated_passages(documents: DataFrame, words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -187,12 +196,11 @@ def repeated_passages(documents: DataFrame, words: int = WORDS, similarity: floa
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             out = []
-            for r in b.to_pylist():
-                x, y = (np.frombuffer(r[c], np.uint32) for c in ("cut", "other_cut"))
-                for doc, match, first, s, t in ((r["doc_id"], r["match_id"], r["a"], x, y), (r["match_id"], r["doc_id"], r["other"], y, x)):
-                    if min(len(s), len(t)) >= length:
-                        edges = np.flatnonzero(np.diff(np.concatenate([[0], covered(np.isin(s, t), length, least), [0]])))
-                        out += [(doc, first + p, first + q + SHINGLE - 1, match) for p, q in edges.reshape(-1, 2).tolist()]
+            for doc, match, first, other, *cut in zip(*[b.column(c).to_pylist() for c in ("doc_id", "match_id", "a", "other", "cut", "other_cut")], strict=True):
+                x, y = (np.frombuffer(c, np.uint32) for c in cut)
+                if min(len(x), len(y)) >= length:
+                    for one, two, at, s, t in ((doc, match, first, x, y), (match, doc, other, y, x)):
+                        out += [(one, at + p, at + q + SHINGLE - 1, two) for p, q in covered(among(s, t), length, least).tolist()]
             columns = zip(*out, strict=True) if out else [[]] * 4
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start_word", "end_word", "match_id"])
 

@@ -18,12 +18,14 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbatlas.llm.common import stored, texts
-from dbatlas.llm.passages import mixed, word_hashes
+from dbatlas.llm.passages import mixed
 
+KEPT_WORDS = 500_000  # words whose hashes a worker remembers before it starts anew
 ORDER = 4
 BEGIN, END = "\x02", "\x03"
 HALVES = ("even", "odd")
@@ -35,6 +37,17 @@ CHANCE = 0.01  # expected number of words that are taken for toxic by chance
 HARDLY = 0.05  # other documents with a toxic word, for each toxic one
 
 
+class WordHashes(dict):
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        self[word] = found = xxhash.xxh64_intdigest(word) - (1 << 63)
+        return found
+
+
+word_hashes = WordHashes()
+
+
 def discounts(counts: DataFrame, model: str) -> list[float]:
     """Discounts for runs seen once, twice, and more often; from four counts."""
     ones = [F.coalesce(F.sum((F.col(model) == i).cast("long")), F.lit(0)) for i in (1, 2, 3, 4)]
