@@ -25,8 +25,8 @@ from dbatlas.llm.common import texts
 WORD = re.compile(r"\w+")
 SAMPLES = 6  # keys per walk
 PLACES = 3  # places per key
-RECALL = 0.99  # share of items with all allowed edits that must meet their window under a key
-TRIALS = 400  # made-up items on which that share is measured
+RECALL = 0.999  # share of items with all allowed edits that must meet their window under a key
+TRIALS = 1000  # made-up items on which that share is measured
 BLOCK_BYTES = 16_000_000  # text of benchmark items compared at a time
 SIMILARITY = 0.8
 
