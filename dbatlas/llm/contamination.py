@@ -25,8 +25,9 @@ from dbatlas.llm.common import texts
 WORD = re.compile(r"\w+")
 SAMPLES = 6  # keys per walk
 PLACES = 3  # places per key
-RECALL = 0.999  # share of items with all allowed edits that must meet their window under a key
-TRIALS = 1000  # made-up items on which that share is measured
+MOST_WALKS = 100  # some edits of very short items never leave a key; more walks would not help
+RECALL = 0.99  # share of items with all allowed edits that must meet their window under a key
+TRIALS = 400  # made-up items on which that share is measured
 BLOCK_BYTES = 16_000_000  # text of benchmark items compared at a time
 SIMILARITY = 0.8
 
@@ -95,7 +96,7 @@ def walks_needed(size: int, most: int, recall: float) -> int:
         out[: len(words)] = words
     both = np.concatenate([np.pad(items, ((0, 0), (0, 1))), edited])
     met, walk = np.zeros(TRIALS, bool), 0
-    while met.mean() < recall:
+    while met.mean() < recall and walk < MOST_WALKS:
         keys = walk_keys(both, size, walk)
         met |= (keys[:, :TRIALS] == keys[:, TRIALS:]).any(0)
         walk += 1
