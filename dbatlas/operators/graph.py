@@ -2,32 +2,25 @@
 
 Each search advances all sources at once: one join of the current frontier
 with the edge list per step, an anti-join against what is already known, and
-a reliable checkpoint to the shared folder so lineage stays short and a lost
+a copy in the shared folder so lineage stays short and a lost
 executor costs one step, not the whole search. The number of steps is the
 length of the longest shortest path, not the number of nodes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbatlas.operators.lineage import code_edges
-from dbatlas.session import checkpoint_root
+from dbatlas.session import stored
 from dbatlas.sources.snapshot import Catalog
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
-
-    The rows are cached while the checkpoint is written, so they are computed
-    once, and the cache is dropped as soon as the copy exists.
-    """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    """Write ``df`` to the shared folder and continue from the files, whose known
+    size lets the next step broadcast small frontiers instead of shuffling."""
+    return stored(df, "graph")
 
 
 def dependency_edges(cat: Catalog) -> DataFrame:
@@ -74,37 +67,34 @@ def transitive_dependents(cat: Catalog) -> DataFrame:
     return paths.select("db_id", F.col("start").alias("object_id"), F.col("node").alias("other_id"), "depth")
 
 
-def _peel(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Longest-path level of each node toward sinks: 0 without outgoing edges,
-    else 1 + the greatest level of its targets; null on or above a cycle.
+def _peel(edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Longest-path levels toward sinks, and the edges that stay.
 
-    A node gets its level once all its targets have one, so each step is a
-    join of the edges with the levels known so far and a per-node count. A
-    node is new at step k exactly when its highest target was settled at step
-    k - 1, which needs no comparison with the nodes already settled.
+    A node without outgoing edges has level 0; any other gets its level once all its
+    targets have one. Edges to settled nodes are dropped at each step, so a step costs
+    what is still unsettled, not the whole graph. The edges left at the end are those
+    between the nodes on or above a cycle, which have no level.
     """
-    outdeg = _cut(edges.groupBy("db_id", "src").agg(F.count(F.lit(1)).alias("_deg")))
-    known = _cut(
-        nodes.join(outdeg.withColumnRenamed("src", "object_id"), ["db_id", "object_id"], "left_anti").withColumn("level", F.lit(0))
-    )
-    level = 0
+    settled = _cut(nodes.join(edges.select("db_id", F.col("src").alias("object_id")), ["db_id", "object_id"], "left_anti").withColumn("level", F.lit(0)))
+    levels, level = settled, 0
+    of_source = Window.partitionBy("db_id", "src")
     while True:
         level += 1
-        ready = (
-            edges.join(known.select("db_id", F.col("object_id").alias("dst"), F.col("level").alias("_l")), ["db_id", "dst"])
-            .groupBy("db_id", "src")
-            .agg(F.count(F.lit(1)).alias("_k"), F.max("_l").alias("_max"))
-            .filter(F.col("_max") == level - 1)
-            .join(outdeg, ["db_id", "src"])
-            .filter(F.col("_k") == F.col("_deg"))
-            .select("db_id", F.col("src").alias("object_id"), F.lit(level).alias("level"))
+        done = settled.select("db_id", F.col("object_id").alias("dst"), F.lit(True).alias("_done"))
+        # A source whose targets are all settled stays for one more step, as a single row without target.
+        step = _cut(
+            edges.join(done, ["db_id", "dst"], "left")
+            .withColumns({"_open": F.max(F.col("_done").isNull()).over(of_source), "_first": F.min("dst").over(of_source)})
+            .filter(F.col("_done").isNull() | (~F.col("_open") & (F.col("dst") == F.col("_first"))))
+            .select("db_id", "src", F.when(F.col("_open"), F.col("dst")).alias("dst"))
         )
-        ready = _cut(ready)
-        if ready.isEmpty():
-            break
-        # Every piece is already checkpointed, so the union reads files only.
-        known = known.unionByName(ready)
-    return nodes.join(known, ["db_id", "object_id"], "left").select("db_id", "object_id", F.col("level").cast("int"))
+        edges = step.filter("dst is not null")
+        settled = step.filter("dst is null").select("db_id", F.col("src").alias("object_id"), F.lit(level).alias("level"))
+        found, left = step.agg(F.count_if(F.col("dst").isNull()), F.count("dst")).first()
+        if found:
+            levels = levels.unionByName(settled)
+        if not found or not left:
+            return levels, edges
 
 
 def dependency_build_levels(cat: Catalog) -> DataFrame:
@@ -112,7 +102,13 @@ def dependency_build_levels(cat: Catalog) -> DataFrame:
     cycle, or that use one, have no level."""
     edges = _cut(dependency_edges(cat))
     nodes = cat.objects.select("db_id", "object_id").distinct()
-    return _peel(edges, nodes)
+    levels, _ = _peel(edges, nodes)
+    return nodes.join(levels, ["db_id", "object_id"], "left").select("db_id", "object_id", F.col("level").cast("int"))
+
+
+def _ends(edges: DataFrame) -> DataFrame:
+    ends = edges.select("db_id", F.explode(F.array("src", "dst")).alias("object_id"))
+    return ends.distinct()
 
 
 def dependency_cycles(cat: Catalog) -> DataFrame:
@@ -123,22 +119,12 @@ def dependency_cycles(cat: Catalog) -> DataFrame:
     small part of the graph.
     """
     edges = _cut(dependency_edges(cat))
-    nodes = edges.select("db_id", F.col("src").alias("object_id")).unionByName(
-        edges.select("db_id", F.col("dst").alias("object_id"))
-    ).distinct()
-    def within(e: DataFrame, keep: DataFrame) -> DataFrame:
-        return e.join(keep.withColumnRenamed("object_id", "src"), ["db_id", "src"], "left_semi").join(
-            keep.withColumnRenamed("object_id", "dst"), ["db_id", "dst"], "left_semi"
-        )
-
-    down = _cut(_peel(edges, nodes).filter(F.col("level").isNull()).select("db_id", "object_id"))
+    _, above = _peel(edges, _ends(edges))
     # Every path from a cycle to a node that reaches a cycle stays inside that
     # set, so the second peel only needs the set's own edges.
-    down_edges = _cut(within(edges, down))
-    rev = down_edges.select("db_id", F.col("dst").alias("src"), F.col("src").alias("dst"))
-    core = _cut(_peel(rev, down).filter(F.col("level").isNull()).select("db_id", "object_id"))
-    core_edges = within(down_edges, core)
-    comps = _cut(_components(_cut(core_edges)))
+    turned = above.select("db_id", F.col("dst").alias("src"), F.col("src").alias("dst"))
+    _, core = _peel(turned, _ends(turned))
+    comps = _cut(_components(core.select("db_id", F.col("dst").alias("src"), F.col("src").alias("dst"))))
     sizes = comps.groupBy("db_id", "component_id").agg(F.count(F.lit(1)).alias("component_size")).filter("component_size > 1")
     return comps.join(sizes, ["db_id", "component_id"]).select("db_id", "object_id", "component_id", "component_size")
 

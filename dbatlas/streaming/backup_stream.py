@@ -83,18 +83,20 @@ def run_backup_stream(
     source_dir: str,
     table_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    batch_bytes: str = "128m",
     glob: str = "*.parquet",
 ) -> DataFrame:
     """Process every history file now in ``source_dir`` and return the current table.
 
     Runs the streaming query with an available-now trigger, so it stops once
     the files present have been read; calling it again later with the same
-    ``checkpoint`` and ``table_path`` picks up only the new files.
+    ``checkpoint`` and ``table_path`` picks up only the new files. A micro-batch
+    takes files up to ``batch_bytes``, and one at least, so their number follows
+    the size of the history and not how many small files it arrived in.
     """
     stream = (
         spark.readStream.schema(RELATION_SCHEMAS["cat_backups"])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("pathGlobFilter", glob)
         .parquet(source_dir)
     )
