@@ -83,7 +83,7 @@ def run_backup_stream(
     source_dir: str,
     table_path: str,
     checkpoint: str,
-    batch_bytes: str = "128m",
+    batch_bytes: int = 128 << 20,
     glob: str = "*.parquet",
 ) -> DataFrame:
     """Process every history file now in ``source_dir`` and return the current table.

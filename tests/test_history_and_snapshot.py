@@ -111,6 +111,16 @@ def test_stream_job_on_a_table_of_several_files(spark, sf001, tmp_path):
     assert_same_rows(jobs.backup_history_stream_latest(spark, str(tmp_path)), duck(sf001), LATEST_SQL)
 
 
+def test_batches_follow_the_size_of_the_history_not_its_files(spark, sf001, tmp_path):
+    source = str(tmp_path / "history")
+    spark.read.parquet(f"{sf001}/cat_backups.parquet").repartition(5).write.parquet(source)
+    for name, options, batches in (("together", {}, 1), ("apart", {"batch_bytes": 1}, 5)):
+        table = str(tmp_path / name)
+        out = run_backup_stream(spark, source, table, f"{table}-checkpoint", **options)
+        assert_same_rows(out, duck(sf001), LATEST_SQL)
+        assert len([v for v in os.listdir(table) if v.startswith("version=")]) == batches
+
+
 LOADED_SQL = """
 SELECT 'cat_databases' AS relation, db_id, count(*) AS n_rows FROM cat_databases GROUP BY db_id
 UNION ALL SELECT 'cat_objects', db_id, count(*) FROM cat_objects GROUP BY db_id
