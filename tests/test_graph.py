@@ -152,3 +152,13 @@ def test_role_nesting_with_cycle_and_unknown_names(spark):
     cat = catalog(spark, principals=p)
     got = sorted((r.db_id, r.principal_id, r.role_name, r.depth) for r in graph.effective_role_membership(cat).collect())
     assert got == [(1, 1, "a", 1), (1, 1, "b", 2), (1, 2, "b", 1), (1, 3, "a", 1)]
+
+
+def test_levels_leave_only_the_edges_on_or_above_a_cycle(spark):
+    # Made-up objects: 1 to 4 are a chain, 5 and 6 a cycle that 7 uses; 7 also uses the chain.
+    rows = [(1, 2, 1), (1, 3, 2), (1, 3, 1), (1, 4, 3), (1, 5, 6), (1, 6, 5), (1, 7, 5), (1, 7, 4)]
+    edges = spark.createDataFrame(rows, "db_id long, src long, dst long")
+    nodes = spark.createDataFrame([(1, n) for n in range(1, 9)], "db_id long, object_id long")
+    levels, left = graph._peel(edges, nodes)
+    assert {r.object_id: r.level for r in levels.collect()} == {1: 0, 8: 0, 2: 1, 3: 2, 4: 3}
+    assert {(r.src, r.dst) for r in left.collect()} == {(5, 6), (6, 5), (7, 5)}
