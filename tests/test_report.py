@@ -12,6 +12,7 @@ import pytest
 
 from dbatlas import jobs
 from dbatlas.plans import details, report
+from dbatlas.session import checkpoint_root
 from dbatlas.sources.snapshot import Catalog
 
 from .conftest import assert_same_rows, duck
@@ -127,6 +128,14 @@ def test_object_documentation_matches_sql(spark, request, which):
     assert_same_rows(jobs.object_documentation(spark, folder), duck(folder), details.OBJECT_DOCUMENTATION_SQL)
 
 
+def test_markup_is_kept_once_beside_the_documents(spark, tmp_path):
+    shared = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(shared))
+    report.object_documentation(_catalog(spark), str(tmp_path))
+    left = sorted(name.rsplit("-", 1)[0] for name in set(os.listdir(shared)) - before)
+    assert left == ["descriptions", "items", "written"]
+
+
 def test_runs_write_only_their_databases_without_dead_links(spark, sf001, tmp_path):
     names = [r.name for r in spark.read.parquet(f"{sf001}/cat_databases.parquet").orderBy("db_id").limit(6).collect()]
     first, rest, out = names[:1], names[1:], str(tmp_path)
