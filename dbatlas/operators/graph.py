@@ -5,10 +5,18 @@ with the edge list per step, an anti-join against what is already known, and
 a copy in the shared folder so lineage stays short and a lost
 executor costs one step, not the whole search. The number of steps is the
 length of the longest shortest path, not the number of nodes.
+
+Build levels and cycles would need a step for each level of the longest chain.
+No reference leaves its database, so databases of ordinary size are ordered side
+by side instead, each in a group of its own; only huge ones are searched in steps.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +24,8 @@ from dbatlas.operators.lineage import code_edges
 from dbatlas.session import stored
 from dbatlas.sources.snapshot import Catalog
 
+GROUP_EDGES = 500_000  # most references of a database that is ordered in one group
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and continue from the files, whose known
@@ -97,13 +107,78 @@ def _peel(edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
             return levels, edges
 
 
-def dependency_build_levels(cat: Catalog) -> DataFrame:
+def _in_order(targets: dict[int, list[int]]) -> Iterator[list[int]]:
+    """The nodes of ``targets`` and all that they reach, in groups whose members reach
+    each other. A group comes after all others that it uses (Tarjan's algorithm)."""
+    place: dict[int, float] = {}  # order of discovery, infinite once a node's group is out
+    low, waiting = {}, []
+    for root in list(targets):
+        path = [] if root in place else [(root, None)]
+        while path:
+            node, rest = path[-1]
+            if rest is None:
+                place[node] = low[node] = len(place)
+                waiting.append(node)
+                rest = iter(targets.get(node, ()))
+                path[-1] = node, rest
+            for other in rest:
+                if other not in place:
+                    path.append((other, None))
+                    break
+                low[node] = min(low[node], place[other])
+            else:
+                path.pop()
+                if path:
+                    low[path[-1][0]] = min(low[path[-1][0]], low[node])
+                if low[node] == place[node]:
+                    group = []
+                    while not group or group[-1] != node:
+                        group.append(waiting.pop())
+                        place[group[-1]] = float("inf")
+                    yield group
+
+
+def _order_database(edges: pa.Table) -> pa.Table:
+    """Level, smallest member and size of the cycle of every node of one database's edges.
+    A node on or above a cycle has no level; one on no cycle is its own group of one."""
+    targets = defaultdict(list)
+    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist(), strict=True):
+        targets[src].append(dst)
+    levels, rows = {}, []
+    for group in _in_order(targets):
+        below = [levels[t] for t in targets.get(group[0], ())] if len(group) == 1 else [None]
+        level, least = None if None in below else max(below, default=-1) + 1, min(group)
+        for node in group:
+            levels[node] = level
+            rows.append((node, level, least, len(group)))
+    columns = [[edges["db_id"][0].as_py()] * len(rows), *zip(*rows, strict=True)]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["db_id", "object_id", "level", "component_id", "component_size"])
+
+
+def _ordered(cat: Catalog, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """The nodes of all databases with up to ``most`` references, as ``_order_database``
+    gives them, and the edges of the larger ones, if there are any."""
+    edges = dependency_edges(cat)
+    listed = cat.dependencies.select("db_id").unionByName(cat.fk_columns.select("db_id"))
+    large = [r.db_id for r in listed.groupBy("db_id").count().filter(F.col("count") > most).collect()]
+    is_large = F.coalesce(F.col("db_id").isin(large), F.lit(False))
+    small = edges.filter(~is_large).groupBy("db_id").applyInArrow(_order_database, "db_id long, object_id long, level int, component_id long, component_size long")
+    return small, _cut(edges.filter(is_large)) if large else None
+
+
+def dependency_build_levels(cat: Catalog, most: int = GROUP_EDGES) -> DataFrame:
     """Deployment level of every object: after everything it uses. Objects on a
     cycle, or that use one, have no level."""
-    edges = _cut(dependency_edges(cat))
+    ordered, edges = _ordered(cat, most)
+    levels = ordered.select("db_id", "object_id", "level")
+    if edges is not None:
+        found, above = _peel(edges, _ends(edges))
+        levels = levels.unionByName(found).unionByName(_ends(above).withColumn("level", F.lit(None).cast("int")))
     nodes = cat.objects.select("db_id", "object_id").distinct()
-    levels, _ = _peel(edges, nodes)
-    return nodes.join(levels, ["db_id", "object_id"], "left").select("db_id", "object_id", F.col("level").cast("int"))
+    # Objects without edges use nothing.
+    level = F.when(F.col("_edges"), F.col("level")).when(F.col("db_id").isNotNull() & F.col("object_id").isNotNull(), 0)
+    return nodes.join(levels.withColumn("_edges", F.lit(True)), ["db_id", "object_id"], "left").select("db_id", "object_id", level.cast("int").alias("level"))
 
 
 def _ends(edges: DataFrame) -> DataFrame:

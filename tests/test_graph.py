@@ -162,3 +162,32 @@ def test_levels_leave_only_the_edges_on_or_above_a_cycle(spark):
     levels, left = graph._peel(edges, nodes)
     assert {r.object_id: r.level for r in levels.collect()} == {1: 0, 8: 0, 2: 1, 3: 2, 4: 3}
     assert {(r.src, r.dst) for r in left.collect()} == {(5, 6), (6, 5), (7, 5)}
+
+
+def test_levels_and_cycles_take_no_step_for_each_level(spark, monkeypatch):
+    # Made-up tables: either database is a chain of 300, which ends in a cycle of three in database 2.
+    chain = [(db, n, n + 1) for db in (1, 2) for n in range(1, 300)] + [(2, 300, 298)]
+    cat = catalog(
+        spark,
+        objects=[{"db_id": db, "object_id": n} for db in (1, 2) for n in range(1, 302)],
+        fk_columns=[{"db_id": db, "object_id": s, "referenced_id": d} for db, s, d in chain],
+    )
+    written = []
+    monkeypatch.setattr(graph, "_cut", lambda df: written.append(df) or df)
+    levels = {(r.db_id, r.object_id): r.level for r in graph.dependency_build_levels(cat).collect()}
+    assert levels == {(1, n): 300 - n for n in range(1, 301)} | {(2, n): None for n in range(1, 301)} | {(1, 301): 0, (2, 301): 0}
+    assert not written
+
+
+def test_huge_databases_are_ordered_like_small_ones(spark):
+    # Made-up objects: both databases hold a chain, a cycle of two below another of three, and a lone object.
+    edges = [(1, 2), (2, 3), (4, 5), (5, 4), (6, 7), (7, 8), (8, 6), (8, 4), (9, 6), (9, 1)]
+    cat = catalog(
+        spark,
+        objects=[{"db_id": db, "object_id": n} for db in (1, 2) for n in range(1, 11)],
+        fk_columns=[{"db_id": db, "object_id": s, "referenced_id": d} for db in (1, 2) for s, d in edges + [(1, 3)] * (db == 2)],
+    )
+    want_levels = {1: 2, 2: 1, 3: 0, 10: 0} | dict.fromkeys(range(4, 10))
+    for most in (0, 10, 100):
+        levels = {(r.db_id, r.object_id): r.level for r in graph.dependency_build_levels(cat, most).collect()}
+        assert levels == {(db, n): level for db in (1, 2) for n, level in want_levels.items()}
