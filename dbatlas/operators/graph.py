@@ -186,14 +186,17 @@ def _ends(edges: DataFrame) -> DataFrame:
     return ends.distinct()
 
 
-def dependency_cycles(cat: Catalog) -> DataFrame:
+def dependency_cycles(cat: Catalog, most: int = GROUP_EDGES) -> DataFrame:
     """Objects in groups of two or more that depend on each other in a cycle.
 
-    Only nodes that both reach a cycle and are reached from one can be on a
-    cycle; peeling levels in both directions leaves that core, usually a
-    small part of the graph.
+    In a huge database, only nodes that both reach a cycle and are reached from
+    one can be on a cycle; peeling levels in both directions leaves that core,
+    usually a small part of the graph.
     """
-    edges = _cut(dependency_edges(cat))
+    ordered, edges = _ordered(cat, most)
+    cycles = ordered.filter("component_size > 1").select("db_id", "object_id", "component_id", "component_size")
+    if edges is None:
+        return cycles
     _, above = _peel(edges, _ends(edges))
     # Every path from a cycle to a node that reaches a cycle stays inside that
     # set, so the second peel only needs the set's own edges.
@@ -201,7 +204,7 @@ def dependency_cycles(cat: Catalog) -> DataFrame:
     _, core = _peel(turned, _ends(turned))
     comps = _cut(_components(core.select("db_id", F.col("dst").alias("src"), F.col("src").alias("dst"))))
     sizes = comps.groupBy("db_id", "component_id").agg(F.count(F.lit(1)).alias("component_size")).filter("component_size > 1")
-    return comps.join(sizes, ["db_id", "component_id"]).select("db_id", "object_id", "component_id", "component_size")
+    return cycles.unionByName(comps.join(sizes, ["db_id", "component_id"]).select("db_id", "object_id", "component_id", "component_size"))
 
 
 def _components(edges: DataFrame) -> DataFrame:

@@ -176,6 +176,8 @@ def test_levels_and_cycles_take_no_step_for_each_level(spark, monkeypatch):
     monkeypatch.setattr(graph, "_cut", lambda df: written.append(df) or df)
     levels = {(r.db_id, r.object_id): r.level for r in graph.dependency_build_levels(cat).collect()}
     assert levels == {(1, n): 300 - n for n in range(1, 301)} | {(2, n): None for n in range(1, 301)} | {(1, 301): 0, (2, 301): 0}
+    cycles = {tuple(r) for r in graph.dependency_cycles(cat).collect()}
+    assert cycles == {(2, n, 298, 3) for n in (298, 299, 300)}
     assert not written
 
 
@@ -188,6 +190,8 @@ def test_huge_databases_are_ordered_like_small_ones(spark):
         fk_columns=[{"db_id": db, "object_id": s, "referenced_id": d} for db in (1, 2) for s, d in edges + [(1, 3)] * (db == 2)],
     )
     want_levels = {1: 2, 2: 1, 3: 0, 10: 0} | dict.fromkeys(range(4, 10))
+    want_cycles = {(4, 4, 2), (5, 4, 2), (6, 6, 3), (7, 6, 3), (8, 6, 3)}
     for most in (0, 10, 100):
         levels = {(r.db_id, r.object_id): r.level for r in graph.dependency_build_levels(cat, most).collect()}
         assert levels == {(db, n): level for db in (1, 2) for n, level in want_levels.items()}
+        assert {tuple(r) for r in graph.dependency_cycles(cat, most).collect()} == {(db, *row) for db in (1, 2) for row in want_cycles}
