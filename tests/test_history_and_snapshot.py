@@ -142,6 +142,14 @@ def test_load_counts_rows_per_relation(spark, odd):
     assert_same_rows(jobs.load_catalog_snapshot(spark, odd), duck(odd), LOADED_SQL)
 
 
+def test_loading_does_not_list_the_new_files(spark, sf001, tmp_path):
+    out = str(tmp_path / "snapshot")
+    loaded = jobs.load_catalog_snapshot(spark, sf001, out=out)
+    assert not [f for f in loaded.inputFiles() if out in f]
+    assert_same_rows(loaded, duck(sf001), LOADED_SQL)
+    assert read_catalog(spark, out).objects.count() == read_catalog(spark, sf001).objects.count()
+
+
 def test_unknown_database_is_an_error(spark, sf001):
     with pytest.raises(UnknownDatabaseError):
         jobs.load_catalog_snapshot(spark, sf001, databases=["coreledger", "no such db"])
