@@ -6,12 +6,15 @@ import datetime
 import os
 import re
 import tempfile
+import tracemalloc
 from html.parser import HTMLParser
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from dbatlas import jobs
-from dbatlas.plans import details, report
+from dbatlas.plans import details, documents, report
 from dbatlas.session import checkpoint_root
 from dbatlas.sources.snapshot import Catalog
 
@@ -188,3 +191,16 @@ def test_cards_link_triggers_to_parent(spark):
 
 def test_catalog_relations_are_replaceable():
     assert "backups" in Catalog.ATTRIBUTES
+
+
+def test_slices_copy_few_texts_at_a_time(monkeypatch):
+    monkeypatch.setattr(documents, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    batch = pa.record_batch([pa.array([1] * 300, pa.int64()), pa.array(["x" * 100_000] * 300)], ["db_id", "html"])
+    tracemalloc.start()
+    try:
+        n = sum(len(b["html"][0].as_py()) for b in documents.slices(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == 300 * 100_001
+    assert peak < 5_000_000  # the batch holds 30,000,000
