@@ -81,6 +81,19 @@ def test_partners_are_found_behind_boilerplate(spark):
     assert pairs <= want and len(pairs) >= 0.97 * len(want)
 
 
+def test_partners_between_many_documents_are_found(spark, monkeypatch):
+    """Pairs share 52 words; 43 of them stand in all documents, too few to be a passage."""
+    monkeypatch.setattr(passages, "BLOCK", 30)
+    common = prose(1, 43)
+    texts = [f"{prose(i + 10, 80)} {common} {prose(i + 300, 80)}" for i in range(20)]
+    for i in range(30):
+        shared = f"{common} {prose(i + 600, 9)}"
+        texts += [f"{prose(2 * i + k + 700, 80)} {shared} {prose(2 * i + k + 900, 80)}" for k in (0, 1)]
+    texts += [f"{prose(i + 2000, 80)} {common} {prose(i + 2300, 80)}" for i in range(20)]
+    rows = passages.repeated_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.match_id) for r in rows} == {(20 + 2 * i + k, 21 + 2 * i - k) for i in range(30) for k in (0, 1)}
+
+
 def test_trees_of_repeated_words_stay_shallow():
     begin = time.process_time()
     assert len(passages.compact_windows(np.zeros(400_000, np.uint64), 46)) < 40_000
